@@ -23,13 +23,17 @@ def read_trips(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     ``parquet`` reads the typed export.  ``csv`` reads a file with a header
     and binds each column by its header name (never by position), casting
-    with ``try_cast`` so a malformed value becomes null instead of failing.
+    with ``try_cast`` so a malformed value becomes null instead of failing;
+    a column missing from the header reads as null.
     """
     if fmt == "parquet":
         return spark.read.schema(SCHEMAS["bike_trips"]).parquet(path)
     raw = spark.read.option("header", "true").csv(path)
-    return raw.select(*[F.expr(f"try_cast(`{name}` AS {typ})").alias(name.replace(" ", "_"))
-                        for name, typ in CSV_COLUMNS.items()])
+    present = set(raw.columns)
+    return raw.select(*[
+        (F.expr(f"try_cast(`{name}` AS {typ})") if name in present
+         else F.lit(None).cast(typ)).alias(name.replace(" ", "_"))
+        for name, typ in CSV_COLUMNS.items()])
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
