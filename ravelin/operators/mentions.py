@@ -141,23 +141,42 @@ def latest_window_top(occurrences: DataFrame, k: int = 10,
     """Top ``k`` of the window that ends at the first whole minute after the
     last occurrence: ``rank, word, count, window_end``.
 
-    Only that one window is counted: the latest time is a one-row aggregate
-    joined back as a broadcast row, and occurrences outside the window are
-    filtered before any shuffle.
+    The newest occurrence time is fetched as one scalar (a partial max per
+    task).  The window's time range is then a literal filter on ``time_col``
+    that Spark pushes down to the scan, so the second pass reads and
+    tokenises only the rows of that one window.
     """
-    last = occurrences.agg(F.max(time_col).alias("_t"))
-    end = last.select(((minute_of("_t") + 1) * 60).alias("_end_s"))
-    window = (occurrences.crossJoin(F.broadcast(end))
-              .where((F.unix_micros(time_col) >= (F.col("_end_s") - length_minutes * 60)
-                      * 1_000_000)
-                     & (F.unix_micros(time_col) < F.col("_end_s") * 1_000_000))
-              .groupBy("_end_s", "word").agg(F.count(F.lit(1)).alias("count")))
-    ranked = window.withColumn(
-        "rank", F.row_number().over(
-            Window.partitionBy("_end_s").orderBy(F.col("count").desc(),
-                                                 F.col("word").asc())).cast("int"))
+    newest = occurrences.agg(F.max(time_col).alias("t")).first()["t"]
+    schema = "rank int, word string, count bigint, window_end timestamp"
+    if newest is None:
+        return occurrences.sparkSession.createDataFrame([], schema)
+    end_us = (occurrences.sparkSession.createDataFrame([(newest,)], "t timestamp")
+              .select(((minute_of("t") + 1) * MICROS_PER_MINUTE).alias("e")).first()["e"])
+    start_us = end_us - length_minutes * MICROS_PER_MINUTE
+    t = F.col(time_col)
+    window = (occurrences
+              .where((t >= F.timestamp_micros(F.lit(start_us)))
+                     & (t < F.timestamp_micros(F.lit(end_us))))
+              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    order = Window.orderBy(F.col("count").desc(), F.col("word").asc())
+    top = window.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "word",
+                      "count", F.timestamp_micros(F.lit(end_us)).alias("window_end"))
+
+
+def latest_top_from_minutes(per_minute: DataFrame, k: int = 10,
+                            length_minutes: int = 30) -> DataFrame:
+    """:func:`latest_window_top` over stored ``minute, word, count`` rows
+    (the streaming state), joining the newest minute back as one row."""
+    last = per_minute.agg((F.max("minute") + 1).alias("_end"))
+    window = (per_minute.crossJoin(F.broadcast(last))
+              .where((F.col("minute") >= F.col("_end") - length_minutes)
+                     & (F.col("minute") < F.col("_end")))
+              .groupBy("_end", "word").agg(F.sum("count").alias("count")))
+    ranked = rank_in_window(window, "_end")
     return ranked.where(F.col("rank") <= k).select(
-        "rank", "word", "count", F.timestamp_seconds("_end_s").alias("window_end"))
+        "rank", "word", F.col("count").cast("bigint"),
+        F.timestamp_seconds(F.col("_end") * 60).alias("window_end"))
 
 
 # --------------------------------------------------------------- snapshots

@@ -115,13 +115,5 @@ def read_sliding(spark: SparkSession, sliding_dir: str) -> DataFrame:
 def latest_top(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` of the window closing at the first minute after the newest
     counted minute: ``rank, word, count, window_end``."""
-    minutes = minute_count_table(spark, state_dir)
-    last = minutes.agg((F.max("minute") + 1).alias("_end"))
-    window = (minutes.crossJoin(F.broadcast(last))
-              .where((F.col("minute") >= F.col("_end") - WINDOW_MINUTES)
-                     & (F.col("minute") < F.col("_end")))
-              .groupBy("_end", "word").agg(F.sum("count").alias("count")))
-    ranked = ops.rank_in_window(window, "_end")
-    return ranked.where(F.col("rank") <= k).select(
-        "rank", "word", F.col("count").cast("bigint"),
-        F.timestamp_seconds(F.col("_end") * 60).alias("window_end"))
+    return ops.latest_top_from_minutes(minute_count_table(spark, state_dir), k,
+                                       WINDOW_MINUTES)
