@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index here
 
 
@@ -31,6 +33,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str],
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit(_LOW_BITS))))
+    checkpoint_root(df.sparkSession)  # the shared folder the checkpoint goes to
     tagged = tagged.checkpoint(eager=True)
     per_task = (tagged.groupBy("_part", *group)
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")))
