@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import mentions as ops
 from ..session import scratch_folder
+from ..sources.outputs import new_run_path
 from ..sources.tables import read_table
 
 
@@ -68,9 +69,11 @@ def mentions_snapshots(spark: SparkSession, data_dir: str,
     """Write one ranked text snapshot per non-empty window; return its lines.
 
     Lines are ``word, count`` in rank order, one folder per window end
-    (``window_epoch=<epoch seconds>``); a rerun replaces the folders.
+    (``window_epoch=<epoch seconds>``), inside a new run folder of
+    ``out_dir``, so a rerun supersedes the earlier snapshots without adding
+    lines to them.
     """
     out_dir = out_dir or scratch_folder(spark, "snapshots")
     lines = ops.snapshot_lines(mentions_window_ranked(spark, data_dir))
-    ops.write_snapshots(lines, out_dir)
+    ops.write_snapshots(lines, new_run_path(out_dir))
     return lines

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import messages as ops
 from ..session import scratch_folder
+from ..sources.outputs import new_run_path
 from ..sources.tables import read_table
 
 
@@ -16,7 +17,8 @@ def messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_batch(records: DataFrame, fmt: str, options: dict[str, str],
                   path: str | None = None) -> None:
-    """Write records to a sink: ``kafka`` (value only, no key) or a file format.
+    """Write records to a sink: ``kafka`` (value only, no key) or a new file
+    folder ``path`` (never an existing one).
 
     Rows are written sorted by channel and sequence, so each task publishes a
     contiguous run of one channel's posts in order.
@@ -28,7 +30,7 @@ def publish_batch(records: DataFrame, fmt: str, options: dict[str, str],
             writer = writer.option(k, v)
         writer.save()
         return
-    writer = ordered.write.mode("overwrite").format(fmt)
+    writer = ordered.write.mode("errorifexists").format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -40,14 +42,14 @@ def messages_backfill(spark: SparkSession, data_dir: str, sink_format: str = "pa
     """Replay the archive channel by channel, oldest post first.
 
     Publishes ``channel, seq, post_id, value`` (``value`` alone to Kafka)
-    and returns the published rows.  With a file sink the rows are read back
-    from ``sink_path``.
+    and returns the published rows.  With a file sink each replay is a new
+    run folder inside ``sink_path`` and the rows are read back from it.
     """
     records = ops.replay_order(read_table(spark, data_dir, "channel_posts"))
     if sink_format == "kafka":
         publish_batch(records, "kafka", sink_options or {})
         return records
-    sink_path = sink_path or scratch_folder(spark, "backfill")
+    sink_path = new_run_path(sink_path or scratch_folder(spark, "backfill"))
     publish_batch(records, sink_format, sink_options or {}, sink_path)
     return spark.read.schema("channel string, seq bigint, post_id bigint, value string") \
         .format(sink_format).load(sink_path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import recommend as rec
 from ..session import scratch_folder
+from ..sources.outputs import new_run_path, write_run
 from ..sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -171,26 +172,29 @@ def item_cf_model_build(spark: SparkSession, data_dir: str,
                         model_dir: str | None = None) -> DataFrame:
     """Whole training job on all current ratings; writes norms and edges.
 
-    ``model_dir`` receives ``norms/`` and ``edges/`` (each replaced); the
-    returned rows are the stored edges read back.
+    Each run writes a new model version (``norms/`` and ``edges/``) inside
+    ``model_dir``, superseding the previous one; the returned rows are the
+    stored edges read back.
     """
     model_dir = model_dir or scratch_folder(spark, "item-model")
     model = rec.fit(ratings_latest(spark, data_dir), NEIGHBOURS)
-    model.norms.write.mode("overwrite").parquet(f"{model_dir}/norms")
-    model.edges.write.mode("overwrite").parquet(f"{model_dir}/edges")
+    version = new_run_path(model_dir)
+    model.norms.write.mode("errorifexists").parquet(f"{version}/norms")
+    model.edges.write.mode("errorifexists").parquet(f"{version}/edges")
     return spark.read.schema("p1 bigint, p2 bigint, sim double, rank int").parquet(
-        f"{model_dir}/edges")
+        f"{version}/edges")
 
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Whole serving job: fit on all current ratings, write each user's top 20.
 
-    The recommendation table in ``out_dir`` is replaced on every run.
+    Each run writes a new recommendation table inside ``out_dir`` that
+    supersedes the previous run.
     """
     out_dir = out_dir or scratch_folder(spark, "recommendations")
     ratings = ratings_latest(spark, data_dir)
     model = rec.fit(ratings, NEIGHBOURS)
-    model.recommend(n=TOP_N).write.mode("overwrite").parquet(out_dir)
+    path = write_run(model.recommend(n=TOP_N), out_dir)
     return spark.read.schema(
-        "user bigint, item bigint, rating_pred double, rank int").parquet(out_dir)
+        "user bigint, item bigint, rating_pred double, rank int").parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ravelin.operators import reviews as ops
 from ravelin.plans import reviews as plans
+from ravelin.sources.outputs import latest_run
 from ravelin.sources.product_literals import (accepted_products, parse_product_line,
                                               parse_product_lines, rejected_lines)
 
@@ -110,15 +111,19 @@ def test_report_positions_follow_order(spark, sf001, tmp_path):
     low = plans.low_rated_products(spark, sf001)
     assert sorted(map(tuple, low.collect())) == sorted(
         (r.asin, r.title, r.avg_rating) for r in rows)
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    rejects = spark.read.parquet(latest_run(spark, str(tmp_path / "rejects")))
     assert rejects.count() == plans.product_meta_rejects(spark, sf001).count()
 
 
 def test_roundtrip_is_exact(spark, odd, tmp_path):
     low = plans.low_rated_products(spark, odd)
-    back = plans.low_rated_roundtrip(spark, odd, str(tmp_path / "out"))
+    first = plans.low_rated_roundtrip(spark, odd, str(tmp_path / "out"))
+    back = plans.low_rated_roundtrip(spark, odd, str(tmp_path / "out"))  # a rerun
     assert back.schema == low.schema
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, low.collect()))
+    assert first.count() == back.count()
+    newest = spark.read.parquet(latest_run(spark, str(tmp_path / "out")))
+    assert sorted(map(tuple, newest.collect())) == sorted(map(tuple, low.collect()))
 
 
 def test_top10_is_prefix_of_report_order(spark, sf001):
