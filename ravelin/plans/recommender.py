@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import recommend as rec
 from ..session import scratch_folder
 from ..sources.outputs import new_run_path, write_run
-from ..sources.tables import read_table
+from ..sources.ratings import read_ratings
+from ..sources.tables import table_path
 
 NEIGHBOURS = 20
 TOP_N = 20
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "movie_ratings")
+    return read_ratings(spark, table_path(data_dir, "movie_ratings"))
 
 
 def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
