@@ -49,8 +49,10 @@ def stop_word_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
                             time_col: str = "arrival_time",
                             pattern: str = PROPER_NOUN_PATTERN,
-                            suffix_pattern: str = STEM_SUFFIX_PATTERN) -> DataFrame:
-    """One row per kept proper noun: ``record_offset, position, <time_col>, word``.
+                            suffix_pattern: str = STEM_SUFFIX_PATTERN,
+                            carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per kept proper noun: ``record_offset, position, <time_col>, word``
+    (plus any ``carry`` columns of the message, such as ``channel``).
 
     A match is dropped when its lower-case form is a stop word; the rest are
     stemmed (possibly to the empty string) and numbered 1.. in text order.
@@ -61,11 +63,11 @@ def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
     tokens = extract_proper_nouns("message", pattern)
     kept = F.filter(tokens, lambda t: ~F.array_contains(F.col("_stops"), F.lower(t)))
     return (messages.crossJoin(stops)
-            .select("record_offset", time_col,
+            .select("record_offset", time_col, *carry,
                     F.posexplode(kept).alias("_pos", "_token"))
             .select("record_offset",
                     (F.col("_pos") + 1).cast("int").alias("position"),
-                    time_col,
+                    time_col, *carry,
                     stem(F.col("_token"), suffix_pattern).alias("word")))
 
 
@@ -81,15 +83,17 @@ def minute_of(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(ts) / MICROS_PER_MINUTE).cast("bigint")
 
 
-def minute_counts(occurrences: DataFrame, time_col: str = "arrival_time") -> DataFrame:
-    """``minute, word, count`` with ``minute`` in epoch minutes (nulls dropped)."""
+def minute_counts(occurrences: DataFrame, time_col: str = "arrival_time",
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """``minute, [by...], word, count`` with ``minute`` in epoch minutes
+    (occurrences without a time are left out)."""
     return (occurrences.where(F.col(time_col).isNotNull())
-            .groupBy(minute_of(time_col).alias("minute"), "word")
+            .groupBy(minute_of(time_col).alias("minute"), *by, "word")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
 def expand_to_windows(per_minute: DataFrame, length_minutes: int = 30,
-                      slide_minutes: int = 1) -> DataFrame:
+                      slide_minutes: int = 1, by: tuple[str, ...] = ()) -> DataFrame:
     """Sliding-window counts ``window_end, word, count`` from per-minute counts.
 
     A window ending at minute E covers [E - length, E).  A minute m belongs
@@ -102,17 +106,18 @@ def expand_to_windows(per_minute: DataFrame, length_minutes: int = 30,
     ends = F.sequence(first_end.cast("bigint"),
                       (F.col("minute") + length_minutes).cast("bigint"),
                       F.lit(slide_minutes).cast("bigint"))
-    return (per_minute.select(F.explode(ends).alias("_end"), "word", "count")
-            .groupBy("_end", "word").agg(F.sum("count").alias("count"))
+    return (per_minute.select(F.explode(ends).alias("_end"), *by, "word", "count")
+            .groupBy("_end", *by, "word").agg(F.sum("count").alias("count"))
             .select(F.timestamp_seconds(F.col("_end") * 60).alias("window_end"),
-                    "word", F.col("count").cast("bigint")))
+                    *by, "word", F.col("count").cast("bigint")))
 
 
 def sliding_counts(occurrences: DataFrame, time_col: str = "arrival_time",
-                   length_minutes: int = 30, slide_minutes: int = 1) -> DataFrame:
-    """Occurrences per (window_end, word) over sliding windows; count >= 1."""
-    return expand_to_windows(minute_counts(occurrences, time_col),
-                             length_minutes, slide_minutes)
+                   length_minutes: int = 30, slide_minutes: int = 1,
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """Occurrences per (window_end, [by...], word) over sliding windows; count >= 1."""
+    return expand_to_windows(minute_counts(occurrences, time_col, by),
+                             length_minutes, slide_minutes, by)
 
 
 def tumbling_counts(occurrences: DataFrame, time_col: str = "arrival_time",

@@ -334,3 +334,23 @@ def holdout_error(model: ItemModel, test: DataFrame) -> DataFrame:
                      F.count(F.lit(1)).alias("n_scored"))
     n_test = test.agg(F.count(F.lit(1)).alias("n_test"))
     return err.crossJoin(n_test)
+
+
+def holdout_coverage(model: ItemModel, test: DataFrame) -> DataFrame:
+    """How much of the test set the model can score at all, in one row.
+
+    ``n_test, n_scored, scored_share`` and, for users and items, how many
+    appear in the test set and how many have at least one scored test row.
+    """
+    scored = model.predict_pairs(test).select("user", "item").withColumn("_s", F.lit(1))
+    rows = test.select("user", "item").join(scored, ["user", "item"], "left")
+    hit = F.col("_s").isNotNull()
+    return rows.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(hit).alias("n_scored"),
+        (F.count_if(hit) / F.count(F.lit(1))).alias("scored_share"),
+        F.count_distinct("user").alias("test_users"),
+        F.count_distinct(F.when(hit, F.col("user"))).alias("covered_users"),
+        F.count_distinct("item").alias("test_items"),
+        F.count_distinct(F.when(hit, F.col("item"))).alias("covered_items"),
+    )

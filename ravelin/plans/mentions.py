@@ -49,6 +49,18 @@ def mentions_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sliding_counts(proper_noun_occurrences(spark, data_dir))
 
 
+def mentions_sliding_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding 30-minute stem counts per channel: which channel drives a name.
+
+    ``window_end, channel, word, count``; messages without a channel form
+    their own (null) channel.  Counting per minute first keeps a channel that
+    carries a large share of the feed to one partial row per task and key.
+    """
+    occ = ops.proper_noun_occurrences(messages_decode(spark, data_dir),
+                                      stop_word_set(spark, data_dir), carry=("channel",))
+    return ops.sliding_counts(occ, by=("channel",))
+
+
 def mentions_window_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding counts ranked inside each window."""
     return ops.rank_in_window(mentions_sliding(spark, data_dir))

@@ -38,16 +38,16 @@ stop_words AS (
         FROM stopword_lines) s
     WHERE length(w) > 0),
 tokens AS (
-    SELECT record_offset, arrival_time, date, toks[i] AS tok, i
-    FROM (SELECT record_offset, arrival_time, date, toks,
+    SELECT record_offset, arrival_time, date, channel, toks[i] AS tok, i
+    FROM (SELECT record_offset, arrival_time, date, channel, toks,
                  generate_subscripts(toks, 1) AS i
-          FROM (SELECT record_offset, arrival_time, date,
+          FROM (SELECT record_offset, arrival_time, date, channel,
                        regexp_extract_all(message, '[\\p{L}\\p{N}_]+') AS toks
                 FROM messages) m) x),
 occurrences AS (
     SELECT record_offset,
            CAST(row_number() OVER (PARTITION BY record_offset ORDER BY i) AS INTEGER) AS position,
-           arrival_time, date,
+           arrival_time, date, channel,
            regexp_replace(tok, '(?i)[аеёиоуыэюяй]+$', '') AS word
     FROM tokens
     WHERE regexp_full_match(tok, '[А-ЯЁ][а-яё]+')
@@ -82,6 +82,13 @@ WHERE date IS NOT NULL
 GROUP BY 1, 2
 """
 
+MENTIONS_SLIDING_BY_CHANNEL_SQL = MENTION_CTES + """
+SELECT to_timestamp((epoch_us(arrival_time) // 60000000 + k) * 60) AS window_end,
+       channel, word, count(*) AS count
+FROM occurrences, range(1, 31) t(k)
+GROUP BY 1, 2, 3
+"""
+
 MENTIONS_TUMBLING_HOURLY_SQL = MENTION_CTES + """
 SELECT to_timestamp((epoch_us(arrival_time) // 3600000000 + 1) * 3600) AS window_end,
        word, count(*) AS count

@@ -147,6 +147,12 @@ def cf_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.holdout_error(model, test)
 
 
+def cf_holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test rows, users and items the neighbour graph can score."""
+    model, test = _model(spark, data_dir)
+    return rec.holdout_coverage(model, test)
+
+
 def cf_rmse_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out RMSE with a seeded ``randomSplit`` instead of the hash split.
 

@@ -151,6 +151,17 @@ SELECT (SELECT count(*) FROM train) AS train_rows,
        (SELECT count(*) FROM test) AS n_test
 """
 
+CF_HOLDOUT_COVERAGE_SQL = RECOMMENDER_CTES + """
+SELECT count(*) AS n_test,
+       count(s.item) AS n_scored,
+       count(s.item) / count(*) AS scored_share,
+       count(DISTINCT t."user") AS test_users,
+       count(DISTINCT CASE WHEN s.item IS NOT NULL THEN t."user" END) AS covered_users,
+       count(DISTINCT t.item) AS test_items,
+       count(DISTINCT CASE WHEN s.item IS NOT NULL THEN t.item END) AS covered_items
+FROM test t LEFT JOIN scored s ON s."user" = t."user" AND s.item = t.item
+"""
+
 #: The model and recommendations fitted on every current rating (no split).
 _FULL_MODEL = (RECOMMENDER_CTES
                .replace("train AS (SELECT \"user\", item, rating FROM split WHERE split = 'train')",

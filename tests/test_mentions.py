@@ -121,6 +121,7 @@ def test_tumbling_sums_to_occurrences(spark, sf001):
     ("mentions_window_ranked", mentions_sql.MENTIONS_WINDOW_RANKED_SQL),
     ("mentions_tumbling_hourly", mentions_sql.MENTIONS_TUMBLING_HOURLY_SQL),
     ("mentions_latest_top10", mentions_sql.MENTIONS_LATEST_TOP10_SQL),
+    ("mentions_sliding_by_channel", mentions_sql.MENTIONS_SLIDING_BY_CHANNEL_SQL),
 ])
 def test_against_sql(spark, odd, name, sql):
     assert rows_of(getattr(plans, name)(spark, odd)) == sql_rows(duck(odd), sql)
@@ -141,3 +142,9 @@ def test_snapshots_written_in_rank_order(spark, tmp_path):
     assert text.splitlines() == [", 5", "Ан, 2", "Бор, 2"]
     back = ops.read_snapshots(spark, out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_channel_counts_sum_to_totals(spark, sf001):
+    by_channel = plans.mentions_sliding_by_channel(spark, sf001)
+    summed = by_channel.groupBy("window_end", "word").agg(F.sum("count").alias("count"))
+    assert rows_of(summed) == rows_of(plans.mentions_sliding(spark, sf001))

@@ -126,7 +126,7 @@ def test_split_laws(spark, sf001):
     "baseline_predictions", "baseline_rmse", "item_norms", "item_pair_dots",
     "item_similarity", "item_neighbours", "cf_predict_all", "cf_predict_pairs",
     "cf_predict_nearest", "cf_recommend", "cf_recommend_top20", "cf_recommend_grouped",
-    "cf_recommend_requested_users", "cf_holdout_scored", "cf_rmse",
+    "cf_recommend_requested_users", "cf_holdout_scored", "cf_rmse", "cf_holdout_coverage",
     "item_cf_holdout_evaluation", "item_cf_model_build", "item_cf_recommendations",
 ])
 def test_against_sql(spark, odd, name):
