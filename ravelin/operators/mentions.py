@@ -196,11 +196,14 @@ def write_snapshots(lines: DataFrame, path: str) -> None:
     """One text folder per ``window_epoch`` under ``path``, lines in rank order.
 
     Rows of one window go to one task (a window is bounded by its distinct
-    words) and are sorted by rank before writing.  Dynamic partition
-    overwrite replaces exactly the windows being written, so a rerun or a
-    retried batch never leaves duplicate lines.
+    words) and are sorted by rank before writing.  The shuffle keeps one
+    partition per core (an explicit count, which AQE does not coalesce),
+    because the cost is per file written and files are written in parallel
+    across tasks.  Dynamic partition overwrite replaces exactly the windows
+    being written, so a retried batch never leaves duplicate lines.
     """
-    (lines.repartition("window_epoch")
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 1)
+    (lines.repartition(tasks, "window_epoch")
      .sortWithinPartitions("window_epoch", "rank")
      .select("window_epoch", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
