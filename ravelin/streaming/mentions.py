@@ -1,18 +1,24 @@
 """Sliding proper-noun counts over the message stream.
 
-Each micro-batch is reduced to per-minute stem counts, which are appended to
-a minute-count table under ``batch_id=<id>/hour=<epoch hour>``.  There is no
-watermark and no in-memory window state: a record that arrives late (even
-days after its time) adds to its own minute, and the windows touching the
-hours a batch changed are recomputed from the minute-count table and
-rewritten whole.  Windows are therefore always final-so-far, nothing is
-dropped as late, and a re-run batch overwrites its own folder instead of
-counting twice.  The table grows with distinct (minute, word) pairs, not
-with raw messages.
+Each micro-batch is reduced to per-minute stem counts and stored once under
+``state/batches/batch=<id>/attempt-<uuid>``; a re-run of the same batch finds
+the complete attempt (it has ``_SUCCESS``) and does not write again.  Every
+``compact_every`` batches the counts so far are summed into
+``state/compacted/upto=<id>/attempt-<uuid>``, and readers take the newest
+complete compaction plus the batches after it, so the files read per batch
+stay bounded however long the stream runs.  Nothing in the state is deleted;
+superseded folders are left for a retention policy.
+
+There is no watermark and no in-memory window state: a record that arrives
+late (even days after its time) adds to its own minute, and the windows of
+the hours a batch touched are recomputed from the minute counts and
+rewritten whole in the outputs.  Windows are therefore final-so-far, nothing
+is dropped as late, and a re-run batch never counts twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,31 +28,111 @@ from ..operators import mentions as ops
 
 WINDOW_MINUTES = 30
 SLIDE_MINUTES = 1
-MINUTE_COUNT_SCHEMA = "minute bigint, word string, count bigint, batch_id bigint, hour bigint"
+COMPACT_EVERY = 50
+MINUTE_COUNT_SCHEMA = "minute bigint, word string, count bigint"
 
 
 @dataclass(frozen=True)
 class MentionStreamPaths:
     """Folders of one mention-stream deployment (all on shared storage)."""
 
-    state: str        # minute-count table
+    state: str        # minute-count batches and compactions
     checkpoint: str   # source offsets and commit log
     sliding: str | None = None    # sliding counts, partitioned by window hour
     snapshots: str | None = None  # ranked text snapshots, one folder per window
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A fully written attempt inside ``folder`` (it holds ``_SUCCESS``)."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(root):
+        path = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return path.toString()
+    return None
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Child folders named ``<prefix><number>`` -> their full path."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            out[int(name[len(prefix):])] = status.getPath().toString()
+    return out
+
+
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a new attempt inside ``folder`` unless a complete one
+    exists; return the complete attempt.  Never overwrites or deletes."""
+    spark = df.sparkSession
+    done = _complete_attempt(spark, folder)
+    if done:
+        return done
+    path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def current_state_paths(spark: SparkSession, state_dir: str) -> list[str]:
+    """Newest complete compaction plus every complete batch written after it."""
+    paths, upto = [], -1
+    for n, folder in sorted(_numbered(spark, f"{state_dir}/compacted", "upto=").items(),
+                            reverse=True):
+        done = _complete_attempt(spark, folder)
+        if done:
+            paths, upto = [done], n
+            break
+    for n, folder in sorted(_numbered(spark, f"{state_dir}/batches", "batch=").items()):
+        if n > upto:
+            done = _complete_attempt(spark, folder)
+            if done:
+                paths.append(done)
+    return paths
+
+
+def minute_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Stored ``minute, word, count`` rows (not yet summed across files)."""
+    paths = current_state_paths(spark, state_dir)
+    if not paths:
+        return spark.createDataFrame([], MINUTE_COUNT_SCHEMA)
+    return spark.read.schema(MINUTE_COUNT_SCHEMA).parquet(*paths)
+
+
 def minute_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per-minute stem counts summed over all batches written so far."""
-    return (spark.read.schema(MINUTE_COUNT_SCHEMA).parquet(state_dir)
+    """Per-minute stem counts summed over everything stored so far."""
+    return (minute_rows(spark, state_dir)
             .groupBy("minute", "word").agg(F.sum("count").alias("count")))
 
 
+def compact(spark: SparkSession, state_dir: str, batch_id: int) -> str:
+    """Sum the current state into ``compacted/upto=<batch_id>``, sorted by
+    minute so that readers' minute-range filters skip row groups."""
+    table = minute_count_table(spark, state_dir)
+    return write_once(table.repartitionByRange("minute").sortWithinPartitions("minute"),
+                      f"{state_dir}/compacted/upto={batch_id}")
+
+
 def _windows_for_hours(minutes: DataFrame, hours: list[int]) -> DataFrame:
     """Final sliding counts of every window ending inside ``hours``."""
     # Minutes feeding those windows lie in [hour start - window, hour end).
-    lookback = {h - k for h in hours
-                for k in range(0, WINDOW_MINUTES // 60 + 2)}
-    relevant = minutes.where(F.col("hour").isin(sorted(lookback | set(hours))))
+    back = WINDOW_MINUTES // 60 + 1
+    lookback = sorted({h - k for h in hours for k in range(0, back + 1)})
+    lo, hi = lookback[0] * 60, (max(hours) + 1) * 60
+    relevant = minutes.where(F.col("minute").between(lo, hi)
+                             & F.floor(F.col("minute") / 60).isin(lookback))
     counts = ops.expand_to_windows(
         relevant.groupBy("minute", "word").agg(F.sum("count").alias("count")),
         WINDOW_MINUTES, SLIDE_MINUTES)
@@ -55,8 +141,8 @@ def _windows_for_hours(minutes: DataFrame, hours: list[int]) -> DataFrame:
 
 def start_mention_stream(spark: SparkSession, feed: DataFrame, stop_words: DataFrame,
                          paths: MentionStreamPaths, time_col: str = "arrival_time",
-                         available_now: bool = True,
-                         interval: str = "1 minute") -> StreamingQuery:
+                         available_now: bool = True, interval: str = "1 minute",
+                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the incremental job; ``time_col`` is ``arrival_time`` or ``date``.
 
     Per batch: decode, extract stems, count per minute and append; then
@@ -67,24 +153,24 @@ def start_mention_stream(spark: SparkSession, feed: DataFrame, stop_words: DataF
     def process(batch: DataFrame, batch_id: int) -> None:
         messages = ops.valid_messages(ops.decode_feed(batch))
         occ = ops.proper_noun_occurrences(messages, stops, time_col)
-        per_minute = ops.minute_counts(occ, time_col).withColumn(
-            "hour", F.floor(F.col("minute") / 60).cast("bigint")).persist()
+        per_minute = ops.minute_counts(occ, time_col).persist()
         try:
-            (per_minute.write.mode("overwrite").partitionBy("hour")
-             .parquet(f"{paths.state}/batch_id={batch_id}"))
+            write_once(per_minute.sortWithinPartitions("minute"),
+                       f"{paths.state}/batches/batch={batch_id}")
             # Hours whose windows changed: a minute m feeds windows ending
             # at m+1 .. m+30, i.e. its own hour and possibly the next.
             touched = per_minute.select(F.explode(F.array(
-                F.col("hour"),
+                F.floor(F.col("minute") / 60).cast("bigint"),
                 F.floor((F.col("minute") + WINDOW_MINUTES) / 60).cast("bigint")))
                 .alias("h")).distinct()
             hours = sorted(r.h for r in touched.collect())  # bounded: hours spanned
         finally:
             per_minute.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, paths.state, batch_id)
         if not hours:
             return
-        minutes = spark.read.schema(MINUTE_COUNT_SCHEMA).parquet(paths.state)
-        windows = _windows_for_hours(minutes, hours).persist()
+        windows = _windows_for_hours(minute_rows(spark, paths.state), hours).persist()
         try:
             if paths.sliding:
                 (windows.withColumn("window_hour",

@@ -80,8 +80,12 @@ def test_sliding_stream_equals_batch(spark, sf0001, tmp_path, time_col):
     for r in [lambda: None] + release:
         r()
         q = mstream.start_mention_stream(
-            spark, table_feed(spark, feed_dir, max_files_per_trigger=1), stops, paths, time_col)
+            spark, table_feed(spark, feed_dir, max_files_per_trigger=1), stops, paths, time_col,
+            compact_every=2)
         q.awaitTermination()
+    # Batches 0 and 1 were compacted; batch 2 is read beside the compaction.
+    state = mstream.current_state_paths(spark, paths.state)
+    assert len(state) == 2 and "/compacted/upto=1/" in state[0] and "/batch=2/" in state[1]
     occ = ops.proper_noun_occurrences(batch.messages_decode(spark, sf0001), stops, time_col)
     expected = ops.sliding_counts(occ, time_col)
     assert rows_of(mstream.read_sliding(spark, paths.sliding)) == rows_of(expected)
