@@ -43,11 +43,18 @@ def rank_rating_events(raw: DataFrame) -> DataFrame:
 
 
 def latest_ratings(raw: DataFrame) -> DataFrame:
-    """One current ``(user, item, rating)`` per user and movie."""
-    return (raw.where(F.col("rating").isNotNull())
-            .groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
-            .agg(F.max(F.struct("rated_at", "rating")).alias("_cur"))
-            .select("user", "item", F.col("_cur.rating").alias("rating")))
+    """One current ``(user, item, rating)`` per user and movie.
+
+    One shuffle by (user, movie) serves both aggregates, and both are hash
+    aggregates: the highest rating per event time, then the rating of the
+    latest time (``max_by``; times are unique after the first step).
+    """
+    per_time = (raw.where(F.col("rating").isNotNull())
+                .repartition("user_id", "movie_id")
+                .groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.max("rating").alias("rating")))
+    return (per_time.groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+            .agg(F.max_by("rating", "rated_at").alias("rating")))
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:
