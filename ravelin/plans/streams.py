@@ -17,18 +17,18 @@ from ..streaming.publish import start_publish
 from ..streaming.sources import require, table_feed
 
 MESSAGE_SCHEMA = ("record_offset bigint, arrival_time timestamp, channel string, "
-                  "sender_id bigint, message string, date timestamp, batch_id bigint")
-REJECT_SCHEMA = "record_offset bigint, arrival_time timestamp, value string, batch_id bigint"
+                  "sender_id bigint, message string, date timestamp")
+REJECT_SCHEMA = "record_offset bigint, arrival_time timestamp, value string"
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The landed message table written by the ingest stream."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(landed_dir).drop("batch_id")
+    return mstream.read_batches(spark, landed_dir, MESSAGE_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Feed records the ingest stream set aside."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(quarantine_dir).drop("batch_id")
+    return mstream.read_batches(spark, quarantine_dir, REJECT_SCHEMA)
 
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str,

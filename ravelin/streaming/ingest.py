@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import mentions as ops
+from .mentions import write_once
 
 
 def start_feed_ingest(feed: DataFrame, landed_dir: str, quarantine_dir: str,
                       checkpoint_dir: str, available_now: bool = True,
                       interval: str = "1 minute") -> StreamingQuery:
     """Decode each micro-batch once; valid rows go to ``landed_dir``, the
-    rest to ``quarantine_dir``, each under ``batch_id=<id>``.
+    rest to ``quarantine_dir``, each under ``batch=<id>/attempt-<uuid>``.
 
-    Both writes overwrite their batch folder, so a re-run batch replaces its
-    own output and every record lands once.
+    A re-run batch finds its complete earlier attempt and writes nothing, so
+    every record lands once and nothing is overwritten; readers take one
+    complete attempt per batch (:func:`read_batches`).
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         decoded = ops.decode_feed(batch).persist()
         try:
-            (ops.valid_messages(decoded).write.mode("overwrite")
-             .parquet(f"{landed_dir}/batch_id={batch_id}"))
-            (ops.rejected_records(decoded).write.mode("overwrite")
-             .parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+            write_once(ops.valid_messages(decoded), f"{landed_dir}/batch={batch_id}")
+            write_once(ops.rejected_records(decoded), f"{quarantine_dir}/batch={batch_id}")
         finally:
             decoded.unpersist()
 

@@ -103,6 +103,24 @@ def current_state_paths(spark: SparkSession, state_dir: str) -> list[str]:
     return paths
 
 
+def batch_paths(spark: SparkSession, folder: str) -> list[str]:
+    """One complete attempt per ``batch=<id>`` folder, in batch order."""
+    paths = []
+    for _, batch_folder in sorted(_numbered(spark, folder, "batch=").items()):
+        done = _complete_attempt(spark, batch_folder)
+        if done:
+            paths.append(done)
+    return paths
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of every complete batch written by a write-once stream sink."""
+    paths = batch_paths(spark, folder)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def minute_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """Stored ``minute, word, count`` rows (not yet summed across files)."""
     paths = current_state_paths(spark, state_dir)
