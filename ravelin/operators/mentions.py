@@ -17,6 +17,8 @@ from ..functions.text import (PROPER_NOUN_PATTERN, STEM_SUFFIX_PATTERN,
                               extract_proper_nouns, stem, strip_unicode_space)
 
 MICROS_PER_MINUTE = 60_000_000
+#: Upper bound on the stop-word list embedded in every task's plan.
+MAX_STOP_WORDS = 100_000
 MESSAGE_COLUMNS = ["record_offset", "arrival_time", "channel", "sender_id",
                    "message", "date"]
 
@@ -56,13 +58,17 @@ def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
 
     A match is dropped when its lower-case form is a stop word; the rest are
     stemmed (possibly to the empty string) and numbered 1.. in text order.
-    ``stop_words`` must be small (a fixed word list): it is gathered into one
-    array row and broadcast to every task.
+    ``stop_words`` is a fixed word list: it is read once (at most
+    ``MAX_STOP_WORDS`` words) and embedded in the plan as a literal array, so
+    every task filters tokens locally and extraction needs no join or shuffle.
     """
-    stops = F.broadcast(stop_words.agg(F.collect_set("word").alias("_stops")))
+    words = sorted(r.word for r in stop_words.limit(MAX_STOP_WORDS + 1).collect())
+    if len(words) > MAX_STOP_WORDS:
+        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    stops = F.lit(words).cast("array<string>") if words else F.array().cast("array<string>")
     tokens = extract_proper_nouns("message", pattern)
-    kept = F.filter(tokens, lambda t: ~F.array_contains(F.col("_stops"), F.lower(t)))
-    return (messages.crossJoin(stops)
+    kept = F.filter(tokens, lambda t: ~F.array_contains(stops, F.lower(t)))
+    return (messages
             .select("record_offset", time_col, *carry,
                     F.posexplode(kept).alias("_pos", "_token"))
             .select("record_offset",
@@ -172,16 +178,19 @@ def latest_window_top(occurrences: DataFrame, k: int = 10,
 def latest_top_from_minutes(per_minute: DataFrame, k: int = 10,
                             length_minutes: int = 30) -> DataFrame:
     """:func:`latest_window_top` over stored ``minute, word, count`` rows
-    (the streaming state), joining the newest minute back as one row."""
-    last = per_minute.agg((F.max("minute") + 1).alias("_end"))
-    window = (per_minute.crossJoin(F.broadcast(last))
-              .where((F.col("minute") >= F.col("_end") - length_minutes)
-                     & (F.col("minute") < F.col("_end")))
-              .groupBy("_end", "word").agg(F.sum("count").alias("count")))
-    ranked = rank_in_window(window, "_end")
-    return ranked.where(F.col("rank") <= k).select(
-        "rank", "word", F.col("count").cast("bigint"),
-        F.timestamp_seconds(F.col("_end") * 60).alias("window_end"))
+    (the streaming state); the newest minute is fetched as one scalar."""
+    newest = per_minute.agg(F.max("minute").alias("m")).first()["m"]
+    if newest is None:
+        return per_minute.sparkSession.createDataFrame(
+            [], "rank int, word string, count bigint, window_end timestamp")
+    end = newest + 1
+    window = (per_minute.where(F.col("minute").between(end - length_minutes, end - 1))
+              .groupBy("word").agg(F.sum("count").alias("count")))
+    order = Window.orderBy(F.col("count").desc(), F.col("word").asc())
+    top = window.orderBy(F.col("count").desc(), F.col("word").asc()).limit(k)
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "word",
+                      F.col("count").cast("bigint"),
+                      F.timestamp_seconds(F.lit(end * 60)).alias("window_end"))
 
 
 # --------------------------------------------------------------- snapshots

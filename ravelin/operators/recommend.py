@@ -112,18 +112,23 @@ def rmse(label: str = "rating", prediction: str = "prediction") -> Column:
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2)))
 
 
+def train_mean(train: DataFrame) -> float | None:
+    """Mean train rating, fetched as one scalar (a partial average per task)."""
+    return train.agg(F.avg("rating").alias("m")).first()["m"]
+
+
 def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Test rows with ``prediction`` = mean train rating (a one-row broadcast)."""
-    mean = train.agg(F.avg("rating").alias("prediction"))
-    return test.select("user", "item", "rating").crossJoin(F.broadcast(mean))
+    """Test rows with ``prediction`` = the mean train rating (a literal)."""
+    return test.select("user", "item", "rating",
+                       F.lit(train_mean(train)).cast("double").alias("prediction"))
 
 
 def baseline_error(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row ``train_mean, rmse, n_test`` for the global-mean baseline."""
-    preds = mean_baseline(train, test)
-    return preds.agg(F.first("prediction").alias("train_mean"),
-                     rmse("rating", "prediction").alias("rmse"),
-                     F.count(F.lit(1)).alias("n_test"))
+    mean = train_mean(train)
+    return test.agg(F.lit(mean).cast("double").alias("train_mean"),
+                    F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mean), 2))).alias("rmse"),
+                    F.count(F.lit(1)).alias("n_test"))
 
 
 # ------------------------------------------------------------------- model
@@ -335,12 +340,16 @@ def holdout_scored(model: ItemModel, test: DataFrame) -> DataFrame:
 
 
 def holdout_error(model: ItemModel, test: DataFrame) -> DataFrame:
-    """One row ``rmse, n_scored, n_test`` (rmse over scored rows only)."""
-    scored = holdout_scored(model, test)
-    err = scored.agg(rmse("rating", "rating_pred").alias("rmse"),
-                     F.count(F.lit(1)).alias("n_scored"))
-    n_test = test.agg(F.count(F.lit(1)).alias("n_test"))
-    return err.crossJoin(n_test)
+    """One row ``rmse, n_scored, n_test`` (rmse over scored rows only).
+
+    One aggregate over the test rows left-joined to their predictions:
+    unscored rows count in ``n_test`` only (``avg`` skips their null error).
+    """
+    preds = model.predict_pairs(test)
+    rows = test.select("user", "item", "rating").join(preds, ["user", "item"], "left")
+    return rows.agg(rmse("rating", "rating_pred").alias("rmse"),
+                    F.count("rating_pred").alias("n_scored"),
+                    F.count(F.lit(1)).alias("n_test"))
 
 
 def holdout_coverage(model: ItemModel, test: DataFrame) -> DataFrame:

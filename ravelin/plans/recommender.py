@@ -167,12 +167,22 @@ def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole evaluation job: split, baseline, fit on train, both errors."""
     split = ratings_split(spark, data_dir)
     train, test = _side(split, "train"), _side(split, "test")
-    profile = rec.split_profile(split).select("train_rows", "test_rows")
-    base = rec.baseline_error(train, test).select(
-        "train_mean", F.col("rmse").alias("baseline_rmse"))
-    model = rec.holdout_error(rec.fit(train, NEIGHBOURS), test).select(
-        F.col("rmse").alias("model_rmse"), "n_scored", "n_test")
-    return profile.crossJoin(base).crossJoin(model)
+    mean = rec.train_mean(train)
+    preds = rec.fit(train, NEIGHBOURS).predict_pairs(test)
+    rows = split.join(preds, ["user", "item"], "left")
+    is_test = F.col("split") == "test"
+
+    def sq(pred):
+        return F.when(is_test, F.pow(F.col("rating") - pred, 2))
+
+    return rows.agg(
+        F.count_if(~is_test).alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.lit(mean).cast("double").alias("train_mean"),
+        F.sqrt(F.avg(sq(F.lit(mean)))).alias("baseline_rmse"),
+        F.sqrt(F.avg(sq(F.col("rating_pred")))).alias("model_rmse"),
+        F.count(F.when(is_test, F.col("rating_pred"))).alias("n_scored"),
+        F.count_if(is_test).alias("n_test"))
 
 
 def item_cf_model_build(spark: SparkSession, data_dir: str,
