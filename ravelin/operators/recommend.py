@@ -27,48 +27,59 @@ PAIR_CHUNK = 512
 
 
 # ------------------------------------------------------------ rating input
-def _chosen_first() -> Window:
-    return Window.partitionBy("user_id", "movie_id").orderBy(
-        F.col("rated_at").desc(), F.col("rating").desc())
+def _copy_groups(raw: DataFrame) -> DataFrame:
+    """Rated events collapsed to ``user_id, movie_id, rating, rated_at, copies``.
 
+    Exact copies are counted map-side before the shuffle, so a group of
+    copies holding a large share of the export costs one row per task.
+    """
+    return (raw.where(F.col("rating").isNotNull())
+            .groupBy("user_id", "movie_id", "rating", "rated_at")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
-def rank_rating_events(raw: DataFrame) -> DataFrame:
-    """Raw rating events with ``_pick`` = 1 for the current row of each pair.
 
-    The current rating of a (user, movie) is the non-null one with the latest
-    time, the higher rating breaking ties; exact copies collapse to one.
-    """
-    rated = raw.where(F.col("rating").isNotNull())
-    return rated.withColumn("_pick", F.row_number().over(_chosen_first()))
+def _current_rows(groups: DataFrame) -> DataFrame:
+    """The chosen ``user_id, movie_id, rating, rated_at`` of each pair: the
+    latest time, then the highest rating at that time (hash aggregates)."""
+    per_time = (groups.groupBy("user_id", "movie_id", "rated_at")
+                .agg(F.max("rating").alias("rating")))
+    return per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "rated_at").alias("rating"),
+        F.max("rated_at").alias("rated_at"))
 
 
 def latest_ratings(raw: DataFrame) -> DataFrame:
-    """One current ``(user, item, rating)`` per user and movie.
-
-    One shuffle by (user, movie) serves both aggregates, and both are hash
-    aggregates: the highest rating per event time, then the rating of the
-    latest time (``max_by``; times are unique after the first step).
-    """
-    per_time = (raw.where(F.col("rating").isNotNull())
-                .repartition("user_id", "movie_id")
-                .groupBy("user_id", "movie_id", "rated_at")
-                .agg(F.max("rating").alias("rating")))
-    return (per_time.groupBy(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
-            .agg(F.max_by("rating", "rated_at").alias("rating")))
+    """One current ``(user, item, rating)`` per user and movie."""
+    chosen = _current_rows(_copy_groups(raw))
+    return chosen.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"),
+                         "rating")
 
 
 def rejected_ratings(raw: DataFrame) -> DataFrame:
     """Rows the current-rating set does not use, with ``reason``.
 
     ``null_rating`` for a missing rating, ``superseded`` for earlier
-    re-ratings, tied rows with a lower rating and extra exact copies.
+    re-ratings, tied rows with a lower rating and extra exact copies.  Rows
+    come back unchanged and as often as they occur: each copy group is
+    joined to its pair's chosen row and re-expanded to its count (minus the
+    one copy that is kept).
     """
     nulls = (raw.where(F.col("rating").isNull())
-             .withColumn("reason", F.lit("null_rating")))
-    superseded = (rank_rating_events(raw).where(F.col("_pick") > 1).drop("_pick")
-                  .withColumn("reason", F.lit("superseded")))
-    return nulls.unionByName(superseded).select(
-        "user_id", "movie_id", "rating", "rated_at", "reason")
+             .select("user_id", "movie_id", "rating", "rated_at",
+                     F.lit("null_rating").alias("reason")))
+    groups = _copy_groups(raw)
+    chosen = _current_rows(groups).select(
+        F.col("user_id").alias("_u"), F.col("movie_id").alias("_m"),
+        F.col("rating").alias("_r"), F.col("rated_at").alias("_t"))
+    keys = ((F.col("user_id") == F.col("_u")) & (F.col("movie_id") == F.col("_m"))
+            & (F.col("rating") == F.col("_r")) & F.col("rated_at").eqNullSafe(F.col("_t")))
+    marked = groups.join(chosen, keys, "left").withColumn(
+        "_extra", F.col("copies") - F.when(F.col("_u").isNotNull(), 1).otherwise(0))
+    superseded = (marked.where(F.col("_extra") > 0)
+                  .select("user_id", "movie_id", "rating", "rated_at",
+                          F.explode(F.array_repeat(F.lit("superseded"), F.col("_extra").cast("int")))
+                          .alias("reason")))
+    return nulls.unionByName(superseded)
 
 
 def split_bucket(user: Column, item: Column, seed: int = SPLIT_SEED) -> Column:
