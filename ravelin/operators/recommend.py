@@ -7,10 +7,14 @@ step (partial aggregation before every shuffle, runtime broadcast of small
 sides by AQE).
 
 Pair generation is the quadratic step: a user with d ratings yields
-d(d-1)/2 co-rated pairs.  The self-join is salted per user: a user with more
-than ``pair_chunk`` ratings is split into ceil(d / pair_chunk) slices on one
+d(d-1)/2 co-rated pairs.  The self-join is salted on heavy users: a user
+with about d ratings is split into about d / ``PAIR_CHUNK`` slices on one
 side while the other side is repeated once per slice, so no task handles
-more than ``pair_chunk * d`` candidate pairs of a heavy user.
+more than about ``PAIR_CHUNK * d`` candidate pairs of that user.  The join
+of ratings with the neighbour graph is salted the same way on heavy items.
+Heavy users and items are passed in (see :func:`ravelin.operators.skew.
+heavy_keys`, best run on a cheap sample of the raw input); keys not listed
+are left to adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -19,11 +23,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from .skew import salted_join
+
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
 SPLIT_SEED = 12
 #: Largest slice of one user's ratings joined against all of that user's
 #: ratings in a single task while generating pairs.
 PAIR_CHUNK = 512
+#: Ratings of one item handled per task when joining ratings to the graph.
+ITEM_CHUNK = 1_000_000
 
 
 # ------------------------------------------------------------ rating input
@@ -149,27 +157,20 @@ def item_norms(ratings: DataFrame) -> DataFrame:
         F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
 
 
-def co_rated_pairs(ratings: DataFrame, pair_chunk: int = PAIR_CHUNK) -> DataFrame:
+def co_rated_pairs(ratings: DataFrame, heavy_users: dict | None = None) -> DataFrame:
     """``user, p1, p2, r1, r2`` for every pair p1 < p2 a user rated both of.
 
-    Salted per user (see the module notes) so heavy users spread over tasks.
+    ``heavy_users`` (user -> slices) spreads heavy users over tasks.
     """
-    degree = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("_deg"))
-    sliced = ratings.join(degree, "user").withColumn(
-        "_slices", F.greatest(F.lit(1), F.ceil(F.col("_deg") / pair_chunk)).cast("int"))
-    left = sliced.select(
-        "user", F.col("item").alias("p1"), F.col("rating").alias("r1"),
-        F.pmod(F.xxhash64("item"), F.col("_slices")).cast("int").alias("_slice"))
-    right = sliced.select(
-        "user", F.col("item").alias("p2"), F.col("rating").alias("r2"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
-    return (left.join(right, ["user", "_slice"]).where(F.col("p1") < F.col("p2"))
-            .drop("_slice"))
-
-
-def pair_dots(ratings: DataFrame, pair_chunk: int = PAIR_CHUNK) -> DataFrame:
+    left = ratings.select("user", F.col("item").alias("p1"), F.col("rating").alias("r1"))
+    right = ratings.select("user", F.col("item").alias("p2"), F.col("rating").alias("r2"))
+    pairs = salted_join(left, right, "user", heavy_users or {}, ["p1"])
+    return pairs.where(F.col("p1") < F.col("p2"))
+
+
+def pair_dots(ratings: DataFrame, heavy_users: dict | None = None) -> DataFrame:
     """``p1, p2, dot, n_common`` over users who rated both items."""
-    return (co_rated_pairs(ratings, pair_chunk).groupBy("p1", "p2")
+    return (co_rated_pairs(ratings, heavy_users).groupBy("p1", "p2")
             .agg(F.sum(F.col("r1") * F.col("r2")).alias("dot"),
                  F.count(F.lit(1)).alias("n_common")))
 
@@ -211,17 +212,19 @@ class ItemModel:
     similarity: DataFrame
     edges: DataFrame
     neighbours: int
+    heavy_items: dict | None = None
 
     # ---------------------------------------------------------- scoring
     def contributions(self, users_ratings: DataFrame | None = None) -> DataFrame:
         """``user, item, nb, rating, sim``: each rated neighbour of each item.
 
-        Joins ratings (on the rated item ``nb``) with two-way edges; heavy
-        items are split by AQE's skew-join handling.
+        Joins ratings (on the rated item ``nb``) with two-way edges, salted
+        on items that hold a large share of the ratings.
         """
         rated = (users_ratings if users_ratings is not None else self.ratings).select(
             "user", F.col("item").alias("nb"), "rating")
-        return rated.join(two_way_edges(self.edges), "nb")
+        return salted_join(rated, two_way_edges(self.edges), "nb",
+                           self.heavy_items or {}, ["user"])
 
     def score_sums(self) -> DataFrame:
         """``user, item, num, den, den_abs`` over all rated neighbours."""
@@ -328,8 +331,8 @@ class ItemModel:
             "user", F.coalesce(recs, empty).alias("recommendations"))
 
 
-def fit(ratings: DataFrame, neighbours: int = 20,
-        pair_chunk: int = PAIR_CHUNK) -> ItemModel:
+def fit(ratings: DataFrame, neighbours: int = 20, heavy_users: dict | None = None,
+        heavy_items: dict | None = None) -> ItemModel:
     """Fit the item model on ``(user, item, rating)`` with unique pairs.
 
     Ranking runs per smaller id p1 only, keeping ties, and the kept edges are
@@ -338,10 +341,10 @@ def fit(ratings: DataFrame, neighbours: int = 20,
     """
     ratings = ratings.select("user", "item", "rating")
     norms = item_norms(ratings)
-    dots = pair_dots(ratings, pair_chunk)
+    dots = pair_dots(ratings, heavy_users)
     similarity = cosine_similarity(dots, norms)
     edges = truncate_neighbours(similarity, neighbours)
-    return ItemModel(ratings, norms, dots, similarity, edges, neighbours)
+    return ItemModel(ratings, norms, dots, similarity, edges, neighbours, heavy_items)
 
 
 def holdout_scored(model: ItemModel, test: DataFrame) -> DataFrame:

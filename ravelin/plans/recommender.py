@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import recommend as rec
+from ..operators.skew import heavy_keys
 from ..session import scratch_folder
 from ..sources.outputs import new_run_path, write_run
 from ..sources.ratings import read_ratings
@@ -47,9 +48,23 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return _side(split, "train"), _side(split, "test")
 
 
+def _fit(spark: SparkSession, data_dir: str, ratings: DataFrame) -> rec.ItemModel:
+    """Fit with heavy users and items found on a sample of the raw export.
+
+    Sampling the raw user and movie columns is a cheap scan; the resolved
+    ratings would have to be recomputed (a full shuffle) just to be sampled.
+    """
+    raw = _raw(spark, data_dir)
+    heavy_users = heavy_keys(raw.select(F.col("user_id").alias("user")), "user",
+                             rec.PAIR_CHUNK)
+    heavy_items = heavy_keys(raw.select(F.col("movie_id").alias("nb")), "nb",
+                             rec.ITEM_CHUNK)
+    return rec.fit(ratings, NEIGHBOURS, heavy_users, heavy_items)
+
+
 def _model(spark: SparkSession, data_dir: str) -> tuple[rec.ItemModel, DataFrame]:
     train, test = _train_test(spark, data_dir)
-    return rec.fit(train, NEIGHBOURS), test
+    return _fit(spark, data_dir, train), test
 
 
 def ratings_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +92,8 @@ def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pair_dots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product and common-rater count of every co-rated item pair."""
-    train, _ = _train_test(spark, data_dir)
-    return rec.pair_dots(train)
+    model, _ = _model(spark, data_dir)
+    return model.dots
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +175,7 @@ def cf_rmse_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned, so this figure is not reproducible across cluster sizes.
     """
     train, test = rec.random_split(ratings_latest(spark, data_dir), 0.8, rec.SPLIT_SEED)
-    return rec.holdout_error(rec.fit(train, NEIGHBOURS), test)
+    return rec.holdout_error(_fit(spark, data_dir, train), test)
 
 
 def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +183,7 @@ def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     split = ratings_split(spark, data_dir)
     train, test = _side(split, "train"), _side(split, "test")
     mean = rec.train_mean(train)
-    preds = rec.fit(train, NEIGHBOURS).predict_pairs(test)
+    preds = _fit(spark, data_dir, train).predict_pairs(test)
     rows = split.join(preds, ["user", "item"], "left")
     is_test = F.col("split") == "test"
 
@@ -194,7 +209,7 @@ def item_cf_model_build(spark: SparkSession, data_dir: str,
     stored edges read back.
     """
     model_dir = model_dir or scratch_folder(spark, "item-model")
-    model = rec.fit(ratings_latest(spark, data_dir), NEIGHBOURS)
+    model = _fit(spark, data_dir, ratings_latest(spark, data_dir))
     version = new_run_path(model_dir)
     model.norms.write.mode("errorifexists").parquet(f"{version}/norms")
     model.edges.write.mode("errorifexists").parquet(f"{version}/edges")
@@ -210,8 +225,7 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str,
     supersedes the previous run.
     """
     out_dir = out_dir or scratch_folder(spark, "recommendations")
-    ratings = ratings_latest(spark, data_dir)
-    model = rec.fit(ratings, NEIGHBOURS)
+    model = _fit(spark, data_dir, ratings_latest(spark, data_dir))
     path = write_run(model.recommend(n=TOP_N), out_dir)
     return spark.read.schema(
         "user bigint, item bigint, rating_pred double, rank int").parquet(path)

@@ -88,11 +88,11 @@ def test_ties_are_kept(spark):
 
 
 def test_salted_pairs_match_plain_self_join(spark):
-    # One heavy user (40 items) and light users; slices of 7 force salting.
+    # One heavy user (40 items) split into 6 slices, and light users.
     rows = [(1, i, float(i % 5 + 1)) for i in range(40)] + \
            [(u, i, float((u + i) % 5 + 1)) for u in range(2, 12) for i in range(u, u + 4)]
     df = _df(spark, rows)
-    salted = rec.pair_dots(df, pair_chunk=7)
+    salted = rec.pair_dots(df, heavy_users={1: 6})
     a, b = df.alias("a"), df.alias("b")
     plain = (a.join(b, (F.col("a.user") == F.col("b.user")) & (F.col("a.item") < F.col("b.item")))
              .groupBy(F.col("a.item").alias("p1"), F.col("b.item").alias("p2"))
@@ -101,6 +101,17 @@ def test_salted_pairs_match_plain_self_join(spark):
     assert rows_of(salted) == rows_of(plain)
 
 
+def test_salting_does_not_change_predictions(spark):
+    rows = [(1, i, float(i % 5 + 1)) for i in range(30)] + \
+           [(u, i, float((u * i) % 5 + 1)) for u in range(2, 15) for i in range(u, u + 6)]
+    df = _df(spark, rows)
+    plain = rec.fit(df, 3)
+    salted = rec.fit(df, 3, heavy_users={1: 4}, heavy_items={5: 3, 6: 2})
+    assert rows_of(salted.edges) == rows_of(plain.edges)
+    assert rows_of(salted.predict_all()) == rows_of(plain.predict_all())
+    assert rows_of(salted.recommend()) == rows_of(plain.recommend())
+
+
 def test_latest_and_rejects_partition_the_input(spark):
     raw = spark.createDataFrame(
         [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (1, 1, 2.0, 20),
