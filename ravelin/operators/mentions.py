@@ -157,12 +157,12 @@ def latest_window_top(occurrences: DataFrame, k: int = 10,
     that Spark pushes down to the scan, so the second pass reads and
     tokenises only the rows of that one window.
     """
-    newest = occurrences.agg(F.max(time_col).alias("t")).first()["t"]
+    newest_minute = F.floor(F.unix_micros(F.max(time_col)) / MICROS_PER_MINUTE)
+    end_us = occurrences.agg(((newest_minute + 1) * MICROS_PER_MINUTE).cast("bigint")
+                             .alias("e")).first()["e"]
     schema = "rank int, word string, count bigint, window_end timestamp"
-    if newest is None:
+    if end_us is None:
         return occurrences.sparkSession.createDataFrame([], schema)
-    end_us = (occurrences.sparkSession.createDataFrame([(newest,)], "t timestamp")
-              .select(((minute_of("t") + 1) * MICROS_PER_MINUTE).alias("e")).first()["e"])
     start_us = end_us - length_minutes * MICROS_PER_MINUTE
     t = F.col(time_col)
     window = (occurrences
