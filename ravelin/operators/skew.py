@@ -38,10 +38,12 @@ def heavy_keys(df: DataFrame, key: str, rows_per_slice: int,
     return {row[key]: int(math.ceil(row["n"] / fraction / rows_per_slice)) for row in heavy}
 
 
-def _slices(key: str, heavy: dict) -> Column:
+def _slices(key: str, heavy: dict, key_type) -> Column:
+    """Slices of each row's key: the literal map typed like the key column."""
     if not heavy:
         return F.lit(1)
-    mapping = F.create_map(*[x for k, v in heavy.items() for x in (F.lit(k), F.lit(v))])
+    mapping = F.create_map(*[x for k, v in heavy.items()
+                             for x in (F.lit(k).cast(key_type), F.lit(int(v)))])
     return F.coalesce(F.try_element_at(mapping, F.col(key)), F.lit(1))
 
 
@@ -53,7 +55,7 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, heavy: dict,
     """
     if not heavy:
         return big.join(other, key)
-    n = _slices(key, heavy)
+    n = _slices(key, heavy, big.schema[key].dataType)
     left = big.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n).cast("int"))
     right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
     return left.join(right, [key, "_salt"]).drop("_salt")

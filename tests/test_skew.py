@@ -39,3 +39,11 @@ def test_salted_join_equals_plain_join(spark):
 def test_no_heavy_keys_is_a_plain_join(spark):
     big, other = _skewed(spark)
     assert rows_of(salted_join(big, other, "k", {}, ["a"])) == rows_of(big.join(other, "k"))
+
+
+def test_wide_keys_keep_their_type(spark):
+    wide = 5_000_000_000
+    big = spark.createDataFrame([(wide, i) for i in range(50)] + [(7, 0)], "k bigint, a int")
+    other = spark.createDataFrame([(wide, "x"), (7, "y")], "k bigint, b string")
+    salted = salted_join(big, other, "k", {wide: 4, 7: 2}, ["a"])
+    assert rows_of(salted) == rows_of(big.join(other, "k"))
