@@ -175,6 +175,44 @@ def latest_window_top(occurrences: DataFrame, k: int = 10,
                       "count", F.timestamp_micros(F.lit(end_us)).alias("window_end"))
 
 
+def trending(occurrences: DataFrame, k: int = 10, time_col: str = "arrival_time",
+             length_minutes: int = 30, lag_minutes: int = 60) -> DataFrame:
+    """Stems whose count rose most from the window ``lag_minutes`` earlier to
+    the latest window: ``rank, word, count, previous_count, rise, window_end``.
+
+    The latest window is the one of :func:`latest_window_top`.  Both windows
+    are literal time ranges pushed down to the scan; the rise is
+    ``count - previous_count`` (a stem absent earlier has previous_count 0),
+    and only stems present in the latest window are ranked, by rise
+    descending, then word.
+    """
+    newest_minute = F.floor(F.unix_micros(F.max(time_col)) / MICROS_PER_MINUTE)
+    end_us = occurrences.agg(((newest_minute + 1) * MICROS_PER_MINUTE).cast("bigint")
+                             .alias("e")).first()["e"]
+    schema = ("rank int, word string, count bigint, previous_count bigint, rise bigint, "
+              "window_end timestamp")
+    if end_us is None:
+        return occurrences.sparkSession.createDataFrame([], schema)
+    span = length_minutes * MICROS_PER_MINUTE
+    prev_end = end_us - lag_minutes * MICROS_PER_MINUTE
+    t = F.unix_micros(time_col)
+    in_now = (t >= end_us - span) & (t < end_us)
+    in_prev = (t >= prev_end - span) & (t < prev_end)
+    bounds = ((F.col(time_col) >= F.timestamp_micros(F.lit(prev_end - span)))
+              & (F.col(time_col) < F.timestamp_micros(F.lit(end_us))))
+    counts = (occurrences.where(bounds).where(in_now | in_prev)
+              .groupBy("word")
+              .agg(F.count_if(in_now).alias("count"),
+                   F.count_if(in_prev).alias("previous_count"))
+              .where(F.col("count") > 0)
+              .withColumn("rise", F.col("count") - F.col("previous_count")))
+    order = [F.col("rise").desc(), F.col("word").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "word", "count", "previous_count", "rise",
+                      F.timestamp_micros(F.lit(end_us)).alias("window_end"))
+
+
 def latest_top_from_minutes(per_minute: DataFrame, k: int = 10,
                             length_minutes: int = 30) -> DataFrame:
     """:func:`latest_window_top` over stored ``minute, word, count`` rows

@@ -71,6 +71,11 @@ def mentions_latest_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_window_top(proper_noun_occurrences(spark, data_dir), 10)
 
 
+def mentions_trending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten stems rising most from the window an hour earlier to the latest one."""
+    return ops.trending(proper_noun_occurrences(spark, data_dir), 10)
+
+
 def mentions_tumbling_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stem counts per whole UTC hour of arrival."""
     return ops.tumbling_counts(proper_noun_occurrences(spark, data_dir), "arrival_time", 60)

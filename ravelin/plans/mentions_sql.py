@@ -107,3 +107,19 @@ SELECT CAST(epoch(window_end) AS BIGINT) AS window_epoch, rank,
        word || ', ' || CAST(count AS VARCHAR) AS line
 FROM ranked
 """
+
+MENTIONS_TRENDING_SQL = MENTION_CTES + """,
+bounds AS (SELECT (epoch_us(max(arrival_time)) // 60000000 + 1) * 60000000 AS e FROM occurrences),
+counts AS (
+    SELECT word,
+           count(*) FILTER (WHERE epoch_us(arrival_time) >= e - 1800000000
+                            AND epoch_us(arrival_time) < e) AS count,
+           count(*) FILTER (WHERE epoch_us(arrival_time) >= e - 5400000000
+                            AND epoch_us(arrival_time) < e - 3600000000) AS previous_count
+    FROM occurrences, bounds GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY count - previous_count DESC, word) AS INTEGER) AS rank,
+       word, count, previous_count, count - previous_count AS rise,
+       make_timestamp((SELECT e FROM bounds)) AS window_end
+FROM counts WHERE count > 0
+ORDER BY rank LIMIT 10
+"""

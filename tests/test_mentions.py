@@ -122,6 +122,7 @@ def test_tumbling_sums_to_occurrences(spark, sf001):
     ("mentions_tumbling_hourly", mentions_sql.MENTIONS_TUMBLING_HOURLY_SQL),
     ("mentions_latest_top10", mentions_sql.MENTIONS_LATEST_TOP10_SQL),
     ("mentions_sliding_by_channel", mentions_sql.MENTIONS_SLIDING_BY_CHANNEL_SQL),
+    ("mentions_trending", mentions_sql.MENTIONS_TRENDING_SQL),
 ])
 def test_against_sql(spark, odd, name, sql):
     assert rows_of(getattr(plans, name)(spark, odd)) == sql_rows(duck(odd), sql)
@@ -148,3 +149,18 @@ def test_channel_counts_sum_to_totals(spark, sf001):
     by_channel = plans.mentions_sliding_by_channel(spark, sf001)
     summed = by_channel.groupBy("window_end", "word").agg(F.sum("count").alias("count"))
     assert rows_of(summed) == rows_of(plans.mentions_sliding(spark, sf001))
+
+
+def test_trending_compares_with_an_hour_earlier(spark):
+    base = dt.datetime(2026, 2, 3, 12, 0)
+    rows = []
+    # Latest window [12:30, 13:00): Ан x3, Бор x2, Вит x1; [11:30, 12:00): Ан x1, Вит x4.
+    for word, n, minute in [("Ан", 3, 59), ("Бор", 2, 40), ("Вит", 1, 45),
+                            ("Ан", 1, -20), ("Вит", 4, -15), ("Гор", 5, -70)]:
+        for i in range(n):
+            rows.append((len(rows), 1, base + dt.timedelta(minutes=minute, seconds=i), word))
+    occ = spark.createDataFrame(rows, "record_offset bigint, position int, "
+                                      "arrival_time timestamp, word string")
+    got = [(r.rank, r.word, r["count"], r.previous_count, r.rise)
+           for r in ops.trending(occ, 10).orderBy("rank").collect()]
+    assert got == [(1, "Ан", 3, 1, 2), (2, "Бор", 2, 0, 2), (3, "Вит", 1, 4, -3)]
