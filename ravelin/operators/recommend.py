@@ -337,7 +337,10 @@ def fit(ratings: DataFrame, neighbours: int = 20, heavy_users: dict | None = Non
 
     Ranking runs per smaller id p1 only, keeping ties, and the kept edges are
     used in both directions afterwards, so an item can end up with more than
-    ``neighbours`` partners.
+    ``neighbours`` partners.  ``heavy_users`` and ``heavy_items`` (key ->
+    slices, e.g. from :func:`ravelin.operators.skew.heavy_keys`) salt the pair
+    self-join and the ratings-to-graph join; they change only how work is
+    spread, never the result.
     """
     ratings = ratings.select("user", "item", "rating")
     norms = item_norms(ratings)
