@@ -52,3 +52,25 @@ def test_runs_never_replace_each_other(spark, tmp_path):
     assert latest_run(spark, str(tmp_path / "t")) == second
     assert spark.read.parquet(first).count() == 1
     assert latest_run(spark, str(tmp_path / "missing")) is None
+
+
+def test_review_json_lines(spark, tmp_path):
+    # Made-up review dump lines with extra keys, a missing rating and a null asin.
+    (tmp_path / "reviews.json").write_text(
+        '{"reviewerID": "A1", "asin": "B1", "overall": 4.0, "summary": "ok"}\n'
+        '{"reviewerID": "A2", "asin": "B1", "helpful": [1, 2]}\n'
+        '{"reviewerID": "A3", "asin": null, "overall": 2.0}\n')
+    from ravelin.sources.reviews import read_reviews
+    rows = sorted(map(tuple, read_reviews(spark, str(tmp_path / "reviews.json"), "json")
+                      .collect()), key=repr)
+    assert rows == sorted([("B1", 4.0), ("B1", None), (None, 2.0)], key=repr)
+
+
+def test_stop_words_from_text_file(spark, tmp_path):
+    from ravelin.operators.mentions import stop_word_set
+    # Made-up stop-word file: byte-order mark, CRLF endings, padding, blanks.
+    (tmp_path / "stop.txt").write_bytes("﻿и\r\n  это \r\n\r\nэто\r\nне\r\n".encode("utf-8"))
+    words = stop_word_set(spark.read.text(str(tmp_path / "stop.txt")), "value")
+    # Spark's line reader drops a byte-order mark at the start of a file; a mark
+    # that is part of the table's text is kept (see the stop-word tests).
+    assert sorted(r.word for r in words.collect()) == sorted(["и", "это", "не"])
