@@ -67,10 +67,10 @@ def test_review_json_lines(spark, tmp_path):
 
 
 def test_stop_words_from_text_file(spark, tmp_path):
-    from ravelin.operators.mentions import stop_word_set
+    from ravelin.sources.stopwords import read_stop_words
     # Made-up stop-word file: byte-order mark, CRLF endings, padding, blanks.
     (tmp_path / "stop.txt").write_bytes("﻿и\r\n  это \r\n\r\nэто\r\nне\r\n".encode("utf-8"))
-    words = stop_word_set(spark.read.text(str(tmp_path / "stop.txt")), "value")
+    words = read_stop_words(spark, str(tmp_path / "stop.txt"))
     # Spark's line reader drops a byte-order mark at the start of a file; a mark
     # that is part of the table's text is kept (see the stop-word tests).
     assert sorted(r.word for r in words.collect()) == sorted(["и", "это", "не"])
