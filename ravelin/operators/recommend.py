@@ -308,6 +308,17 @@ class ItemModel:
             ranked = ranked.where(F.col("rank") <= n)
         return ranked
 
+    def show_recommendations(self, rows: int = 20, users: DataFrame | None = None,
+                             n: int | None = None, grouped: bool = False) -> None:
+        """Print the first ``rows`` recommendation rows (flat or grouped).
+
+        Only ``rows`` rows reach the driver; the ranking itself stays
+        distributed.
+        """
+        recs = self.recommend_grouped(users, n) if grouped else self.recommend(users, n)
+        order = ["user"] if grouped else ["user", "rank"]
+        recs.orderBy(*order).show(rows, truncate=False)
+
     def recommend_grouped(self, users: DataFrame | None = None,
                           n: int | None = None) -> DataFrame:
         """One row per requested known user: ``user, recommendations``.

@@ -148,3 +148,10 @@ def test_against_sql(spark, odd, name):
 def test_random_split_rmse_runs(spark, sf001):
     row = plans.cf_rmse_random_split(spark, sf001).first()
     assert row.n_test > 0 and 0 < row.n_scored <= row.n_test and row.rmse >= 0
+
+
+def test_show_recommendations_prints_a_preview(spark, capsys):
+    train = _df(spark, [r for r in MATRIX if (r[0], r[1]) != (3, 3)])
+    rec.fit(train, 20).show_recommendations(5)
+    out = capsys.readouterr().out
+    assert "rating_pred" in out and "|3   |3   |2.0" in out
