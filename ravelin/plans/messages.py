@@ -38,14 +38,16 @@ def publish_batch(records: DataFrame, fmt: str, options: dict[str, str],
 
 def messages_backfill(spark: SparkSession, data_dir: str, sink_format: str = "parquet",
                       sink_options: dict[str, str] | None = None,
-                      sink_path: str | None = None) -> DataFrame:
+                      sink_path: str | None = None,
+                      channels: list[str] | None = None) -> DataFrame:
     """Replay the archive channel by channel, oldest post first.
 
     Publishes ``channel, seq, post_id, value`` (``value`` alone to Kafka)
-    and returns the published rows.  With a file sink each replay is a new
+    and returns the published rows; ``channels`` limits the replay to those
+    channels.  With a file sink each replay is a new
     run folder inside ``sink_path`` and the rows are read back from it.
     """
-    records = ops.replay_order(read_table(spark, data_dir, "channel_posts"))
+    records = ops.replay_order(read_table(spark, data_dir, "channel_posts"), channels)
     if sink_format == "kafka":
         publish_batch(records, "kafka", sink_options or {})
         return records

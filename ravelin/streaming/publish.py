@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.messages import encode_posts
+from ..operators.messages import encode_posts, only_channels
 
 
 def start_publish(posts: DataFrame, checkpoint_dir: str, sink_format: str = "kafka",
                   sink_options: dict[str, str] | None = None,
                   sink_path: str | None = None, available_now: bool = True,
-                  interval: str = "1 minute") -> StreamingQuery:
+                  interval: str = "1 minute",
+                  channels: list[str] | None = None) -> StreamingQuery:
     """Encode each new post and write ``post_id, value`` to the sink.
 
     With ``kafka`` only ``value`` is sent, without a key (the broker sink
     retries at least once); a file sink (``parquet``, ``json``) commits each
     batch through its own log and is exactly-once across restarts.
+    ``channels`` publishes only posts of those channels.
     """
-    records = encode_posts(posts)
+    records = encode_posts(only_channels(posts, channels))
     if sink_format == "kafka":
         records = records.select("value")
     writer = (records.writeStream.format(sink_format)

@@ -57,3 +57,23 @@ def test_envelopes_decode_to_what_was_encoded(spark):
         assert row["message"] == {1: posts[0][3], 2: None, 3: "", 4: "x" * 5000}[row.post_id]
         assert row["date"] == row["posted_at"]
         assert row["valid"] == (row.post_id in (1, 4))
+
+
+def test_backfill_order_and_channel_filter(spark):
+    from ravelin.operators.messages import replay_order
+    # Made-up archive: one busy channel, one quiet one, a null channel, a copy.
+    posts = [(i, "busy", 1, f"m{i}", dt.datetime(2026, 1, 1) + dt.timedelta(minutes=(i * 7) % 50))
+             for i in range(60)]
+    posts += [(100, "quiet", 2, "q", dt.datetime(2025, 12, 1)), (101, None, None, None,
+              dt.datetime(2025, 11, 1)), (5, "busy", 1, "m5", posts[5][4])]
+    df = spark.createDataFrame(posts, "post_id bigint, channel string, sender_id bigint, "
+                                      "message string, posted_at timestamp")
+    got = replay_order(df).collect()
+    busy = sorted((r for r in got if r.channel == "busy"), key=lambda r: r.seq)
+    assert [r.seq for r in busy] == list(range(1, 62))
+    times = {p[0]: p[4] for p in posts}
+    assert [(times[r.post_id], r.post_id) for r in busy] == sorted(
+        (times[r.post_id], r.post_id) for r in busy)
+    assert {r.channel for r in got} == {"busy", "quiet", "Unknown"}
+    only = replay_order(df, ["quiet"]).collect()
+    assert [(r.channel, r.seq, r.post_id) for r in only] == [("quiet", 1, 100)]
