@@ -6,10 +6,12 @@ minima are candidates, one bit of every minimum makes a signature that rules
 most false candidates out, and the rest are compared on their full sets.
 Documents with equal sets are handled as one throughout.
 
-A band's bucket can hold very many documents.  Each is first compared with
-the bucket's smallest id only.  After those links are joined to components,
-documents still outside the component of that id are compared with all of the
-bucket, so that no link between two components is missed.
+A band's bucket can hold very many documents.  They are first compared with
+one of them only, in a few rounds with another one each, and the links found are
+joined to components.  Documents then still outside the bucket's largest
+component are compared with all of the bucket, so that no link between two
+components is missed.  That last comparison counts common shingles with an
+inverted index, block against block, and returns links only, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import connected_components
 from .hashing import mix, shingle_sets
@@ -27,6 +29,8 @@ from .storage import map_batches, pieces, stored
 BANDS, ROWS = 40, 6  # finds a pair of similarity 0.8 but for 5 in a million
 _DRAWS = np.random.default_rng(9).integers(0, 1 << 32, (2, BANDS * ROWS), np.uint64)
 _FACTORS, _SHIFTS = (_DRAWS[0] | np.uint64(1)).astype(np.uint32), _DRAWS[1].astype(np.uint32)
+ROUNDS = 3  # of comparing a bucket with one of its documents
+BLOCK_SHINGLES = 1_000_000  # compared at a time, on either side
 MOST_IDS_SENT = 1_000_000  # 8 MB of ids
 SIGNATURE = ("s0", "s1", "s2", "s3")
 _BITS = BANDS * ROWS // len(SIGNATURE)
@@ -89,10 +93,10 @@ def _may_match(threshold: float):
     return differ <= int(allowed)
 
 
-def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of the documents in ``pairs``, picked while reading if their ids are
-    few enough to send to every executor, by a join otherwise."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "pair-ids")
+def _needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents ``ids``, picked while reading if the ids are few
+    enough to send to every executor, by a join otherwise."""
+    ids = stored(ids.toDF("doc").distinct(), "needed-ids")
     few = ids.count() <= MOST_IDS_SENT
     return texts.join(F.broadcast(ids) if few else ids, "doc", "left_semi")
 
@@ -100,7 +104,7 @@ def _needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     pairs = stored(pairs, "pairs")
-    needed = _needed(texts, pairs)
+    needed = _needed(texts, pairs.select(F.explode(F.array("a", "b"))))
     left = needed.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
     right = needed.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
 
@@ -117,6 +121,73 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return stored(map_batches(pairs.join(left, "b").join(right, "a"), run, "a long, b long"), "links")
 
 
+def _unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members (band, doc, label) of the buckets that hold several components."""
+    labelled = stored(members.join(found.toDF("doc", "component"), "doc", "left").select(
+        "band", "doc", F.coalesce("component", "doc").alias("label")), "labelled")
+    open_ = (labelled.groupBy("band").agg(F.min("label").alias("_first"), F.max("label").alias("_last"))
+             .filter("_first != _last").select("band"))
+    return stored(labelled.join(open_, "band", "left_semi"), "unsettled")
+
+
+def _in_blocks(rows: DataFrame, sizes: DataFrame, block: str, other: str) -> DataFrame:
+    """Deal each group's rows to blocks of about ``BLOCK_SHINGLES``, every one of which
+    meets every block of the ``other`` side."""
+    return (rows.join(sizes, "group")
+            .withColumn(block, F.pmod(F.xxhash64("doc"), F.col(f"n_{block}")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+            .drop(f"n_{block}", f"n_{other}"))
+
+
+def _outside_links(members: DataFrame, texts: DataFrame, counts: DataFrame, size: int,
+                   percent: int) -> DataFrame:
+    """Links (a, b) between a bucket's largest component and the documents outside it,
+    and among those; of several links to one component, one is returned."""
+    largest = (members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("group")))
+    placed = stored(members.join(largest, "band").select("group", "doc", "label").distinct()
+                    .join(counts.groupBy("doc").agg(F.sum("n_shingles").alias("n")), "doc"),
+                    "placed")
+    outside = F.col("label") != F.col("group")
+
+    def blocks(total: Column) -> Column:
+        return F.ceil((F.coalesce(total, F.lit(0)) + 1) / BLOCK_SHINGLES)
+
+    sizes = placed.groupBy("group").agg(
+        blocks(F.sum(F.when(outside, F.col("n")))).alias("n_i"), blocks(F.sum("n")).alias("n_j"))
+    needed = _needed(texts, placed.select("doc"))
+    rows = placed.join(needed, "doc")
+    left = _in_blocks(rows.filter(outside).select("group", "doc", "label", "text"), sizes, "i", "j")
+    right = _in_blocks(rows.select("group", "doc", "label", "text"), sizes, "j", "i")
+    right = right.toDF(*right.columns)  # columns of its own, apart from those of left
+
+    def run(asking: pa.Table, others: pa.Table) -> pa.Table:
+        links = []
+        if asking.num_rows and others.num_rows:
+            sets = shingle_sets(others["text"].combine_chunks(), size)
+            lengths = np.array([len(s) for s in sets])
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            docs, labels = others["doc"].to_numpy(), others["label"].to_numpy()
+            for doc, label, own in zip(asking["doc"].to_pylist(), asking["label"].to_pylist(),
+                                       shingle_sets(asking["text"].combine_chunks(), size)):
+                first = np.searchsorted(shingles, own)
+                n = np.searchsorted(shingles, own, "right") - first
+                found = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                both = np.bincount(owner[found], minlength=len(sets))
+                near = np.flatnonzero((100 * both >= percent * (len(own) + lengths - both))
+                                      & (labels != label))
+                near = near[np.unique(labels[near], return_index=True)[1]]
+                links += [(doc, other) for other in docs[near].tolist()]
+        return pa.table([pa.array([a for a, _ in links], pa.int64()),
+                         pa.array([b for _, b in links], pa.int64())], ["a", "b"])
+
+    keys = ("group", "i", "j")
+    return stored(left.groupBy(*keys).cogroup(right.groupBy(*keys))
+                  .applyInArrow(run, "a long, b long"), "outside-links")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc, n_shingles, component) for every row of ``docs``.
@@ -137,33 +208,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     heads = full.join(alike.filter("doc = first").select("doc").distinct(), "doc", "left_semi")
     places = heads.select(F.explode("bands").alias("band"), "doc").distinct()
     places = stored(places, "bands")
-    centers = (places.groupBy("band").agg(F.min("doc").alias("a"), F.max("doc").alias("_last"))
-               .filter("a != _last").drop("_last"))
-    members = stored(places.join(centers, "band").select("band", "a", F.col("doc").alias("b")),
-                     "buckets")
+    shared = (places.groupBy("band").agg(F.min("doc").alias("_first"), F.max("doc").alias("_last"))
+              .filter("_first != _last").select("band"))
+    members = stored(places.join(shared, "band"), "buckets")
     marks = heads.select("doc", F.struct(*SIGNATURE).alias("mark"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = (pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        likely = (pairs.distinct().join(marks.toDF("a", "mark_a"), "a")
+                  .join(marks.toDF("b", "mark_b"), "b")
                   .filter(_may_match(percent / 100)).select("a", "b").distinct())
         return _confirmed(likely, texts, shingle_words, percent)
 
-    links = confirmed(members.filter("a != b").select("a", "b").distinct()).unionByName(
-        alike.filter("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b")))
-    found = stored(connected_components(links), "first-components")
-
-    # Members outside the component of their bucket's smallest id meet all the others.
-    group = F.coalesce("component", "node")
-    labels = (heads.select(F.col("doc").alias("node")).distinct().join(found, "node", "left")
-              .select("node", group.alias("label")))
-    grouped = stored(members.join(labels.toDF("b", "label"), "b")
-                     .join(labels.toDF("a", "center_label"), "a"), "grouped")
-    outside = grouped.filter("label != center_label").select(
-        "band", F.col("b").alias("a"), F.col("label").alias("label_a"))
-    others = grouped.filter("a != b").select("band", "b", "label")
-    rest = outside.join(others, "band").filter("label != label_a")
-    more = confirmed(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                     .distinct())
+    links = alike.filter("doc != first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
+    found = links.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    for turn in range(ROUNDS):
+        # The first round takes the smallest id everywhere, which makes for few pairs.
+        choice = F.xxhash64("band", "doc", F.lit(turn)) if turn else F.col("doc")
+        if turn:
+            members = _unsettled(members.select("band", "doc"), found)
+        centers = members.groupBy("band").agg(F.min_by(F.struct(members.columns[1:]), choice).alias("c"))
+        met = members.join(centers, "band").filter("doc != c.doc")
+        met = met.filter("label != c.label") if turn else met
+        more = confirmed(met.select(F.col("c.doc").alias("a"), F.col("doc").alias("b")))
+        links = more.unionByName(found.select(F.col("component").alias("a"), F.col("node").alias("b")))
+        found = stored(connected_components(links), "components")
+
+    members = _unsettled(members.select("band", "doc"), found)
+    more = _outside_links(members, texts, sketches.select("doc", "n_shingles"), shingle_words,
+                          percent)
     if not more.isEmpty():
         found = stored(connected_components(more.unionByName(found.select(
             F.col("component").alias("a"), F.col("node").alias("b")))), "components")
