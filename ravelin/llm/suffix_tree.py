@@ -32,7 +32,7 @@ CONTEXT = 1e-4  # and of a context that is tried
 DIVERGENCE = 1.0  # least gain of a context, in nats for each next symbol it has seen
 SMOOTHING = 20.0  # weight of the suffix's distribution, in tokens
 BLOCK_BYTES = 24 << 20
-_FLUSH = 2 << 20  # words counted together
+_FLUSH = 1 << 20  # words counted together
 
 
 class Alphabet:
@@ -142,7 +142,7 @@ def _count_by_block(placed: DataFrame) -> DataFrame:
                  pa.array(np.bincount(which, n, len(different)).astype(np.int64))],
                 ["block", "word", "ending", "n"])
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             found = words(batch.column("text"))
             counts = np.diff(found.offsets)
             block = np.repeat(batch.column("block").to_numpy(), counts)
@@ -170,7 +170,7 @@ def _gram_counts(texts: DataFrame, alphabet: Alphabet, depth: int,
             grams, counts = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             grams = grams_of(*alphabet.sequence(words(batch.column("text"))), alphabet.size, depth)
             place = np.minimum(np.searchsorted(contexts, grams // alphabet.size), len(contexts) - 1)
             held.append(grams[contexts[place] == grams // alphabet.size])
@@ -243,7 +243,7 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
         order = np.argsort(known)
         known, c = known[order], asked["c"].to_numpy()[order]
         out = []
-        for batch in pieces(texts.to_batches(), "text"):
+        for batch in pieces(texts.to_batches(), "text", 1 << 20):
             found = words(batch.column("text"))
             line, stops = alphabet.sequence(found)
             seen = np.full(len(line), ends)
