@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from .storage import map_batches, pieces, with_fields
 
-CACHE_WORDS = 200_000  # encoded words remembered by each worker
+CACHE_WORDS = 800_000  # encoded words remembered by each worker
 
 
 def byte_letters() -> list[str]:
@@ -33,30 +33,47 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
-def merge(symbols: list[int], ranks: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Merge neighbours by rank, leftmost first among equals, until none can be.
-
-    ``ranks`` maps a pair of symbols to its rank and to the symbol it becomes.
-    """
-    n = len(symbols)
-    symbols = list(symbols)
-    left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-    queue = [(*ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:]))
-             if pair in ranks]
-    heapq.heapify(queue)
-    while queue:
-        _, joined, i, pair = heapq.heappop(queue)
-        j = right[i]
-        if j >= n or (symbols[i], symbols[j]) != pair:
-            continue  # stale
-        symbols[i], symbols[j] = joined, -1
-        right[i] = right[j]
-        if right[i] < n:
-            left[right[i]] = i
-        for a, b in ((left[i], i), (i, right[i])):
-            if a >= 0 and b < n and (found := ranks.get((symbols[a], symbols[b]))):
-                heapq.heappush(queue, (*found, a, (symbols[a], symbols[b])))
-    return [s for s in symbols if s >= 0]
+class Merges:
+    """The merges of a vocabulary.  A pair of symbols is one number; a merge is known
+    by its rank, which tells the symbol that the pair becomes."""
+
+    def __init__(self, pairs: list[tuple[int, int, int]]):
+        """``pairs``: left, right and joined symbol, by rank."""
+        self.ranks = {a << 20 | b: rank for rank, (a, b, _) in enumerate(pairs)}
+        self.joined = [joined for _, _, joined in pairs]
+
+    def apply(self, symbols: list[int]) -> list[int]:
+        """Merge neighbours by rank, leftmost first among equals, until none can be."""
+        rank_of, n = self.ranks.get, len(symbols)
+        queue = []  # rank * n + place
+        for i in range(n - 1):
+            rank = rank_of(symbols[i] << 20 | symbols[i + 1])
+            if rank is not None:
+                queue.append(rank * n + i)
+        if not queue:
+            return symbols
+        symbols = symbols.copy()
+        left, right = list(range(-1, n - 1)), list(range(1, n + 1))
+        heapq.heapify(queue)
+        while queue:
+            rank, i = divmod(heapq.heappop(queue), n)
+            j = right[i]
+            if j == n or symbols[i] < 0 or rank_of(symbols[i] << 20 | symbols[j]) != rank:
+                continue  # stale
+            joined = self.joined[rank]
+            symbols[i], symbols[j] = joined, -1
+            right[i] = j = right[j]
+            if j < n:
+                left[j] = i
+                rank = rank_of(joined << 20 | symbols[j])
+                if rank is not None:
+                    heapq.heappush(queue, rank * n + i)
+            j = left[i]
+            if j >= 0:
+                rank = rank_of(symbols[j] << 20 | joined)
+                if rank is not None:
+                    heapq.heappush(queue, rank * n + j)
+        return [s for s in symbols if s >= 0]
 
 
 class WordTokenizer:
@@ -79,8 +96,7 @@ class WordTokenizer:
         self.vocab = model["vocab"]
         end = model["end_of_word_suffix"] or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b])
-                      for rank, (a, b) in enumerate(pairs)}
+        self.merges = Merges([(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs])
         letters = byte_letters()
         self.inner = [self.vocab[c] for c in letters]
         self.final = [self.vocab[c + end] for c in letters]
@@ -95,7 +111,9 @@ class WordTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
-        ids = merge([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]], self.ranks)
+        ids = [self.inner[b] for b in data]
+        ids[-1] = self.final[data[-1]]
+        ids = self.merges.apply(ids)
         found = array("i", ids).tobytes()
         if len(word) < 64:
             if len(self.cache) >= CACHE_WORDS:
@@ -158,7 +176,10 @@ def decode(df: DataFrame, tokenizer: str, ids_col: str = "ids",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load(tokenizer)
         for batch in pieces(batches, ids_col, 1 << 20):
-            found = [model.decode(i or []) for i in batch.column(ids_col).to_pylist()]
+            rows = batch.column(ids_col)
+            ids = rows.flatten().to_numpy().tolist()
+            ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+            found = [model.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
                                              [*batch.schema.names, text_col])
 

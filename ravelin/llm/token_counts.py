@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from .bpe import byte_letters, merge
+from .bpe import Merges, byte_letters
 from .storage import map_batches, pieces, with_fields
 
 CACHE_WORDS = 300_000  # counted words remembered by each worker
@@ -62,8 +62,7 @@ class Transducer:
         value = {c: b for b, c in enumerate(letters)}
         self.byte_ids = [vocab[c] for c in letters]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(vocab[a], vocab[b]): (rank, vocab[a + b])
-                      for rank, (a, b) in enumerate(pairs)}
+        self.merges = Merges([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
         self.parts = {i: (i,) for i in self.byte_ids}  # a token's bytes, as ids
         # The tokens' spellings as a tree: (node, byte) -> node; node -> token.
         self.tree: dict[tuple[int, int], int] = {}
@@ -97,7 +96,7 @@ class Transducer:
         if found is None:
             wanted = [token] if before < 0 else [before, token]
             symbols = [s for t in wanted for s in self.parts[t]]
-            found = self.fits[before, token] = merge(symbols, self.ranks) == wanted
+            found = self.fits[before, token] = self.merges.apply(symbols) == wanted
         return found
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
