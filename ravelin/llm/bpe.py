@@ -12,7 +12,7 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -147,16 +147,13 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def encode(df: DataFrame, tokenizer: str, text_col: str = "text",
-           ids_col: str = "ids") -> DataFrame:
-    """Add the token ids of every text (null or empty: none) as an array of int.
+Batches = Iterator[pa.RecordBatch]
 
-    ``tokenizer`` is a file that every executor can open.  An existing column
-    ``ids_col`` is replaced.
-    """
-    base = df.drop(ids_col)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encoding(tokenizer: str, text_col: str = "text",
+             ids_col: str = "ids") -> Callable[[Batches], Batches]:
+    """The work of :func:`encode` on record batches."""
+    def run(batches: Batches) -> Batches:
         model = load(tokenizer)
         for batch in pieces(batches, text_col, 1 << 20):
             found = [model.encode(t or "") for t in batch.column(text_col).to_pylist()]
@@ -164,16 +161,13 @@ def encode(df: DataFrame, tokenizer: str, text_col: str = "text",
             ids = pa.ListArray.from_arrays(offsets, np.concatenate(found))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids],
                                              [*batch.schema.names, ids_col])
+    return run
 
-    return map_batches(base, run, with_fields(base, f"`{ids_col}` array<int>"))
 
-
-def decode(df: DataFrame, tokenizer: str, ids_col: str = "ids",
-           text_col: str = "decoded") -> DataFrame:
-    """Add the text of every id array (null or empty: the empty text)."""
-    base = df.drop(text_col)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decoding(tokenizer: str, ids_col: str = "ids",
+             text_col: str = "decoded") -> Callable[[Batches], Batches]:
+    """The work of :func:`decode` on record batches."""
+    def run(batches: Batches) -> Batches:
         model = load(tokenizer)
         for batch in pieces(batches, ids_col, 1 << 20):
             rows = batch.column(ids_col)
@@ -182,5 +176,45 @@ def decode(df: DataFrame, tokenizer: str, ids_col: str = "ids",
             found = [model.decode(ids[a:b]) for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
                                              [*batch.schema.names, text_col])
+    return run
+
+
+def encode(df: DataFrame, tokenizer: str, text_col: str = "text",
+           ids_col: str = "ids") -> DataFrame:
+    """Add the token ids of every text (null or empty: none) as an array of int.
+
+    ``tokenizer`` is a file that every executor can open.  An existing column
+    ``ids_col`` is replaced.
+    """
+    base = df.drop(ids_col)
+    return map_batches(base, encoding(tokenizer, text_col, ids_col),
+                       with_fields(base, f"`{ids_col}` array<int>"))
+
+
+def decode(df: DataFrame, tokenizer: str, ids_col: str = "ids",
+           text_col: str = "decoded") -> DataFrame:
+    """Add the text of every id array (null or empty: the empty text)."""
+    base = df.drop(text_col)
+    return map_batches(base, decoding(tokenizer, ids_col, text_col),
+                       with_fields(base, f"`{text_col}` string"))
+
+
+def round_trip(df: DataFrame, tokenizer: str, text_col: str = "text",
+               finish: Callable[[Batches], Batches] | None = None,
+               fields: str = "ids array<int>, decoded string") -> DataFrame:
+    """Encode every text and decode its ids again in one pass: columns ids and decoded.
+
+    ``finish`` may turn the batches, which then hold all columns, into others
+    before they leave the worker; ``fields`` are those it adds.  The result has
+    the other columns of ``df``, without the text, and these fields.
+    """
+    base = df.drop(text_col, "ids", "decoded")
+    schema = with_fields(base, fields)
+    encoded, decoded = encoding(tokenizer, text_col), decoding(tokenizer)
+
+    def run(batches: Batches) -> Batches:
+        found = decoded(encoded(batches))
+        for batch in finish(found) if finish else found:
+            yield batch.select(schema.names)
 
-    return map_batches(base, run, with_fields(base, f"`{text_col}` string"))
+    return map_batches(df.drop("ids", "decoded"), run, schema)

@@ -20,7 +20,7 @@ from .language import identify_language, language_samples
 from .line_quality import clean_lines, measure
 from .mixing import mix_sources
 from .near_dedup import near_duplicates
-from .storage import map_batches, pieces, read, with_fields
+from .storage import read
 from .suffix_tree import score_texts
 from .token_counts import count_tokens
 from .topk_search import quantised, top_k
@@ -86,29 +86,28 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
-def id_digests(df: DataFrame, ids_col: str = "ids") -> DataFrame:
-    """Add ``ids_sha256``, the digest of the ids as little-endian 32-bit integers."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, ids_col):
-            ids = batch.column(ids_col)
-            values = ids.flatten().to_numpy().astype("<u4")
-            ends = np.cumsum(ids.value_lengths().to_numpy())
-            found = [hashlib.sha256(values[a:b].tobytes()).hexdigest()
-                     for a, b in zip([0, *ends[:-1]], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())],
-                                             [*batch.schema.names, "ids_sha256"])
-
-    return map_batches(df, run, with_fields(df, "ids_sha256 string"))
+def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add n_tokens and the digests of ids (little-endian, 32 bits each) and decoded text."""
+    for batch in batches:
+        ids = batch.column("ids")
+        values = ids.flatten().to_numpy().astype("<u4")
+        counts = ids.value_lengths().to_numpy()
+        ends = np.cumsum(counts)
+        columns = {
+            "n_tokens": pa.array(counts, pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(values[a:b].tobytes()).hexdigest()
+                                    for a, b in zip([0, *ends[:-1]], ends)], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(text.encode()).hexdigest() for text in
+                                        batch.column("decoded").to_pylist()], pa.string())}
+        yield pa.RecordBatch.from_arrays([*batch.columns, *columns.values()],
+                                         [*batch.schema.names, *columns])
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
     docs = read(spark, data_dir, "documents", "doc_id", "text")
-    encoded = id_digests(bpe.encode(docs, tokenizer).drop("text"))
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.round_trip(docs, tokenizer_file("word_bpe_49k.json"), finish=digests,
+                          fields="n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

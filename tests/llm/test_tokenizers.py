@@ -54,6 +54,8 @@ def test_ids_and_decoded_texts_of_a_table(spark, odd):
     assert [r.ids for r in found] == expected
     assert [r.decoded for r in found] == [
         model.decode(ids, skip_special_tokens=False) for ids in expected]
+    both = sorted(bpe.round_trip(documents(spark, texts), path).collect())
+    assert [(r.ids, r.decoded) for r in both] == [(r.ids, r.decoded) for r in found]
 
 
 @settings(max_examples=200, deadline=None)
