@@ -51,8 +51,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    path = tokenizer_file("word_bpe_49k.json")
-    return bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), path).drop("text"), path)
+    return bpe.round_trip(docs.select("doc_id", "source", "text"),
+                          tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [("quality rules", quality_rules), ("language ID", language_id),
