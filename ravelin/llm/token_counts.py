@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, functions as F
 from .bpe import Merges, byte_letters
 from .storage import map_batches, pieces, with_fields
 
-CACHE_WORDS = 300_000  # counted words remembered by each worker
-MAX_STATES = 400_000  # compiled states kept; beyond, compiling starts anew
+CACHE_WORDS = 250_000  # counted words remembered by each worker
+MAX_STATES = 300_000  # compiled states kept; beyond, compiling starts anew
 #: The words that byte-level merges work on.  \\s is Unicode white space.
 WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
