@@ -32,8 +32,12 @@ def with_decoded_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     only when it is a string, ``sender_id`` only when it is an integer and
     ``date`` is the parsed instant or null.
     """
-    env = (f"CASE WHEN `{value_col}` RLIKE '\\\\}}[ \\\\t\\\\r\\\\n]*$' "
-           f"THEN try_parse_json(`{value_col}`) END")
+    # Inside an array with a known second element, text after the object shows up:
+    # the array then does not parse, or the second element is another one.
+    mark = f"md5(`{value_col}`)"
+    whole = f"""try_parse_json(concat('[', `{value_col}`, ',"', {mark}, '"]'))"""
+    env = (f"CASE WHEN variant_get({whole}, '$[1]', 'string') = {mark} "
+           f"AND `{value_col}` RLIKE '^[ \\\\t\\\\r\\\\n]*[{{]' THEN variant_get({whole}, '$[0]') END")
     message = (
         f"CASE WHEN {_kind('message')} = 'STRING' "
         "THEN variant_get(_env, '$.message', 'string') "
@@ -51,16 +55,19 @@ def with_decoded_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
                 "THEN variant_get(_env, '$.sender_id', 'bigint') END"))
             .withColumn("message", F.col("_message"))
             .withColumn("date", F.expr(
-                f"try_cast(CASE WHEN {_kind('date')} = 'STRING' "
-                "THEN variant_get(_env, '$.date', 'string') END AS timestamp)"))
+                f"try_to_timestamp(CASE WHEN {_kind('date')} = 'STRING' "
+                f"THEN variant_get(_env, '$.date', 'string') END, '{ENVELOPE_DATE_FORMAT}xxx')"))
             .drop("_env", "_message"))
 
 
 def utc_text(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss+00:00`` for an instant, whatever the session zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.concat(F.date_format(wall, ENVELOPE_DATE_FORMAT), F.lit("+00:00"))
+    seconds = F.unix_seconds(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
+    clock = [F.lpad((F.floor(F.pmod(seconds, F.lit(86_400)) / n) % m).cast("string"), 2, "0")
+             for n, m in ((3_600, 24), (60, 60), (1, 60))]
+    return F.concat(day.cast("string"), F.lit(" "), F.concat_ws(":", *clock), F.lit("+00:00"))
 
 
 def encode_envelope(channel: Column | str, sender_id: Column | str,

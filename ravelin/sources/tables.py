@@ -50,12 +50,11 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw table folder as a file stream.
 
-    The file source watches ``data_dir`` and takes only files whose names
-    start with the table name (``name.parquet``, ``name-0001.parquet``...),
-    so each new file dropped there arrives as new micro-batch input.
+    The file source watches everything named ``<name>*.parquet`` in ``data_dir``,
+    single files and folders of part files alike, so each new file there arrives
+    as new micro-batch input.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{name}*.parquet"))

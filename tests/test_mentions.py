@@ -13,9 +13,6 @@ from ravelin.plans import mentions_sql
 
 from .conftest import duck, rows_of, sql_rows
 
-README_SAMPLE = ("Выброс ДНК в атмосферу Земли: NASA опубликовало Вид на Землю "
-                 "из космоса")
-
 
 def _words(spark, texts, stop=("это",)):
     msgs = spark.createDataFrame(

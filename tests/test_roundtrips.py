@@ -7,7 +7,7 @@ import datetime as dt
 
 from hypothesis import given, settings, strategies as st
 
-from ravelin.functions.envelopes import encode_envelope, with_decoded_envelope
+from ravelin.functions.envelopes import encode_envelope, with_decoded_envelope, utc_text
 from ravelin.sources.product_literals import parse_product_line
 
 text = st.text(st.characters(exclude_categories=("Cs",)), max_size=30)
@@ -52,7 +52,7 @@ def test_envelopes_decode_to_what_was_encoded(spark):
                     .alias("value"))
     dec = with_decoded_envelope(enc, "value").collect()
     for row in dec:
-        assert row["channel"] == (row["channel"] if row.post_id != 2 else "Unknown")
+        assert row["channel"] == {1: "Канал", 2: "Unknown", 3: "c", 4: "d"}[row.post_id]
         assert row["sender_id"] == {1: 5, 2: None, 3: 9007199254740993, 4: 1}[row.post_id]
         assert row["message"] == {1: posts[0][3], 2: None, 3: "", 4: "x" * 5000}[row.post_id]
         assert row["date"] == row["posted_at"]
@@ -77,3 +77,26 @@ def test_backfill_order_and_channel_filter(spark):
     assert {r.channel for r in got} == {"busy", "quiet", "Unknown"}
     only = replay_order(df, ["quiet"]).collect()
     assert [(r.channel, r.seq, r.post_id) for r in only] == [("quiet", 1, 100)]
+
+
+def test_only_one_whole_json_object_is_a_message(spark):
+    good = ['{"message":"a"}', ' {"message":"a"}\n', '{"message":"a","date":"10:49"}']
+    bad = ['{"message":"a"} {"b":1}', '{"message":"a"}}', '{"message":"a"},{"b":1}', '["a"]', "",
+           '{"message":"a"', "null", None]
+    df = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    found = with_decoded_envelope(df, "value").collect()
+    assert [r.valid for r in found] == [True] * len(good) + [False] * len(bad)
+    assert all(r.date is None for r in found)
+
+
+def test_times_are_written_in_utc_across_a_clock_change(spark):
+    seconds = [1772937000, 1772940600, 0, -1]  # 2:30 and 3:30 UTC on 8 March 2026, the epoch
+    df = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr("timestamp_seconds(s) t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = [r[0] for r in df.select(utc_text("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == ["2026-03-08 02:30:00+00:00", "2026-03-08 03:30:00+00:00",
+                     "1970-01-01 00:00:00+00:00", "1969-12-31 23:59:59+00:00"]

@@ -74,3 +74,21 @@ def test_stop_words_from_text_file(spark, tmp_path):
     # Spark's line reader drops a byte-order mark at the start of a file; a mark
     # that is part of the table's text is kept (see the stop-word tests).
     assert sorted(r.word for r in words.collect()) == sorted(["и", "это", "не"])
+
+
+def test_escaped_surrogates_in_product_lines():
+    from ravelin.sources.product_literals import parse_product_line
+    pair, half = "'\\ud83d\\ude00'", "'\\ud83d'"
+    assert parse_product_line("{'asin': 'B1', 'title': %s}" % pair) == (True, "B1", "\U0001F600")
+    assert parse_product_line("{'asin': 'B1', 'title': %s}" % half) == (False, None, None)
+
+
+def test_streams_read_single_files_and_folders_of_parts(spark, sf001, tmp_path):
+    from ravelin.sources.tables import read_table, read_table_stream
+    whole = read_table(spark, sf001, "feed_records")
+    whole.repartition(3).write.parquet(str(tmp_path / "feed_records.parquet"))
+    for i, folder in enumerate((sf001, str(tmp_path))):
+        query = (read_table_stream(spark, folder, "feed_records").writeStream.format("memory")
+                 .queryName(f"feed{i}").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(f"feed{i}").count() == whole.count()

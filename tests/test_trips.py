@@ -56,9 +56,9 @@ def test_distance_symmetric(spark, sf001):
     swapped = ops.with_distance(d.select(
         F.col("EndLat").alias("StartLat"), F.col("EndLong").alias("StartLong"),
         F.col("StartLat").alias("EndLat"), F.col("StartLong").alias("EndLong")))
-    diff = d.select("DistanceMeters").exceptAll(swapped.select("DistanceMeters"))
-    assert diff.where(F.col("DistanceMeters").isNotNull()).count() == 0 or \
-        d.agg(F.min("DistanceMeters")).first()[0] >= 0
+    whole = F.round("DistanceMeters", 3)
+    assert d.select(whole).exceptAll(swapped.select(whole)).count() == 0
+    assert d.agg(F.min("DistanceMeters")).first()[0] >= 0
 
 
 def test_lower_median_even_count(spark):
