@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from .storage import map_batches, pieces, with_fields
 
-CACHE_WORDS = 250_000  # encoded words remembered by each worker
+CACHE_WORDS = 100_000  # encoded words remembered by each worker
 
 
 def byte_letters() -> list[str]:

@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import connected_components
 from .hashing import mix, shingle_sets
-from .storage import map_batches, pieces, stored
+from .storage import map_batches, pieces, release_memory, stored
 
 BANDS, ROWS = 40, 6  # finds a pair of similarity 0.8 but for 5 in a million
 _DRAWS = np.random.default_rng(9).integers(0, 1 << 32, (2, BANDS * ROWS), np.uint64)
 _FACTORS, _SHIFTS = (_DRAWS[0] | np.uint64(1)).astype(np.uint32), _DRAWS[1].astype(np.uint32)
 ROUNDS = 3  # of comparing a bucket with one of its documents
-BLOCK_SHINGLES = 1_000_000  # compared at a time, on either side
+BLOCK_SHINGLES = 500_000  # compared at a time, on either side
 MOST_IDS_SENT = 1_000_000  # 8 MB of ids
 SIGNATURE = ("s0", "s1", "s2", "s3")
 _BITS = BANDS * ROWS // len(SIGNATURE)
@@ -180,6 +180,7 @@ def _outside_links(members: DataFrame, texts: DataFrame, counts: DataFrame, size
                                       & (labels != label))
                 near = near[np.unique(labels[near], return_index=True)[1]]
                 links += [(doc, other) for other in docs[near].tolist()]
+        release_memory()
         return pa.table([pa.array([a for a, _ in links], pa.int64()),
                          pa.array([b for _, b in links], pa.int64())], ["a", "b"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ..session import scratch_folder
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -67,6 +68,14 @@ def ship_package(spark: SparkSession) -> None:
     context._ravelin_shipped = True
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema) -> DataFrame:
     """``df.mapInArrow(run, schema)`` with batches of :data:`BATCH_BYTES` at most.
@@ -79,4 +88,9 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     limit = conf.get(key, None)
     if limit is None or not limit.isdigit() or int(limit) > BATCH_BYTES:
         conf.set(key, str(BATCH_BYTES))
-    return df.mapInArrow(run, schema)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return df.mapInArrow(tidy, schema)
