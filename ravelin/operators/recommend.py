@@ -1,37 +1,30 @@
 """Item-based collaborative filtering with cosine similarity.
 
-The model is two DataFrames: item norms and a truncated similarity graph.
-Every scoring path is a join of ratings with the graph followed by an
-aggregate, so nothing is collected to the driver and Catalyst plans each
-step (partial aggregation before every shuffle, runtime broadcast of small
-sides by AQE).
-
-Pair generation is the quadratic step: a user with d ratings yields
-d(d-1)/2 co-rated pairs.  The self-join is salted on heavy users: a user
-with about d ratings is split into about d / ``PAIR_CHUNK`` slices on one
-side while the other side is repeated once per slice, so no task handles
-more than about ``PAIR_CHUNK * d`` candidate pairs of that user.  The join
-of ratings with the neighbour graph is salted the same way on heavy items.
-Heavy users and items are passed in (see :func:`ravelin.operators.skew.
-heavy_keys`, best run on a cheap sample of the raw input); keys not listed
-are left to adaptive skew-join handling.
+The model is three tables: the ratings it was fitted on, item norms and a
+truncated similarity graph.  Every scoring path is a join of ratings with the
+graph followed by an aggregate, so nothing is collected to the driver.
+:func:`build_model` keeps the model in a folder and :func:`load_model` reads it
+back, so that it is fitted once however often it is used.
+
+Two joins make far more rows than they read: a user with d ratings yields
+d(d-1)/2 co-rated pairs, and an item yields its ratings times its neighbours.
+Both are split by the rows that a key makes
+(:func:`ravelin.operators.skew.split_join`).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import ArrayType
 
-from .skew import salted_join
+from .skew import split_join
 
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
 SPLIT_SEED = 12
-#: Largest slice of one user's ratings joined against all of that user's
-#: ratings in a single task while generating pairs.
-PAIR_CHUNK = 512
-#: Ratings of one item handled per task when joining ratings to the graph.
-ITEM_CHUNK = 1_000_000
+#: Copies of one repeated rating row that are written out at a time.
+COPY_CHUNK = 10_000
 
 
 # ------------------------------------------------------------ rating input
@@ -63,7 +56,7 @@ def latest_ratings(raw: DataFrame) -> DataFrame:
                          "rating")
 
 
-def rejected_ratings(raw: DataFrame) -> DataFrame:
+def rejected_ratings(raw: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Rows the current-rating set does not use, with ``reason``.
 
     ``null_rating`` for a missing rating, ``superseded`` for earlier
@@ -83,10 +76,15 @@ def rejected_ratings(raw: DataFrame) -> DataFrame:
             & (F.col("rating") == F.col("_r")) & F.col("rated_at").eqNullSafe(F.col("_t")))
     marked = groups.join(chosen, keys, "left").withColumn(
         "_extra", F.col("copies") - F.when(F.col("_u").isNotNull(), 1).otherwise(0))
-    superseded = (marked.where(F.col("_extra") > 0)
-                  .select("user_id", "movie_id", "rating", "rated_at",
-                          F.explode(F.array_repeat(F.lit("superseded"), F.col("_extra").cast("int")))
-                          .alias("reason")))
+    # A row with very many copies is written out in chunks, dealt over the tasks.
+    columns = ("user_id", "movie_id", "rating", "rated_at")
+    chunks = (marked.where(F.col("_extra") > 0)
+              .select(*columns, "_extra", F.explode(F.sequence(
+                  F.lit(0).cast("bigint"), F.col("_extra") - 1, F.lit(chunk).cast("bigint"))).alias("_from"))
+              .repartition(*columns, "_from"))
+    copies = F.least(F.col("_extra") - F.col("_from"), F.lit(chunk)).cast("int")
+    superseded = chunks.select(*columns, F.explode(
+        F.array_repeat(F.lit("superseded"), copies)).alias("reason"))
     return nulls.unionByName(superseded)
 
 
@@ -157,20 +155,16 @@ def item_norms(ratings: DataFrame) -> DataFrame:
         F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
 
 
-def co_rated_pairs(ratings: DataFrame, heavy_users: dict | None = None) -> DataFrame:
-    """``user, p1, p2, r1, r2`` for every pair p1 < p2 a user rated both of.
-
-    ``heavy_users`` (user -> slices) spreads heavy users over tasks.
-    """
+def co_rated_pairs(ratings: DataFrame) -> DataFrame:
+    """``user, p1, p2, r1, r2`` for every pair p1 < p2 a user rated both of."""
     left = ratings.select("user", F.col("item").alias("p1"), F.col("rating").alias("r1"))
     right = ratings.select("user", F.col("item").alias("p2"), F.col("rating").alias("r2"))
-    pairs = salted_join(left, right, "user", heavy_users or {}, ["p1"])
-    return pairs.where(F.col("p1") < F.col("p2"))
+    return split_join(left, right, "user").where(F.col("p1") < F.col("p2"))
 
 
-def pair_dots(ratings: DataFrame, heavy_users: dict | None = None) -> DataFrame:
+def pair_dots(ratings: DataFrame) -> DataFrame:
     """``p1, p2, dot, n_common`` over users who rated both items."""
-    return (co_rated_pairs(ratings, heavy_users).groupBy("p1", "p2")
+    return (co_rated_pairs(ratings).groupBy("p1", "p2")
             .agg(F.sum(F.col("r1") * F.col("r2")).alias("dot"),
                  F.count(F.lit(1)).alias("n_common")))
 
@@ -202,29 +196,44 @@ def two_way_edges(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(both))
 
 
+def _named(df: DataFrame, **columns: str) -> DataFrame:
+    """The caller's columns under the model's names."""
+    return df.select(*[F.col(f"`{theirs}`").alias(ours) for ours, theirs in columns.items()])
+
+
 @dataclass(frozen=True)
 class ItemModel:
-    """Fitted model: item norms, ranked similarities and the kept edges."""
+    """Fitted model: its ratings (user, item, rating), item norms and the kept edges.
+
+    ``dots`` and ``similarity`` list every co-rated pair; a model that was read
+    back has neither.
+    """
 
     ratings: DataFrame
     norms: DataFrame
-    dots: DataFrame
-    similarity: DataFrame
     edges: DataFrame
     neighbours: int
-    heavy_items: dict | None = None
+    dots: DataFrame | None = None
+    similarity: DataFrame | None = None
 
     # ---------------------------------------------------------- scoring
     def contributions(self, users_ratings: DataFrame | None = None) -> DataFrame:
         """``user, item, nb, rating, sim``: each rated neighbour of each item.
 
-        Joins ratings (on the rated item ``nb``) with two-way edges, salted
-        on items that hold a large share of the ratings.
+        Joins ratings (on the rated item ``nb``) with two-way edges.
         """
         rated = (users_ratings if users_ratings is not None else self.ratings).select(
             "user", F.col("item").alias("nb"), "rating")
-        return salted_join(rated, two_way_edges(self.edges), "nb",
-                           self.heavy_items or {}, ["user"])
+        return split_join(rated, two_way_edges(self.edges), "nb")
+
+    def rated_neighbours(self, wanted: DataFrame) -> DataFrame:
+        """``user, item, nb, rating, sim`` for the ``wanted`` (user, item) only.
+
+        Goes from the wanted pairs over the edges of the item to the user's
+        rating of each neighbour, so no other scores are built.
+        """
+        rated = self.ratings.select("user", F.col("item").alias("nb"), "rating")
+        return split_join(wanted, two_way_edges(self.edges), "item").join(rated, ["user", "nb"])
 
     def score_sums(self) -> DataFrame:
         """``user, item, num, den, den_abs`` over all rated neighbours."""
@@ -243,31 +252,26 @@ class ItemModel:
         return s.select("user", "item", F.when(F.col("den_abs") == 0, F.lit(0.0))
                         .otherwise(F.col("num") / F.col("den_abs")).alias("rating_pred"))
 
-    def predict_pairs(self, pairs: DataFrame) -> DataFrame:
-        """Bulk predictions restricted to ``pairs`` (user, item).
-
-        Starts from the requested pairs: pairs -> edges of the item -> the
-        user's rating of each neighbour, so only requested scores are built.
-        """
-        wanted = pairs.select("user", "item").distinct()
-        cand = wanted.join(two_way_edges(self.edges), "item")
-        rated = self.ratings.select("user", F.col("item").alias("nb"), "rating")
-        s = (cand.join(rated, ["user", "nb"]).groupBy("user", "item")
+    def predict_pairs(self, pairs: DataFrame, user_col: str = "user",
+                      item_col: str = "item") -> DataFrame:
+        """Bulk predictions restricted to ``pairs``: ``user, item, rating_pred``."""
+        wanted = _named(pairs, user=user_col, item=item_col).distinct()
+        s = (self.rated_neighbours(wanted).groupBy("user", "item")
              .agg(F.sum(F.col("rating") * F.col("sim")).alias("num"),
                   F.sum(F.abs("sim")).alias("den_abs")))
         return s.select("user", "item", F.when(F.col("den_abs") == 0, F.lit(0.0))
                         .otherwise(F.col("num") / F.col("den_abs")).alias("rating_pred"))
 
-    def predict_nearest(self, pairs: DataFrame, n: int | None = None) -> DataFrame:
+    def predict_nearest(self, pairs: DataFrame, n: int | None = None, user_col: str = "user",
+                        item_col: str = "item") -> DataFrame:
         """Score each pair from at most ``n`` most similar rated neighbours.
 
         Ties on similarity are broken by the smaller neighbour id.  Null when
         the user rated no neighbour or either sum is 0.  One row per pair.
         """
         n = self.neighbours if n is None else n
-        wanted = pairs.select("user", "item").distinct()
-        rated = self.ratings.select("user", F.col("item").alias("nb"), "rating")
-        cand = wanted.join(two_way_edges(self.edges), "item").join(rated, ["user", "nb"])
+        wanted = _named(pairs, user=user_col, item=item_col).distinct()
+        cand = self.rated_neighbours(wanted)
         order = Window.partitionBy("user", "item").orderBy(F.col("sim").desc(),
                                                            F.col("nb").asc())
         top = cand.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= n)
@@ -337,28 +341,51 @@ class ItemModel:
             .alias("_l"))
         recs = F.transform(F.col("_l"), lambda x: F.struct(
             x["item"].alias("item"), x["rating_pred"].alias("rating_pred")))
-        empty = F.array().cast("array<struct<item:bigint,rating_pred:double>>")
+        empty = F.array().cast(ArrayType(flat.select("item", "rating_pred").schema))
         return known.join(lists, "user", "left").select(
             "user", F.coalesce(recs, empty).alias("recommendations"))
 
 
-def fit(ratings: DataFrame, neighbours: int = 20, heavy_users: dict | None = None,
-        heavy_items: dict | None = None) -> ItemModel:
-    """Fit the item model on ``(user, item, rating)`` with unique pairs.
+def fit(ratings: DataFrame, neighbours: int = 20, user_col: str = "user",
+        item_col: str = "item", rating_col: str = "rating") -> ItemModel:
+    """Fit the item model on ratings with unique (user, item) pairs.
 
     Ranking runs per smaller id p1 only, keeping ties, and the kept edges are
     used in both directions afterwards, so an item can end up with more than
-    ``neighbours`` partners.  ``heavy_users`` and ``heavy_items`` (key ->
-    slices, e.g. from :func:`ravelin.operators.skew.heavy_keys`) salt the pair
-    self-join and the ratings-to-graph join; they change only how work is
-    spread, never the result.
+    ``neighbours`` partners.  The tables are unevaluated: use
+    :func:`build_model` for a model that is used more than once.
     """
-    ratings = ratings.select("user", "item", "rating")
+    ratings = _named(ratings, user=user_col, item=item_col, rating=rating_col)
     norms = item_norms(ratings)
-    dots = pair_dots(ratings, heavy_users)
+    dots = pair_dots(ratings)
     similarity = cosine_similarity(dots, norms)
     edges = truncate_neighbours(similarity, neighbours)
-    return ItemModel(ratings, norms, dots, similarity, edges, neighbours, heavy_items)
+    return ItemModel(ratings, norms, edges, neighbours, dots, similarity)
+
+
+def build_model(ratings: DataFrame, folder: str, neighbours: int = 20, user_col: str = "user",
+                item_col: str = "item", rating_col: str = "rating") -> ItemModel:
+    """Fit the model and keep it in ``folder``, which must be new.
+
+    The ratings are written first and fitted from there, so they are resolved
+    once.
+    """
+    spark = ratings.sparkSession
+    _named(ratings, user=user_col, item=item_col, rating=rating_col).write.parquet(
+        f"{folder}/ratings")
+    model = fit(spark.read.parquet(f"{folder}/ratings"), neighbours)
+    model.norms.write.parquet(f"{folder}/norms")
+    model.edges.write.parquet(f"{folder}/edges")
+    spark.range(1).select(F.lit(neighbours).alias("neighbours")).write.parquet(
+        f"{folder}/settings")
+    return load_model(spark, folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> ItemModel:
+    """The model that :func:`build_model` kept in ``folder``."""
+    ratings, norms, edges, settings = (
+        spark.read.parquet(f"{folder}/{part}") for part in ("ratings", "norms", "edges", "settings"))
+    return ItemModel(ratings, norms, edges, settings.first()["neighbours"])
 
 
 def holdout_scored(model: ItemModel, test: DataFrame) -> DataFrame:

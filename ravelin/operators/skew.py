@@ -1,61 +1,49 @@
-"""Salting of joins on hot keys, driven by a bounded sample.
-
-A key holding a large share of one join side would land in one task.  The
-heavy keys are found in one job over a small random sample: a key counts when
-its estimated rows are at least twice the slice size, and at most
-``MAX_HEAVY_KEYS`` of the heaviest are kept, so the list is bounded and is
-embedded in the plan as a literal map (keys beyond the cap stay unsalted and
-are left to adaptive skew-join handling).  Rows of a heavy key
-on the big side are spread over several slices by a hash of the row, and the
-other side's rows of that key are repeated once per slice.  Every big-side
-row meets every other-side row of its key exactly once, so the join result
-does not depend on the sample, only the work distribution does.
+"""Joins that split keys by the number of rows they make.
+
+A key with many rows on both sides makes their product, all of it in one task.
+Adaptive skew handling looks at the bytes that a task reads, so it misses keys
+whose input is small and whose output is not.  Here every key's output is
+counted exactly first.  Where it is large, the rows of the left side are spread
+over slices by a hash and the right side's rows are repeated once a slice, so
+that every pair of rows still meets exactly once.
 """
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import DataFrame, functions as F
 
-from pyspark.sql import Column, DataFrame, functions as F
+from ..session import stored
 
-#: Most heavy keys embedded in one plan.
-MAX_HEAVY_KEYS = 1000
-SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 7
+#: Joined rows of one key that a single task makes.
+ROWS_PER_SLICE = 4_000_000
 
 
-def heavy_keys(df: DataFrame, key: str, rows_per_slice: int,
-               fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED,
-               max_keys: int = MAX_HEAVY_KEYS) -> dict:
-    """``{key value: slices}`` for keys estimated at 2+ slices of rows."""
-    floor = max(2, math.ceil(2 * rows_per_slice * fraction))
-    heavy = (df.select(key).where(F.col(key).isNotNull())
-             .sample(fraction=fraction, seed=seed)
-             .groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") >= floor)
-             .orderBy(F.col("n").desc()).limit(max_keys)
-             .collect())
-    return {row[key]: int(math.ceil(row["n"] / fraction / rows_per_slice)) for row in heavy}
+def key_slices(left: DataFrame, right: DataFrame, key: str,
+               rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """``key, _slices`` for the keys that make over ``rows_per_slice`` rows."""
+    sides = [side.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+             for side, name in ((left, "_left"), (right, "_right"))]
+    made = F.col("_left").cast("double") * F.col("_right")
+    slices = F.least(F.ceil(made / rows_per_slice), F.col("_left")).cast("int")
+    return (sides[0].join(sides[1], key).select(key, slices.alias("_slices"))
+            .where(F.col("_slices") > 1))
 
 
-def _slices(key: str, heavy: dict, key_type) -> Column:
-    """Slices of each row's key: the literal map typed like the key column."""
-    if not heavy:
-        return F.lit(1)
-    mapping = F.create_map(*[x for k, v in heavy.items()
-                             for x in (F.lit(k).cast(key_type), F.lit(int(v)))])
-    return F.coalesce(F.try_element_at(mapping, F.col(key)), F.lit(1))
+def split_join(left: DataFrame, right: DataFrame, key: str,
+               rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Inner equi-join on ``key``; no task makes many more than ``rows_per_slice``
+    rows of one key.
 
-
-def salted_join(big: DataFrame, other: DataFrame, key: str, heavy: dict,
-                spread_by: list[str]) -> DataFrame:
-    """Inner equi-join on ``key`` with heavy keys split over slices.
-
-    ``spread_by`` are big-side columns hashed to pick a row's slice.
+    Both sides are read twice, once to count: pass stored rows where they are
+    costly to make.  The split keys are stored, so Spark knows their size when it
+    chooses how to join them.
     """
-    if not heavy:
-        return big.join(other, key)
-    n = _slices(key, heavy, big.schema[key].dataType)
-    left = big.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n).cast("int"))
-    right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), (n - 1).cast("int"))))
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    heavy = stored(key_slices(left, right, key, rows_per_slice), "split-keys")
+    if heavy.isEmpty():
+        return left.join(right, key)
+    slices = F.coalesce("_slices", F.lit(1))
+    spread = F.pmod(F.xxhash64(*left.columns), slices).cast("int")
+    every = F.explode(F.sequence(F.lit(0), slices - 1))
+    dealt = left.join(heavy, key, "left").select(*left.columns, spread.alias("_slice"))
+    repeated = right.join(heavy, key, "left").select(*right.columns, every.alias("_slice"))
+    return dealt.join(repeated, [key, "_slice"]).drop("_slice")

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import recommend as rec
-from ..operators.skew import heavy_keys
-from ..session import scratch_folder
+from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path, write_run
 from ..sources.ratings import read_ratings
 from ..sources.tables import table_path
@@ -44,27 +43,19 @@ def _side(split: DataFrame, side: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    split = ratings_split(spark, data_dir)
+    """Both sides of the split, from current ratings that are resolved once."""
+    split = stored(ratings_split(spark, data_dir), "ratings-split")
     return _side(split, "train"), _side(split, "test")
 
 
-def _fit(spark: SparkSession, data_dir: str, ratings: DataFrame) -> rec.ItemModel:
-    """Fit with heavy users and items found on a sample of the raw export.
-
-    Sampling the raw user and movie columns is a cheap scan; the resolved
-    ratings would have to be recomputed (a full shuffle) just to be sampled.
-    """
-    raw = _raw(spark, data_dir)
-    heavy_users = heavy_keys(raw.select(F.col("user_id").alias("user")), "user",
-                             rec.PAIR_CHUNK)
-    heavy_items = heavy_keys(raw.select(F.col("movie_id").alias("nb")), "nb",
-                             rec.ITEM_CHUNK)
-    return rec.fit(ratings, NEIGHBOURS, heavy_users, heavy_items)
+def _build(spark: SparkSession, ratings: DataFrame) -> rec.ItemModel:
+    return rec.build_model(ratings, scratch_folder(spark, "item-model"), NEIGHBOURS)
 
 
 def _model(spark: SparkSession, data_dir: str) -> tuple[rec.ItemModel, DataFrame]:
+    """The model of the train side, built once and read back, and the test side."""
     train, test = _train_test(spark, data_dir)
-    return _fit(spark, data_dir, train), test
+    return _build(spark, train), test
 
 
 def ratings_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,20 +83,20 @@ def item_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pair_dots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dot product and common-rater count of every co-rated item pair."""
-    model, _ = _model(spark, data_dir)
-    return model.dots
+    train, _ = _train_test(spark, data_dir)
+    return rec.fit(train, NEIGHBOURS).dots
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of co-rated pairs, ranked per smaller id."""
-    model, _ = _model(spark, data_dir)
-    return model.similarity
+    train, _ = _train_test(spark, data_dir)
+    return rec.fit(train, NEIGHBOURS).similarity
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truncated similarity graph (20 per smaller id, ties kept)."""
-    model, _ = _model(spark, data_dir)
-    return model.edges
+    train, _ = _train_test(spark, data_dir)
+    return rec.fit(train, NEIGHBOURS).edges
 
 
 def cf_predict_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,16 +165,17 @@ def cf_rmse_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows of a seeded random split depend on how the input is
     partitioned, so this figure is not reproducible across cluster sizes.
     """
-    train, test = rec.random_split(ratings_latest(spark, data_dir), 0.8, rec.SPLIT_SEED)
-    return rec.holdout_error(_fit(spark, data_dir, train), test)
+    train, test = rec.random_split(stored(ratings_latest(spark, data_dir), "ratings"),
+                                   0.8, rec.SPLIT_SEED)
+    return rec.holdout_error(_build(spark, train), test)
 
 
 def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole evaluation job: split, baseline, fit on train, both errors."""
-    split = ratings_split(spark, data_dir)
+    split = stored(ratings_split(spark, data_dir), "ratings-split")
     train, test = _side(split, "train"), _side(split, "test")
     mean = rec.train_mean(train)
-    preds = _fit(spark, data_dir, train).predict_pairs(test)
+    preds = _build(spark, train).predict_pairs(test)
     rows = split.join(preds, ["user", "item"], "left")
     is_test = F.col("split") == "test"
 
@@ -202,19 +194,15 @@ def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cf_model_build(spark: SparkSession, data_dir: str,
                         model_dir: str | None = None) -> DataFrame:
-    """Whole training job on all current ratings; writes norms and edges.
+    """Whole training job on all current ratings; keeps the model.
 
-    Each run writes a new model version (``norms/`` and ``edges/``) inside
-    ``model_dir``, superseding the previous one; the returned rows are the
-    stored edges read back.
+    Each run writes a new version inside ``model_dir``, superseding the previous
+    one (``load_model(spark, latest_run(spark, model_dir))`` reads the newest);
+    the returned rows are the stored edges read back.
     """
     model_dir = model_dir or scratch_folder(spark, "item-model")
-    model = _fit(spark, data_dir, ratings_latest(spark, data_dir))
-    version = new_run_path(model_dir)
-    model.norms.write.mode("errorifexists").parquet(f"{version}/norms")
-    model.edges.write.mode("errorifexists").parquet(f"{version}/edges")
-    return spark.read.schema("p1 bigint, p2 bigint, sim double, rank int").parquet(
-        f"{version}/edges")
+    return rec.build_model(ratings_latest(spark, data_dir), new_run_path(model_dir),
+                           NEIGHBOURS).edges
 
 
 def item_cf_recommendations(spark: SparkSession, data_dir: str,
@@ -225,7 +213,7 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str,
     supersedes the previous run.
     """
     out_dir = out_dir or scratch_folder(spark, "recommendations")
-    model = _fit(spark, data_dir, ratings_latest(spark, data_dir))
+    model = _build(spark, ratings_latest(spark, data_dir))
     path = write_run(model.recommend(n=TOP_N), out_dir)
     return spark.read.schema(
         "user bigint, item bigint, rating_pred double, rank int").parquet(path)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job in this package assumes.  Broadcasts are left to AQE,
 #: which converts a join only after measuring the built side at runtime.
@@ -64,3 +64,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return os.path.join(checkpoint_root(spark), "runs",
                         f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps read the stored rows instead of repeating the work, and Spark
+    plans them by their real size.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

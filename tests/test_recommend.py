@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from ravelin.operators import recommend as rec
+from ravelin.operators.skew import split_join
 from ravelin.plans import recommender as plans
 from ravelin.plans import recommender_sql as sql
 
 from .conftest import duck, rows_of, sql_rows
 
-MATRIX = [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 2.0),
-          (2, 1, 5.0), (2, 2, 5.0), (2, 3, 2.0),
-          (3, 1, 2.0), (3, 2, 2.0), (3, 3, 5.0)]
+# Items as vectors over users 1 to 3: (1, 2, 2), (2, 1, 2) and (1, 1.5, 3), with norms
+# 3, 3 and 3.5 and similarities 56/63, 60/63 (items 1 and 3) and 57/63 (2 and 3).
+MATRIX = [(1, 1, 1.0), (1, 2, 2.0), (1, 3, 1.0),
+          (2, 1, 2.0), (2, 2, 1.0), (2, 3, 1.5),
+          (3, 1, 2.0), (3, 2, 2.0), (3, 3, 3.0)]
 SCHEMA = "user bigint, item bigint, rating double"
 
 
@@ -25,23 +27,25 @@ def _df(spark, rows):
 
 def test_similarity_golden(spark):
     model = rec.fit(_df(spark, MATRIX), 20)
-    sims = {(r.p1, r.p2): (round(r.sim, 6), r.rank) for r in model.similarity.collect()}
-    assert sims == {(1, 2): (0.994015, 1), (1, 3): (0.710669, 2), (2, 3): (0.726599, 1)}
+    sims = {(r.p1, r.p2): (r.sim * 63, r.rank) for r in model.similarity.collect()}
+    assert sims == {(1, 2): (pytest.approx(56), 2), (1, 3): (pytest.approx(60), 1),
+                    (2, 3): (pytest.approx(57), 1)}
     dots = {(r.p1, r.p2): (r.dot, r.n_common) for r in model.dots.collect()}
-    assert dots == {(1, 2): (49.0, 3), (1, 3): (30.0, 3), (2, 3): (28.0, 3)}
+    assert dots == {(1, 2): (8.0, 3), (1, 3): (10.0, 3), (2, 3): (9.5, 3)}
     norms = {r.item: r.norm for r in model.norms.collect()}
-    assert norms == pytest.approx({1: math.sqrt(54), 2: math.sqrt(45), 3: math.sqrt(33)})
+    assert norms == pytest.approx({1: 3, 2: 3, 3: 3.5})
 
 
 def test_bulk_predictions_golden(spark):
     model = rec.fit(_df(spark, MATRIX), 20)
-    got = {(r.user, r.item): round(r.rating_pred, 6) for r in model.predict_all().collect()}
-    assert got == {(1, 1): 3.166216, (1, 2): 3.733128, (1, 3): 4.494458,
-                   (2, 1): 3.749324, (2, 2): 3.733128, (2, 3): 5.0,
-                   (3, 1): 3.250676, (3, 2): 3.266872, (3, 3): 2.0}
+    got = {(r.user, r.item): r.rating_pred for r in model.predict_all().collect()}
+    assert got == pytest.approx({
+        (1, 1): 172 / 116, (1, 2): 1, (1, 3): 174 / 117,
+        (2, 1): 146 / 116, (2, 2): 197.5 / 113, (2, 3): 177 / 117,
+        (3, 1): 292 / 116, (3, 2): 283 / 113, (3, 3): 2})
     pairs = _df(spark, [(1, 2, 4.0), (3, 3, 5.0), (9, 9, 1.0)])
-    sub = {(r.user, r.item): round(r.rating_pred, 6) for r in model.predict_pairs(pairs).collect()}
-    assert sub == {(1, 2): 3.733128, (3, 3): 2.0}
+    sub = {(r.user, r.item): r.rating_pred for r in model.predict_pairs(pairs).collect()}
+    assert sub == pytest.approx({(1, 2): 1, (3, 3): 2})
 
 
 def test_full_matrix_has_no_recommendations(spark):
@@ -53,25 +57,26 @@ def test_full_matrix_has_no_recommendations(spark):
 
 def test_asymmetric_truncation_and_nearest(spark):
     model = rec.fit(_df(spark, MATRIX), 1)
-    assert {(r.p1, r.p2) for r in model.edges.collect()} == {(1, 2), (2, 3)}
+    assert {(r.p1, r.p2) for r in model.edges.collect()} == {(1, 3), (2, 3)}
     bulk = {(r.user, r.item): r.rating_pred for r in model.predict_all().collect()}
-    assert round(bulk[(1, 2)], 6) == 3.733128
-    near = model.predict_nearest(_df(spark, [(1, 2, 4.0)]), 1).first()
-    assert near.rating_pred == pytest.approx(5.0)
+    assert bulk[(1, 3)] == pytest.approx(174 / 117)
+    near = model.predict_nearest(_df(spark, [(1, 3, 4.0)]), 1).first()
+    assert near.rating_pred == pytest.approx(1.0)
 
 
 def test_holdout_case(spark):
     train = _df(spark, [r for r in MATRIX if (r[0], r[1]) != (3, 3)])
-    test = _df(spark, [(3, 3, 5.0)])
+    test = _df(spark, [(3, 3, 3.0)])
     model = rec.fit(train, 20)
-    sims = sorted(round(r.sim, 6) for r in model.similarity.collect())
-    assert sims == [0.948683, 0.96225, 0.994015]
+    sims = sorted(r.sim for r in model.similarity.collect())
+    norm = 3.25 ** 0.5  # of item 3 without its last rating
+    assert sims == pytest.approx([3.5 / 3 / norm, 4 / 3 / norm, 8 / 9])
     recs = [(r.user, r.item, r.rating_pred, r.rank) for r in model.recommend().collect()]
     assert recs == [(3, 3, pytest.approx(2.0), 1)]
     err = rec.holdout_error(model, test).first()
-    assert (err.rmse, err.n_scored, err.n_test) == (pytest.approx(3.0), 1, 1)
+    assert (err.rmse, err.n_scored, err.n_test) == (pytest.approx(1.0), 1, 1)
     base = rec.baseline_error(train, test).first()
-    assert (base.train_mean, base.rmse) == (pytest.approx(3.375), pytest.approx(1.625))
+    assert (base.train_mean, base.rmse) == (pytest.approx(1.5625), pytest.approx(1.4375))
 
 
 def test_user_zero_is_ordinary(spark):
@@ -87,29 +92,39 @@ def test_ties_are_kept(spark):
                      (2, 3, pytest.approx(1.0), 1)]
 
 
-def test_salted_pairs_match_plain_self_join(spark):
-    # One heavy user (40 items) split into 6 slices, and light users.
-    rows = [(1, i, float(i % 5 + 1)) for i in range(40)] + \
-           [(u, i, float((u + i) % 5 + 1)) for u in range(2, 12) for i in range(u, u + 4)]
-    df = _df(spark, rows)
-    salted = rec.pair_dots(df, heavy_users={1: 6})
-    a, b = df.alias("a"), df.alias("b")
-    plain = (a.join(b, (F.col("a.user") == F.col("b.user")) & (F.col("a.item") < F.col("b.item")))
-             .groupBy(F.col("a.item").alias("p1"), F.col("b.item").alias("p2"))
-             .agg(F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot"),
-                  F.count("*").alias("n_common")))
-    assert rows_of(salted) == rows_of(plain)
-
-
-def test_salting_does_not_change_predictions(spark):
-    rows = [(1, i, float(i % 5 + 1)) for i in range(30)] + \
-           [(u, i, float((u * i) % 5 + 1)) for u in range(2, 15) for i in range(u, u + 6)]
-    df = _df(spark, rows)
+def test_split_keys_do_not_change_the_model(spark, monkeypatch):
+    # User 1 rated everything, and everybody rated item 5.
+    rows = {(1, i): float(i % 5 + 1) for i in range(30)}
+    rows |= {(u, i): float((u * i) % 5 + 1) for u in range(2, 15) for i in (5, *range(u, u + 6))}
+    df = _df(spark, [(*pair, rating) for pair, rating in rows.items()])
     plain = rec.fit(df, 3)
-    salted = rec.fit(df, 3, heavy_users={1: 4}, heavy_items={5: 3, 6: 2})
-    assert rows_of(salted.edges) == rows_of(plain.edges)
-    assert rows_of(salted.predict_all()) == rows_of(plain.predict_all())
-    assert rows_of(salted.recommend()) == rows_of(plain.recommend())
+    want = [rows_of(x) for x in (plain.edges, plain.predict_all(), plain.predict_nearest(df),
+                                 plain.recommend())]
+    monkeypatch.setattr(rec, "split_join", partial(split_join, rows_per_slice=20))
+    split = rec.fit(df, 3)
+    assert [rows_of(x) for x in (split.edges, split.predict_all(), split.predict_nearest(df),
+                                 split.recommend())] == want
+
+
+def test_a_kept_model_works_as_a_fresh_one(spark, tmp_path):
+    rows = [(f"u{u}", f"i{i}", float((u * i) % 5 + 1)) for u in range(9) for i in range(u, u + 6)]
+    df = spark.createDataFrame(rows, "userId string, movieId string, stars double")
+    names = {"user_col": "userId", "item_col": "movieId"}
+    fresh = rec.fit(df, 3, rating_col="stars", **names)
+    rec.build_model(df, str(tmp_path / "model"), 3, rating_col="stars", **names)
+    kept = rec.load_model(spark, str(tmp_path / "model"))
+    assert kept.neighbours == 3
+    assert "SortMergeJoin" not in kept.edges._jdf.queryExecution().toString()
+    for use in (lambda m: m.predict_all(), lambda m: m.predict_pairs(df, **names),
+                lambda m: m.predict_nearest(df, **names), lambda m: m.recommend(),
+                lambda m: m.recommend_grouped()):
+        assert rows_of(use(kept)) == rows_of(use(fresh))
+
+
+def test_a_row_with_many_copies_is_written_out_in_chunks(spark):
+    raw = spark.range(1_003).selectExpr("1L user_id", "2L movie_id", "3.0D rating", "4L rated_at")
+    rejects = rec.rejected_ratings(raw, chunk=100)
+    assert rejects.count() == 1_002 and rejects.distinct().count() == 1
 
 
 def test_latest_and_rejects_partition_the_input(spark):

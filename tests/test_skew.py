@@ -1,49 +1,37 @@
-"""Skew salting: heavy keys from a sample, and joins that do not change."""
+"""Joins of keys that make many rows: split by exact counts, result unchanged."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from ravelin.operators.skew import heavy_keys, salted_join
+from ravelin.operators.skew import key_slices, split_join
 
 from .conftest import rows_of
 
 
 def _skewed(spark):
-    # One key holds most rows; a null key and light keys complete the table.
-    big = [(1, i, float(i)) for i in range(2000)] + \
-          [(k, i, 1.0) for k in range(2, 40) for i in range(3)] + [(None, 0, 0.0)]
-    other = [(1, j, 0.5) for j in range(4)] + [(k, 0, 2.0) for k in range(2, 40)] + \
-            [(None, 1, 1.0)]
-    return (spark.createDataFrame(big, "k int, a int, v double"),
-            spark.createDataFrame(other, "k int, b int, w double"))
-
-
-def test_heavy_keys_found_on_full_sample(spark):
-    big, _ = _skewed(spark)
-    heavy = heavy_keys(big, "k", rows_per_slice=300, fraction=1.0)
-    assert heavy == {1: 7}
-
-
-def test_salted_join_equals_plain_join(spark):
-    big, other = _skewed(spark)
-    plain = big.join(other, "k")
-    salted = salted_join(big, other, "k", {1: 7, 5: 3}, ["a"])
-    assert rows_of(salted.select("k", "a", "v", "b", "w")) == \
-        rows_of(plain.select("k", "a", "v", "b", "w"))
-    spread = (big.withColumn("s", F.pmod(F.xxhash64("a"), F.lit(7)))
-              .where("k = 1").select("s").distinct().count())
-    assert spread == 7
-
-
-def test_no_heavy_keys_is_a_plain_join(spark):
-    big, other = _skewed(spark)
-    assert rows_of(salted_join(big, other, "k", {}, ["a"])) == rows_of(big.join(other, "k"))
-
-
-def test_wide_keys_keep_their_type(spark):
-    wide = 5_000_000_000
-    big = spark.createDataFrame([(wide, i) for i in range(50)] + [(7, 0)], "k bigint, a int")
-    other = spark.createDataFrame([(wide, "x"), (7, "y")], "k bigint, b string")
-    salted = salted_join(big, other, "k", {wide: 4, 7: 2}, ["a"])
-    assert rows_of(salted) == rows_of(big.join(other, "k"))
+    # Key 1 makes most joined rows, key 5000000000 some; light keys and a null key besides.
+    left = [(1, i, float(i)) for i in range(2000)] + [(5_000_000_000, i, 0.0) for i in range(90)] + \
+           [(k, i, 1.0) for k in range(2, 40) for i in range(3)] + [(None, 0, 0.0)]
+    right = [(1, j, 0.5) for j in range(4)] + [(5_000_000_000, j, 1.5) for j in range(20)] + \
+            [(k, 0, 2.0) for k in range(2, 40)] + [(None, 1, 1.0)]
+    return (spark.createDataFrame(left, "k bigint, a int, v double"),
+            spark.createDataFrame(right, "k bigint, b int, w double"))
+
+
+def test_slices_follow_the_rows_that_a_key_makes(spark):
+    left, right = _skewed(spark)
+    found = {r.k: r._slices for r in key_slices(left, right, "k", 1000).collect()}
+    assert found == {1: 8, 5_000_000_000: 2}
+
+
+def test_split_join_equals_plain_join(spark):
+    left, right = _skewed(spark)
+    plain = rows_of(left.join(right, "k"))
+    assert rows_of(split_join(left, right, "k", 1000)) == plain
+    assert rows_of(split_join(left, right, "k")) == plain
+
+
+def test_thousands_of_keys_are_split(spark):
+    left = spark.range(12_000).selectExpr("id div 4 as k", "id as a")
+    right = left.withColumnRenamed("a", "b")
+    assert key_slices(left, right, "k", 8).count() == 3_000
+    assert split_join(left, right, "k", 8).count() == 48_000
