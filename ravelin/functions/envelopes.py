@@ -16,6 +16,8 @@ ENVELOPE_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _INTEGRAL = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 _SCALAR_TEXT = "('BOOLEAN', 'TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
+#: A number under the key "message", as an escaped pattern for SQL text.
+_NUMBER = r'(?<!\\\\)"message"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][-+0-9.eE]*)'
 
 
 def _kind(field: str) -> str:
@@ -30,7 +32,8 @@ def with_decoded_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     JSON text).  Unparsable text, non-objects, and a message that is missing,
     null, empty, an array or an object are not valid.  ``channel`` is kept
     only when it is a string, ``sender_id`` only when it is an integer and
-    ``date`` is the parsed instant or null.
+    ``date`` is the parsed instant or null.  Of a repeated key the last value
+    counts, if the session allows repeated keys as ``build_session`` does.
     """
     # Inside an array with a known second element, text after the object shows up:
     # the array then does not parse, or the second element is another one.
@@ -38,12 +41,17 @@ def with_decoded_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     whole = f"""try_parse_json(concat('[', `{value_col}`, ',"', {mark}, '"]'))"""
     env = (f"CASE WHEN variant_get({whole}, '$[1]', 'string') = {mark} "
            f"AND `{value_col}` RLIKE '^[ \\\\t\\\\r\\\\n]*[{{]' THEN variant_get({whole}, '$[0]') END")
+    # A number's own text (1.50, 1e3) is looked up in the value; the parsed number tells
+    # it from numbers of other keys that end alike.
+    number = "to_json(variant_get(_env, '$.message'))"
+    own_text = (f"""filter(regexp_extract_all(`{value_col}`, '{_NUMBER}', 1), """
+                f"x -> try_cast(x AS DOUBLE) = try_cast({number} AS DOUBLE))")
     message = (
         f"CASE WHEN {_kind('message')} = 'STRING' "
         "THEN variant_get(_env, '$.message', 'string') "
         f"WHEN {_kind('message')} IN {_SCALAR_TEXT} "
         f"OR {_kind('message')} LIKE 'DECIMAL%' "
-        "THEN to_json(variant_get(_env, '$.message')) END")
+        f"THEN coalesce(get(reverse({own_text}), 0), {number}) END")
     return (df.withColumn("_env", F.expr(env))
             .withColumn("_message", F.expr(message))
             .withColumn("valid", F.coalesce(F.length("_message") > 0, F.lit(False)))

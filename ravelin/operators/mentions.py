@@ -1,11 +1,9 @@
 """Proper-noun mentions over the message feed: decode, tokenise, window, rank.
 
-All steps are built-in expressions.  Tokens are filtered against the stop
-words inside each row's token array (the stop-word list is a fixed file,
-joined as a single broadcast row), so extracting occurrences needs no
-shuffle at all.  Sliding windows are counted per minute first and only then
-fanned out to the 30 windows each minute belongs to, so the fan-out applies
-to (minute, word) counts rather than to raw occurrences.
+All steps are built-in expressions.  Stop words are taken out by an anti-join,
+which Spark broadcasts if the list is small enough.  Sliding windows are
+counted per minute first; the counts are then dealt by word and only after that
+fanned out to the 30 windows of each minute, so the fan-out crosses no shuffle.
 """
 
 from __future__ import annotations
@@ -17,8 +15,6 @@ from ..functions.text import (PROPER_NOUN_PATTERN, STEM_SUFFIX_PATTERN,
                               extract_proper_nouns, stem, strip_unicode_space)
 
 MICROS_PER_MINUTE = 60_000_000
-#: Upper bound on the stop-word list embedded in every task's plan.
-MAX_STOP_WORDS = 100_000
 MESSAGE_COLUMNS = ["record_offset", "arrival_time", "channel", "sender_id",
                    "message", "date"]
 
@@ -58,23 +54,18 @@ def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
 
     A match is dropped when its lower-case form is a stop word; the rest are
     stemmed (possibly to the empty string) and numbered 1.. in text order.
-    ``stop_words`` is a fixed word list: it is read once (at most
-    ``MAX_STOP_WORDS`` words) and embedded in the plan as a literal array, so
-    every task filters tokens locally and extraction needs no join or shuffle.
+    The numbers need the words of a message together; Spark leaves that step
+    out of queries that do not use ``position``.
     """
-    words = sorted(r.word for r in stop_words.limit(MAX_STOP_WORDS + 1).collect())
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
-    stops = F.lit(words).cast("array<string>") if words else F.array().cast("array<string>")
-    tokens = extract_proper_nouns("message", pattern)
-    kept = F.filter(tokens, lambda t: ~F.array_contains(stops, F.lower(t)))
-    return (messages
-            .select("record_offset", time_col, *carry,
-                    F.posexplode(kept).alias("_pos", "_token"))
-            .select("record_offset",
-                    (F.col("_pos") + 1).cast("int").alias("position"),
-                    time_col, *carry,
-                    stem(F.col("_token"), suffix_pattern).alias("word")))
+    tokens = (messages
+              .select("record_offset", time_col, *carry,
+                      F.posexplode(extract_proper_nouns("message", pattern)).alias("_pos", "_token"))
+              .withColumn("_lower", F.lower("_token")))
+    stops = stop_words.select(F.col("word").alias("_lower"))
+    order = Window.partitionBy("record_offset").orderBy("_pos")
+    return (tokens.join(stops, "_lower", "left_anti")
+            .select("record_offset", F.row_number().over(order).alias("position"),
+                    time_col, *carry, stem(F.col("_token"), suffix_pattern).alias("word")))
 
 
 def stem_counts(occurrences: DataFrame) -> DataFrame:
@@ -112,7 +103,8 @@ def expand_to_windows(per_minute: DataFrame, length_minutes: int = 30,
     ends = F.sequence(first_end.cast("bigint"),
                       (F.col("minute") + length_minutes).cast("bigint"),
                       F.lit(slide_minutes).cast("bigint"))
-    return (per_minute.select(F.explode(ends).alias("_end"), *by, "word", "count")
+    return (per_minute.repartition(*by, "word")
+            .select(F.explode(ends).alias("_end"), *by, "word", "count")
             .groupBy("_end", *by, "word").agg(F.sum("count").alias("count"))
             .select(F.timestamp_seconds(F.col("_end") * 60).alias("window_end"),
                     *by, "word", F.col("count").cast("bigint")))

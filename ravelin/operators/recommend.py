@@ -49,11 +49,35 @@ def _current_rows(groups: DataFrame) -> DataFrame:
         F.max("rated_at").alias("rated_at"))
 
 
-def latest_ratings(raw: DataFrame) -> DataFrame:
-    """One current ``(user, item, rating)`` per user and movie."""
+def latest_ratings(raw: DataFrame, *extra: str) -> DataFrame:
+    """One current ``(user, item, rating)`` per user and movie; ``extra`` may name
+    ``rated_at``."""
     chosen = _current_rows(_copy_groups(raw))
     return chosen.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"),
-                         "rating")
+                         "rating", *extra)
+
+
+def split_time(raw: DataFrame, percent: int = 80) -> int | None:
+    """The ``rated_at`` that ``percent`` per cent of the rated events do not pass.
+
+    Exact: the value at position ceil(percent * n / 100) in ascending order.
+    Events are counted per day, then per second of the one day that holds the
+    position, so no task sorts the events.
+    """
+    times = raw.where(F.col("rating").isNotNull()).select(
+        "rated_at", F.floor(F.col("rated_at") / 86_400).alias("day"))
+
+    def reached(key: str, rows: DataFrame, position: int):
+        running = F.sum("n").over(Window.orderBy(key))
+        return (rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).withColumn("upto", running)
+                .where(F.col("upto") >= position).orderBy(key).first())
+
+    position = -(-times.count() * percent // 100)
+    if not position:
+        return None
+    day = reached("day", times, position)
+    return reached("rated_at", times.where(F.col("day") == day["day"]),
+                   position - day["upto"] + day["n"])["rated_at"]
 
 
 def rejected_ratings(raw: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:

@@ -7,13 +7,17 @@ neighbours unless a job says otherwise.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import recommend as rec
+from ..operators.factors import predict_from_factors
 from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path, write_run
 from ..sources.ratings import read_ratings
 from ..sources.tables import table_path
+from .reviews import product_literal_ingest, product_ratings
 
 NEIGHBOURS = 20
 TOP_N = 20
@@ -217,3 +221,55 @@ def item_cf_recommendations(spark: SparkSession, data_dir: str,
     path = write_run(model.recommend(n=TOP_N), out_dir)
     return spark.read.schema(
         "user bigint, item bigint, rating_pred double, rank int").parquet(path)
+
+
+def item_cf_stored_model_scoring(spark: SparkSession, data_dir: str,
+                                 model_dir: str | None = None) -> DataFrame:
+    """How a kept model ages: fit on the older four fifths of the ratings, load it
+    and score the newer ones, with one row of errors per UTC year.
+
+    The baseline predicts the mean of the old ratings.
+    """
+    raw = _raw(spark, data_dir)
+    time = rec.split_time(raw)
+    folder = new_run_path(model_dir or scratch_folder(spark, "aging-model"))
+    old, new = raw.where(F.col("rated_at") <= time), raw.where(F.col("rated_at") > time)
+    rec.build_model(rec.latest_ratings(old), folder, NEIGHBOURS)
+    model = rec.load_model(spark, folder)
+    mean = F.lit(rec.train_mean(model.ratings)).cast("double")
+    new = stored(rec.latest_ratings(new, "rated_at"), "new-ratings")
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"),
+                             F.floor(F.col("rated_at") / 86_400).cast("int")))
+    return (new.join(model.predict_pairs(new), ["user", "item"], "left")
+            .groupBy(year.alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.count("rating_pred").alias("n_scored"),
+                 rec.rmse("rating", "rating_pred").alias("model_rmse"),
+                 F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse")))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best products that each reviewer has not reviewed, with their titles.
+
+    ``reviewer_id, rank, asin, title, rating_pred``.  Of several titles the one on
+    the earliest metadata line counts; products without one stay, with a null title.
+    """
+    model = rec.build_model(product_ratings(spark, data_dir), scratch_folder(spark, "product-model"),
+                            NEIGHBOURS, user_col="reviewer_id", item_col="asin", rating_col="overall")
+    titles = (product_literal_ingest(spark, data_dir).where(F.col("title").isNotNull())
+              .groupBy("asin").agg(F.min_by("title", "line_id").alias("title")))
+    return (model.recommend(n=TOP_N).withColumnsRenamed({"user": "reviewer_id", "item": "asin"})
+            .join(titles, "asin", "left")
+            .select("reviewer_id", "rank", "asin", "title", "rating_pred"))
+
+
+def factor_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test rating with the prediction of a factor model learned on the train side.
+
+    Its error and that of the mean baseline are logged.
+    """
+    train, test = _train_test(spark, data_dir)
+    scored = stored(predict_from_factors(train, test), "factor-predictions")
+    error = scored.agg(rec.rmse("rating", "rating_pred")).first()[0]
+    logging.getLogger(__name__).info("hold-out RMSE: factor model %s, mean baseline %s", error,
+                                     rec.baseline_error(train, test).first()["rmse"])
+    return scored

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import trips as ops
+from ..operators import stations, trips as ops
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 #: Columns of a CSV trip export (header names with spaces) and their types.
@@ -86,3 +86,8 @@ def trip_distance_report(spark: SparkSession, data_dir: str,
         F.stddev_samp("d").alias("stddev_m"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").alias("median_m"),
     )
+
+
+def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each station is in the network of one-way trips."""
+    return stations.station_importance(_trips(spark, data_dir))

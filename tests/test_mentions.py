@@ -67,6 +67,20 @@ def test_decode_rejects(spark):
     assert ops.rejected_records(decoded).count() == len(values) - 2
 
 
+def test_many_stop_words(spark):
+    stop = ["это", *(f"слово{i}" for i in range(120_000))]
+    assert _words(spark, ["Это Вера"], stop) == [["Вер"]]
+
+
+def test_numbers_keep_their_text_and_the_last_of_equal_keys_counts(spark):
+    values = {'{"message": 1.50, "b": 1.5}': "1.50", '{"message":1e3}': "1e3", '{"message": 1.0}': "1.0",
+              '{"a": {"message": 5}, "message": 7.0}': "7.0", '{"message": "x", "message": "y"}': "y",
+              '{"channel": "\\"message\\": 2.0", "message": 2.00}': "2.00", '{"message": true}': "true"}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = {r.value: r.message for r in ops.decode_feed(df).collect()}
+    assert got == values
+
+
 def test_stop_word_file(spark):
     # A made-up CRLF stop-word file with a byte-order mark and padding.
     lines = ["﻿том\r", " это\r", "\tэто \r", "   \r", "да\r", ""]

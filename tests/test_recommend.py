@@ -170,3 +170,39 @@ def test_show_recommendations_prints_a_preview(spark, capsys):
     rec.fit(train, 20).show_recommendations(5)
     out = capsys.readouterr().out
     assert "rating_pred" in out and "|3   |3   |2.0" in out
+
+
+@pytest.mark.parametrize("times", [[5], [3, 3, 3, 90_000], list(range(0, 900_000, 70_000)), [7, 1, 2, 9, 8]])
+def test_split_time_is_the_value_at_its_position(spark, times):
+    raw = spark.createDataFrame([(1, 1, 3.0, t) for t in times] + [(1, 1, None, 0)],
+                                "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+    assert rec.split_time(raw) == sorted(times)[-(-len(times) * 4 // 5) - 1]
+    assert rec.split_time(raw.where("rating is null")) is None
+
+
+def test_a_stored_model_scores_newer_ratings(spark, tmp_path):
+    # Old: the matrix without its last rating, and that user and item a year later.
+    rows = [(u, i, r, 1_000) for u, i, r in MATRIX[:-1]] + [(3, 3, 3.0, 40_000_000), (7, 1, 1.0, 40_000_000)]
+    spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint"
+                          ).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    (row,) = plans.item_cf_stored_model_scoring(spark, str(tmp_path)).collect()
+    baseline = ((1.4375 ** 2 + 0.5625 ** 2) / 2) ** 0.5
+    assert tuple(row) == (1971, 2, 1, pytest.approx(1.0), pytest.approx(baseline))
+
+
+def test_factor_model_beats_the_mean(spark, sf001):
+    scored = plans.factor_model_holdout(spark, sf001)
+    baseline = plans.baseline_rmse(spark, sf001).first()
+    assert scored.count() == scored.where("rating_pred is not null").count() == baseline.n_test
+    assert scored.agg(rec.rmse("rating", "rating_pred")).first()[0] <= 0.95 * baseline.rmse
+
+
+def test_products_are_recommended_with_their_first_title(spark, tmp_path):
+    reviews = [(f"u{u}", f"p{i}", r, 1) for u, i, r in MATRIX[:-1]] + [("u1", "p1", 5.0, 0), ("u1", None, 5.0, 0)]
+    spark.createDataFrame(reviews, "reviewer_id string, asin string, overall double, unix_review_time bigint"
+                          ).write.parquet(str(tmp_path / "product_reviews.parquet"))
+    lines = ["{'asin': 'p3'}", "{'asin': 'p3', 'title': ''}", "{'asin': 'p3', 'title': 'Late'}", "{"]
+    spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string").write.parquet(
+        str(tmp_path / "product_meta_lines.parquet"))
+    (row,) = plans.product_recommendations(spark, str(tmp_path)).collect()
+    assert tuple(row) == ("u3", 1, "p3", "", pytest.approx(2.0))
