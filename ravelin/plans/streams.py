@@ -6,7 +6,10 @@ one-minute trigger.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import mentions as ops
 from ..session import scratch_folder
@@ -94,6 +97,14 @@ def mentions_snapshots_stream(spark: SparkSession, data_dir: str,
     return ops.read_snapshots(spark, paths.snapshots)
 
 
+def stop_after(query: StreamingQuery, seconds: float) -> None:
+    """Stop ``query`` after ``seconds``, once the batch that it is working on is done."""
+    if not query.awaitTermination(seconds):
+        while query.isActive and query.status["isTriggerActive"]:
+            time.sleep(0.1)
+        query.stop()
+
+
 def mention_leaderboard(spark: SparkSession, feed: DataFrame, stop_words: DataFrame,
                         topic: str | None, output_dir: str | None,
                         stop_words_source: str | None, run_seconds: float | None = None,
@@ -102,8 +113,8 @@ def mention_leaderboard(spark: SparkSession, feed: DataFrame, stop_words: DataFr
 
     Refuses to start without a topic, an output folder and a stop-word
     source.  Runs until the input is drained, or for ``run_seconds`` with a
-    one-minute trigger, then stops and returns the top ten of the latest
-    window.  State lives under ``output_dir`` (or ``checkpoint_dir``), so a
+    one-minute trigger, then finishes its batch, stops and returns the top ten
+    of the latest window.  State lives under ``output_dir`` (or ``checkpoint_dir``), so a
     restart resumes where the last run committed.
     """
     require(topic=topic, output_dir=output_dir, stop_words=stop_words_source)
@@ -116,8 +127,7 @@ def mention_leaderboard(spark: SparkSession, feed: DataFrame, stop_words: DataFr
     if run_seconds is None:
         q.awaitTermination()
     else:
-        q.awaitTermination(run_seconds)
-        q.stop()
+        stop_after(q, run_seconds)
     return mstream.latest_top(spark, paths.state, 10)
 
 

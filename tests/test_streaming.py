@@ -137,3 +137,10 @@ def test_leaderboard_refuses_missing_settings(spark, sf0001):
         streams.mention_leaderboard(spark, feed, stops, None, "/nowhere", "words.txt")
     with pytest.raises(ValueError, match="output_dir"):
         streams.mention_leaderboard(spark, feed, stops, "topic", None, "words.txt")
+
+
+def test_timed_run_finishes_its_batch(spark, sf0001, tmp_path):
+    top = streams.mention_leaderboard(spark, table_feed(spark, sf0001), batch.stop_word_set(spark, sf0001),
+                                      "feed", str(tmp_path / "out"), "words.txt", run_seconds=4)
+    assert rows_of(top) == rows_of(batch.mentions_latest_top10(spark, sf0001))
+    assert not spark.streams.active
