@@ -88,11 +88,15 @@ def mix_sources(df: DataFrame, size_col: str, weights: tuple[float, ...] = (5, 2
     rows = rows.withColumn("_part", F.concat_ws("", F.col("_large").cast("string"), "_group"))
     ahead = add_running_total(rows, "_part", "_key", F.col("size"), "_before", ties=("size",))
     ahead = stored(ahead, "mix-order")
-    large = ahead.filter("_large").groupBy("_group").agg(F.sum("size").alias("_large_size"))
+    # One row a source each: stored, so that Spark knows their size and need not deal
+    # the documents by source to join them.
+    large = stored(ahead.filter("_large").groupBy("_group").agg(F.sum("size").alias("_large_size")),
+                   "mix-large")
     middle = F.col("_before") + F.col("size") / 2
     wanted = F.col("_extra") * F.col("_large_size") / F.col("source_size")
-    taken = (ahead.filter("_large").join(large, "_group").groupBy("_group", "_large_size")
-             .agg(F.sum(F.when(middle < wanted, F.col("size")).otherwise(0)).alias("_taken")))
+    taken = stored(ahead.filter("_large").join(large, "_group").groupBy("_group", "_large_size")
+                   .agg(F.sum(F.when(middle < wanted, F.col("size")).otherwise(0)).alias("_taken")),
+                   "mix-taken")
     left = F.col("_extra") - F.coalesce("_taken", F.lit(0))
     again = F.when(F.col("_large"), middle < wanted).otherwise(middle < left)
     return (ahead.join(taken, "_group", "left")
