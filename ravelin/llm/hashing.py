@@ -45,14 +45,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of a text column: ``hashes[offsets[i]:offsets[i + 1]]`` are row i's.
-
-    ``endings`` holds each word's last two bytes as one number (one byte: it alone).
-    """
+    """Words of a text column: ``hashes[offsets[i]:offsets[i + 1]]`` are row i's."""
 
     hashes: np.ndarray
     offsets: np.ndarray
-    endings: np.ndarray
 
 
 def words(texts: pa.Array) -> Words:
@@ -62,8 +58,7 @@ def words(texts: pa.Array) -> Words:
     bounds = np.frombuffer(texts.buffers()[1], width)[texts.offset:texts.offset + len(texts) + 1]
     bounds = bounds.astype(np.int64)
     if len(texts) == 0 or bounds[-1] == bounds[0]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64),
-                     np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
     space = _SPACE[data]
@@ -74,10 +69,7 @@ def words(texts: pa.Array) -> Words:
     edge[1:-1] = space[1:]
     edge[bounds] = True
     last = np.flatnonzero(~space & edge[1:]) + 1
-    lowered = _LOWER[data[last - 1]]
-    before = np.where(last - first > 1, _LOWER[data[np.maximum(last - 2, 0)]], 0)
-    return Words(_hash_spans(data, first, last), np.searchsorted(first, bounds),
-                 before * 256 + lowered)
+    return Words(_hash_spans(data, first, last), np.searchsorted(first, bounds))
 
 
 def _hash_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -1,202 +1,238 @@
-"""Language-model scores of texts from a probabilistic suffix tree.
-
-The symbols are frequent words, classes of rarer words by their ending, and
-the end of a text.  The tree holds contexts of up to ``DEPTH`` symbols.  A context is
-tried only if it makes up a least share of the corpus, which bounds the tree
-whatever the size of the input, and is retained only if the symbols after it
-diverge enough from those after its own suffix.  Next-symbol distributions are
-smoothed with the suffix's, and a text is scored with the longest retained
-suffix at every place.  Inside its class, a word has its smoothed share of the
-class's words, counted over the whole corpus.
-
-Word counts of any vocabulary are brought to the texts by blocks: texts are
-dealt to blocks of bounded size, each block asks once for each of its words.
+"""Language-model scores of texts from a probabilistic suffix tree over words.
+
+The symbols are all different words and the end of a text.  A context is tried if
+it occurs at least ``LEAST`` times, so that the tree grows with the corpus, and is
+retained if the symbols after it diverge enough from those after its own suffix.
+Next-symbol distributions are smoothed with the suffix's by modified Kneser-Ney
+discounts, which are estimated from how many sequences occur once, twice and so on.
+A text is scored with the longest retained suffix, of up to ``DEPTH`` symbols, at
+every place.
+
+No machine holds the tree.  Texts are packed into blocks of bounded size.  For each
+length of word sequences, a block asks once for each different one it has; the
+asked sequences are dealt by hash to parts, which add up the blocks' own counts and
+answer every block with the sums, in the order of its questions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from .hashing import words
-from .storage import map_batches, pieces, ship_package, stored, with_fields
+from .hashing import mix, words
+from .storage import pieces, release_memory, ship_package, stored, with_fields
 
-DEPTH = 2
-FREQUENT = 1e-3  # least share of all tokens of a word that is its own symbol
-ENDING = 1e-4  # and of an ending that is a class of its own
-CONTEXT = 1e-4  # and of a context that is tried
+DEPTH = 3
+LEAST = 20  # occurrences of a context that is tried
 DIVERGENCE = 1.0  # least gain of a context, in nats for each next symbol it has seen
-SMOOTHING = 20.0  # weight of the suffix's distribution, in tokens
-BLOCK_BYTES = 24 << 20
-_FLUSH = 1 << 20  # words counted together
-
-
-class Alphabet:
-    """Symbols: 0 the end, then frequent words, then endings, the last for all others."""
-
-    def __init__(self, frequent: pd.DataFrame, endings: pd.DataFrame, texts: int):
-        """``frequent``: word, c.  ``endings``: ending, c, v, without frequent words."""
-        frequent = frequent.sort_values("word")
-        self.words = frequent["word"].to_numpy(np.int64)
-        total = frequent["c"].sum() + endings["c"].sum() + texts
-        own = endings[endings["c"] >= ENDING * total].sort_values("ending")
-        other = endings.drop(own.index)
-        first = 1 + len(self.words)
-        self.size = first + len(own) + 1
-        self.by_ending = np.full(1 << 16, self.size - 1, np.int64)
-        self.by_ending[own["ending"].to_numpy(np.int64)] = np.arange(first, self.size - 1)
-        #: Tokens of each symbol; tokens and different words that share a class.
-        self.counts = np.concatenate([[texts], frequent["c"], own["c"], [other["c"].sum()]])
-        self.shared = np.zeros(self.size)
-        self.shared[first:] = np.append(own["c"] + own["v"], other["c"].sum() + other["v"].sum()) + 1
-
-    def symbols(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """The symbol of every word."""
-        out = self.by_ending[endings]
-        if len(self.words):
-            signed = hashes.view(np.int64)
-            place = np.minimum(np.searchsorted(self.words, signed), len(self.words) - 1)
-            out = np.where(self.words[place] == signed, place + 1, out)
-        return out
+BLOCK_BYTES = 8 << 20
+_UNIT = 1 << 20  # fractions are added as whole numbers of 1 / _UNIT, exact in any order
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ASKED = "part int, block int, kind int, keys binary, own binary"
+_ANSWERS = ("block int, kind int, part int, sums binary, first binary, total long, seen long, "
+            "n1 long, n2 long, n3 long, n4 long")
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed by byte plane."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).reshape(n)
+
+
+def gain_of(length: int) -> int:
+    """The kind of question for the gains of contexts; counts have their length as kind."""
+    return -2 * length
+
+
+def mass_of(length: int) -> int:
+    """And for what is discounted after them."""
+    return -2 * length - 1
+
+
+def discounts(n: list[int]) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2, and 3 or more, where ``n`` sequences occur
+    once, twice, three and four times."""
+    share = n[0] / max(1, n[0] + 2 * n[1])
+    off = [np.clip(i - (i + 1) * share * n[i] / max(1, n[i - 1]), 0.1, i) for i in (1, 2, 3)]
+    return np.rint(np.array([0, *off]) * _UNIT) / _UNIT
+
+
+class Level(NamedTuple):
+    """A block's different sequences of one length.
+
+    ``which`` has the sequence that ends at each place of the block, -1 if it is not
+    counted; ``at`` a place of each sequence.  ``sums`` are the corpus's counts, and
+    ``first`` marks the sequences that no other block answers for.
+    """
+
+    keys: np.ndarray
+    which: np.ndarray
+    at: np.ndarray
+    sums: np.ndarray | None
+    first: np.ndarray | None
+
+    def counts(self) -> np.ndarray:
+        """The count of the sequence that ends at each place, or 0."""
+        return np.where(self.which >= 0, self.sums[self.which], 0) if len(self.sums) else \
+            np.zeros(len(self.which), np.int64)
 
-    def sequence(self, found) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' symbols, each text between two ends (neighbours share one), and
-        the places of the ends."""
-        ends = np.concatenate([found.offsets + np.arange(len(found.offsets))])
-        line = np.zeros(len(found.hashes) + len(ends), np.int64)
-        inner = np.ones(len(line), bool)
-        inner[ends] = False
-        line[inner] = self.symbols(found.hashes, found.endings)
-        return line, ends
-
-
-class Tree:
-    """Retained contexts.  A context or a context and its next symbol is one number,
-    its symbols as digits; levels are kept apart."""
-
-    def __init__(self, size: int, counts: np.ndarray):
-        self.size = size
-        self.root = np.log((counts + 1) / (counts.sum() + size))
-        self.levels: list[tuple[np.ndarray, ...]] = []
-
-    def add_level(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Retain contexts one symbol longer than before, from how often each was
-        followed by each symbol."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(float)
-        contexts, first, seen = np.unique(grams // self.size, return_index=True, return_counts=True)
-        totals = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
-        below = self.log_p(grams, len(self.levels))
-        gain = counts * (np.log(counts / np.repeat(totals, seen)) - below)
-        keep = (np.add.reduceat(gain, first) if len(first) else totals) > DIVERGENCE * seen
-        inside = np.repeat(keep, seen)
-        log_p = np.log((counts + SMOOTHING * np.exp(below)) / (np.repeat(totals, seen) + SMOOTHING))
-        self.levels.append((contexts[keep], np.log(SMOOTHING / (totals[keep] + SMOOTHING)),
-                            grams[inside], log_p[inside]))
-
-    def log_p(self, grams: np.ndarray, depth: int) -> np.ndarray:
-        """Log probability of each gram's last symbol after the longest retained suffix,
-        of ``depth`` symbols at most, of those before it."""
-        if not depth:
-            return self.root[grams % self.size]
-        contexts, weights, known, log_p = self.levels[depth - 1]
-        grams = grams % self.size ** (depth + 1)
-        out = self.log_p(grams, depth - 1)
-        if not len(contexts):
-            return out
-        place = np.minimum(np.searchsorted(contexts, grams // self.size), len(contexts) - 1)
-        held = contexts[place] == grams // self.size
-        out = np.where(held, out + weights[place], out)
-        place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-        return np.where(held & (known[place] == grams), log_p[place], out)
-
-
-def grams_of(line: np.ndarray, ends: np.ndarray, size: int, depth: int) -> np.ndarray:
-    """For every place but the first, up to ``depth`` symbols before it and its own as
-    one number.  Contexts do not reach over an end; before it they repeat the end."""
-    out = line[1:].copy()
-    back = np.arange(len(line) - 1)
-    start = np.repeat(ends[:-1], np.diff(ends))
-    for k in range(depth):
-        out += line[np.maximum(back - k, start)] * size ** (k + 1)
-    return out
 
+def read_levels(line: np.ndarray, keys: np.ndarray, answers: dict, length: int) -> Iterator[Level]:
+    """The levels of sequences of 1 to ``length`` symbols; all but the last need answers.
 
-def _count_by_block(placed: DataFrame) -> DataFrame:
-    """Rows (block, word, ending, n): training tokens of each word; n may be 0."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
-        size: dict[int, int] = {}
+    ``line`` holds places in ``keys``; 0 is the end of a text and the start of the next.
+    A sequence does not reach over it.
+    """
+    symbols = keys[line]
+    hashes = symbols
+    places = np.arange(len(line))
+    inside = places - np.maximum.accumulate(np.where(line == 0, places, 0))
+    inside[1:] = inside[:-1] + 1  # symbols before each place, with the start
+    level = Level(keys, line, np.unique(line, return_index=True)[1], *answers.get(1, (None, None)))
+    yield level
+    for k in range(2, length + 1):
+        frequent = np.flatnonzero((level.counts()[:-1] >= LEAST) & (inside[1:] >= k - 1)) + 1
+        longer = mix(hashes[frequent - 1] * _FACTOR + symbols[frequent])
+        found, at, own = np.unique(longer, return_index=True, return_inverse=True)
+        hashes = np.zeros(len(line), np.uint64)
+        hashes[frequent] = longer
+        which = np.full(len(line), -1, np.int32)
+        which[frequent] = own
+        level = Level(found, which, frequent[at], *answers.get(k, (None, None)))
+        yield level
+
+
+def gains(suffix: np.ndarray | int, context: Level, longer: Level,
+          off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each context gains over its suffix by the next symbols this block answers for,
+    and what is discounted from their counts.
+
+    ``suffix`` is the count of the context's suffix at every place, or of all tokens.
+    """
+    out = np.zeros((2, len(context.keys)), np.int64)
+    mine = longer.first & (longer.sums > 0)
+    at, n = longer.at[mine], longer.sums[mine]
+    own = context.which[at - 1]
+    after_suffix = context.sums[context.which[at]]
+    before = suffix if isinstance(suffix, int) else suffix[at - 1]
+    gain = n * np.log(n / context.sums[own] * (before / after_suffix)) - DIVERGENCE
+    np.add.at(out[0], own, np.rint(gain * _UNIT).astype(np.int64))
+    np.add.at(out[1], own, (off[np.minimum(n, 3)] * _UNIT).astype(np.int64))
+    return out[0], out[1]
+
+
+def _answers_of(table: pa.Table) -> dict:
+    """(sums, first) by kind of question."""
+    found: dict[int, list] = {}
+    for row in sorted(table.select(["kind", "part", "sums", "first"]).to_pylist(),
+                      key=lambda r: (r["kind"], r["part"])):
+        sums = unpack(row["sums"])
+        first = np.unpackbits(np.frombuffer(row["first"], np.uint8), count=len(sums)).astype(bool)
+        found.setdefault(row["kind"], []).append((sums, first))
+    return {kind: tuple(map(np.concatenate, zip(*parts))) for kind, parts in found.items()}
+
+
+def _complete(answers: dict, length: int) -> dict:
+    """Levels that a block had nothing to ask for are empty."""
+    none = np.zeros(0, np.int64), np.zeros(0, bool)
+    return {k: answers.get(k, none) for k in range(mass_of(length), length + 1)}
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Sum the blocks' values of each key of one part and kind; answer every block."""
+    keys = [unpack(k, np.uint64) for k in asked["keys"].to_pylist()]
+    own = np.concatenate([unpack(v) for v in asked["own"].to_pylist()])
+    bounds = np.cumsum([0, *map(len, keys)])
+    _, at, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = np.zeros(len(at), np.int64)
+    np.add.at(sums, which, own)
+    first = np.zeros(len(own), bool)
+    first[at] = True
+    back = sums[which]
+    facts = [int(sums.sum()), int((sums > 0).sum()), *(int((sums == i).sum()) for i in (1, 2, 3, 4))]
+    spans = list(zip(bounds[:-1], bounds[1:]))
+    out = pa.table([
+        asked["block"], asked["kind"], asked["part"],
+        pa.array([pack(back[a:b]) for a, b in spans], pa.binary()),
+        pa.array([np.packbits(first[a:b]).tobytes() for a, b in spans], pa.binary()),
+        *[pa.array([x] + [0] * (asked.num_rows - 1), pa.int64()) for x in facts]],
+        ["block", "kind", "part", "sums", "first", "total", "seen", "n1", "n2", "n3", "n4"])
+    release_memory()
+    return out
 
-        def flush(block: int) -> pa.RecordBatch:
-            h, e, n = map(np.concatenate, zip(*held.pop(block)))
-            size.pop(block)
-            different, first, which = np.unique(h, return_index=True, return_inverse=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(different), block, np.int32)),
-                 pa.array(different.view(np.int64)), pa.array(e[first].astype(np.int32)),
-                 pa.array(np.bincount(which, n, len(different)).astype(np.int64))],
-                ["block", "word", "ending", "n"])
 
-        for batch in pieces(batches, "text", 1 << 20):
+def _ask(blocks: DataFrame, answers: DataFrame, known: int, tokens: int, off: np.ndarray,
+         parts: int) -> DataFrame:
+    """Answers on sequences one symbol longer than the ``known`` ones, and on the gains and
+    discounts of the longest contexts whose next symbols are known."""
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        line, keys, train = (unpack(block[c][0].as_py(), t) for c, t in (
+            ("line", np.int64), ("keys", np.uint64), ("train", np.int64)))
+        levels = list(read_levels(line, keys, _complete(_answers_of(found), known),
+                                  min(known, DEPTH) + 1))
+        asked = []
+        if known <= DEPTH:
+            new = levels[known]
+            counted = (new.which >= 0) & (train > 0)
+            asked.append((known + 1, new.keys, np.bincount(new.which[counted], minlength=len(new.keys))))
+        if known > 1:
+            context = levels[known - 2]
+            tried = context.sums >= LEAST
+            suffix = levels[known - 3].counts() if known > 2 else tokens
+            gain, mass = gains(suffix, context, levels[known - 1], off)
+            asked += [(gain_of(known - 1), context.keys[tried], gain[tried]),
+                      (mass_of(known - 1), context.keys[tried], mass[tried])]
+        rows = []
+        for kind, keys, own in asked:
+            part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            cuts = np.searchsorted(part, np.arange(parts + 1))
+            rows += [(p, kind, pack(keys[a:b]), pack(own[a:b].astype(np.int64)))
+                     for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+        release_memory()
+        part, kind, keys, own = zip(*rows) if rows else [()] * 4
+        return pa.table([pa.array(part, pa.int32()), pa.array([block["block"][0].as_py()] * len(part), pa.int32()),
+                         pa.array(kind, pa.int32()), pa.array(keys, pa.binary()), pa.array(own, pa.binary())],
+                        ["part", "block", "kind", "keys", "own"])
+
+    asked = (blocks.select("block", "line", "keys", "train").groupBy("block")
+             .cogroup(answers.groupBy("block")).applyInArrow(run, _ASKED))
+    return stored(asked.groupBy("kind", "part").applyInArrow(_add_up, _ANSWERS), "sequence-counts")
+
+
+def _packed(placed: DataFrame) -> DataFrame:
+    """One row for each block: its texts' other columns, and their words as numbers."""
+    def run(texts: pa.Table) -> pa.Table:
+        hashes = [np.zeros(1, np.uint64)]
+        for batch in pieces(texts.to_batches(), "text", 1 << 20):
             found = words(batch.column("text"))
-            counts = np.diff(found.offsets)
-            block = np.repeat(batch.column("block").to_numpy(), counts)
-            train = np.repeat(batch.column("train").to_numpy(zero_copy_only=False), counts)
-            for b in np.unique(block).tolist():
-                own = block == b
-                held.setdefault(b, []).append(
-                    (found.hashes[own], found.endings[own], train[own].astype(np.int64)))
-                size[b] = size.get(b, 0) + int(own.sum())
-                if size[b] >= _FLUSH:
-                    yield flush(b)
-        for b in list(held):
-            yield flush(b)
-
-    return map_batches(placed, run, "block int, word long, ending int, n long")
-
-
-def _gram_counts(texts: DataFrame, alphabet: Alphabet, depth: int,
-                 contexts: np.ndarray) -> pd.DataFrame:
-    """How often each symbol follows each of the ``contexts`` of ``depth`` symbols."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-
-        def counted() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
-        for batch in pieces(batches, "text", 1 << 20):
-            grams = grams_of(*alphabet.sequence(words(batch.column("text"))), alphabet.size, depth)
-            place = np.minimum(np.searchsorted(contexts, grams // alphabet.size), len(contexts) - 1)
-            held.append(grams[contexts[place] == grams // alphabet.size])
-            n += len(held[-1])
-            if n >= 4 * _FLUSH:
-                yield counted()
-                held, n = [], 0
-        if held:
-            yield counted()
-
-    return (map_batches(texts, run, "gram long, n long").groupBy("gram")
-            .agg(F.sum("n").alias("n")).toPandas())
-
-
-def _fit(texts: DataFrame, alphabet: Alphabet) -> Tree:
-    tree = Tree(alphabet.size, alphabet.counts)
-    least = CONTEXT * alphabet.counts.sum()
-    contexts = np.flatnonzero(alphabet.counts >= max(1, least)).astype(np.int64)
-    for depth in range(1, DEPTH + 1):
-        if not len(contexts):
-            break
-        found = _gram_counts(texts, alphabet, depth, contexts)
-        grams, counts = found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-        tree.add_level(grams, counts)
-        contexts = np.sort(grams[counts >= max(1, least)])
-    return tree
+            hashes.append(np.insert(found.hashes, found.offsets[1:], np.uint64(0)))
+        keys, line = np.unique(np.concatenate(hashes), return_inverse=True)
+        sizes = np.diff(np.flatnonzero(line == 0))
+        train = np.concatenate([[0], np.repeat(texts["train"].to_numpy(), sizes)])
+        rows = texts["row"].combine_chunks()
+        kind = pa.list_(pa.field("element", rows.type, nullable=False))
+        out = pa.table([
+            texts["block"][:1].combine_chunks(),
+            pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows, type=kind),
+            *[pa.array([pack(x)], pa.binary()) for x in (
+                line.astype(np.int64), keys, train.astype(np.int64))]],
+            ["block", "rows", "line", "keys", "train"])
+        release_memory()
+        return out
+
+    return placed.groupBy("block").applyInArrow(run, with_fields(
+        placed.select("block", F.array("row").alias("rows")), "line binary, keys binary, train binary"))
 
 
 def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFrame:
@@ -214,64 +250,64 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new and c != text_col]
     rows = df.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), F.col(text_col).alias("text"),
                      F.coalesce(train, F.lit(False)).alias("train"))
-    size = rows.agg(F.sum(F.octet_length("text")).alias("bytes"),
-                    F.count_if("train").alias("texts")).first()
-    blocks = max(1, -(-(size["bytes"] or 0) // BLOCK_BYTES))
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int"))
-
-    same = Window.partitionBy("word")
-    counts = _count_by_block(placed.select("block", "text", "train").repartition("block"))
-    lexicon = stored(counts.repartition("word").select(
-        "block", "word", "ending", F.sum("n").over(same).alias("c"),
-        (F.row_number().over(same.orderBy("block")) == 1).alias("first")), "lexicon")
-    once = lexicon.filter("first and c > 0")
-    total = once.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    tokens = (total["n"] or 0) + size["texts"]
-    base = tokens + total["v"] + (size["texts"] > 0) + 1
-    frequent = F.col("c") >= FREQUENT * tokens
-    alphabet = Alphabet(
-        once.filter(frequent).select("word", "c").toPandas(),
-        once.filter(~frequent).groupBy("ending").agg(
-            F.sum("c").alias("c"), F.count(F.lit(1)).alias("v")).toPandas(), size["texts"])
-    tree = _fit(rows.filter("train").select("text"), alphabet)
-    shared = df.sparkSession.sparkContext.broadcast((alphabet, tree))
-    ends = size["texts"]
-
-    def run(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        alphabet, tree = shared.value
-        known = asked["word"].to_numpy()
-        order = np.argsort(known)
-        known, c = known[order], asked["c"].to_numpy()[order]
-        out = []
-        for batch in pieces(texts.to_batches(), "text", 1 << 20):
-            found = words(batch.column("text"))
-            line, stops = alphabet.sequence(found)
-            seen = np.full(len(line), ends)
-            inner = np.ones(len(line), bool)
-            inner[stops] = False
-            if len(found.hashes):
-                seen[inner] = c[np.searchsorted(known, found.hashes.view(np.int64))]
-            line_p = tree.log_p(grams_of(line, stops, alphabet.size, len(tree.levels)), len(tree.levels))
-            shared_by = alphabet.shared[line]
-            line_p = line_p + np.where(shared_by > 0, np.log((seen + 1) / np.maximum(shared_by, 1)), 0)[1:]
-
-            def by_text(values: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(values, stops[:-1])
-
-            out.append(pa.record_batch([
-                batch.column("row"), pa.array(np.diff(stops)),
-                pa.array(by_text((seen > 0).astype(np.int64)[1:])),
-                pa.array(by_text(np.log10((seen + 1) / base)[1:])),
-                pa.array(by_text(line_p) / np.log(10))],
-                ["row", "n_tokens", "n_known", "base_score", "score"]))
-        return pa.Table.from_batches(out)
-
-    schema = with_fields(placed.select("row"),
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    n_blocks = max(1, -(-(size or 0) // BLOCK_BYTES))
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("row", "text"), F.lit(n_blocks)).cast("int"))
+    spark = df.sparkSession
+    ship_package(spark)
+    blocks = stored(_packed(placed), "word-blocks")
+    answers = spark.createDataFrame([], _ANSWERS)
+    tokens = seen = 0
+    off = [np.zeros(4)]  # by length of the context
+    for known in range(DEPTH + 2):
+        # Spark deletes the shuffle files of finished steps once their plans are collected.
+        spark.sparkContext._jvm.System.gc()
+        found = _ask(blocks, answers, known, tokens, off[-1], n_blocks)
+        answers = answers.unionByName(found) if known else found
+        if known <= DEPTH:
+            total, different, *often = (x or 0 for x in found.filter("kind > 0").agg(
+                *map(F.sum, ("total", "seen", "n1", "n2", "n3", "n4"))).first())
+            if known:
+                off.append(discounts(often))
+            else:
+                tokens, seen = total, different
+
+    def run(block: pa.Table, found: pa.Table) -> pa.Table:
+        line, keys = unpack(block["line"][0].as_py()), unpack(block["keys"][0].as_py(), np.uint64)
+        answers = _complete(_answers_of(found), DEPTH + 1)
+        p = before = None
+        for k, level in enumerate(read_levels(line, keys, answers, DEPTH + 1)):
+            counts = level.counts()
+            if not k:
+                single, known = (counts + 1) / (tokens + seen + 1), counts > 0
+                p = single
+            else:
+                gain, mass = np.zeros((2, len(before.keys)), np.int64)
+                gain[before.sums >= LEAST] = answers[gain_of(k)][0]
+                mass[before.sums >= LEAST] = answers[mass_of(k)][0]
+                after = np.flatnonzero(level.which >= 0)
+                own = before.which[after - 1]
+                after, own = after[gain[own] > 0], own[gain[own] > 0]
+                p = p.copy()
+                p[after] = (counts[after] - off[k][np.minimum(counts[after], 3)]
+                            + mass[own] / _UNIT * p[after]) / before.sums[own]
+            before = level
+        ends = np.flatnonzero(line == 0)
+
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values[1:], ends[:-1])
+
+        out = pa.table([block["rows"].combine_chunks().flatten(), pa.array(np.diff(ends)), pa.array(by_text(known.astype(np.int64))),
+                        pa.array(by_text(np.log10(single))), pa.array(by_text(np.log10(p)))],
+                       ["row", "n_tokens", "n_known", "base_score", "score"])
+        release_memory()
+        return out
+
+    schema = with_fields(blocks.select(F.col("rows")[0].alias("row")),
                          "n_tokens long, n_known long, base_score double, score double")
-    ship_package(df.sparkSession)
-    scored = (placed.select("block", "row", "text").groupBy("block")
-              .cogroup(lexicon.select("block", "word", "c").groupBy("block"))
-              .applyInArrow(run, schema))
+    spark.sparkContext._jvm.System.gc()
+    scored = (blocks.select("block", "rows", "line", "keys").groupBy("block")
+              .cogroup(answers.groupBy("block")).applyInArrow(run, schema))
     return scored.select(
         *[F.col(f"row.`{c}`") for c in scored.schema["row"].dataType.names if c != "_"],
         "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
