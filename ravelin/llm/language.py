@@ -39,14 +39,14 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
 
     They are filled with excerpts of ``excerpt_chars`` characters from the
     documents that come first in a seeded order, twice as many as usually
-    needed.  Rows without text or language are not used.  The sample is bounded by the number of
+    needed.  Equal excerpts count once, and rows without text or language are not used.  The sample is bounded by the number of
     languages, whatever the size of ``labelled``.
     """
     rows = 2 * dictionary_bytes // excerpt_chars
     text = F.substring(F.col(text_col), 1, excerpt_chars)
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"), "text")
     chosen = (labelled.select(F.col(lang_col).alias("lang"), text.alias("text"))
-              .filter("lang is not null and text is not null")
+              .filter("lang is not null and text is not null").distinct()
               .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= rows)
               .orderBy("lang", "place").collect())
     samples: dict[str, list[bytes]] = {}

@@ -28,6 +28,12 @@ def test_odd_texts_and_clashing_columns(spark, sf001):
         assert worded or (found[i].lang_pred, found[i].lang_accepted) == (UNKNOWN, False)
 
 
+def test_copies_of_one_text_do_not_fill_a_dictionary(spark):
+    texts = ["red apples", "green pears", "blue plums", "ripe cherries"]
+    df = documents(spark, texts * 150, lang=["en"] * 600)
+    assert all(t.encode() in language_samples(df)["en"] for t in texts)
+
+
 def test_without_labels_nothing_is_known(spark):
     df = documents(spark, ["some words"], lang=[None])
     assert language_samples(df) == {}
