@@ -21,10 +21,18 @@ LEAST_QUERIES = 64  # and at least, where there are too few blocks for all cores
 
 
 def quantised(vector: Column, scale: int = 64) -> Column:
-    """Components times ``scale``, rounded down; null if any is null or not finite."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    """Components times ``scale``, rounded down; null if any is null or not finite.
+
+    A finite component that does not fit 62 bits is an error.
+    """
+    def whole_number(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0 ** 62, F.floor(scaled)).otherwise(
+            F.raise_error(F.lit("a vector component is too large for whole numbers")).cast("long"))
+
+    whole = F.transform(vector, whole_number)
     fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
-                    & (F.abs(x.cast("double")) * scale < 2.0 ** 31))
+                    & (F.abs(x.cast("double")) < float("inf")))
     return F.when(F.coalesce(fine, F.lit(False)), whole)
 
 
@@ -125,8 +133,8 @@ def _matrix(vectors: pa.ChunkedArray, dims: int) -> np.ndarray:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query.
 
-    Both have an ``id`` (long) and a ``vector`` (array of int); rows with a null
-    take no part.  Returns query_id, rank (from 1), id and score.  Rows with the
+    Both have an ``id`` (long) and a ``vector`` (array of int or long); rows with a
+    null take no part, and scores that may not fit 64 bits are an error.  Returns query_id, rank (from 1), id and score.  Rows with the
     query's own id or another length are left out, equal scores go to the smaller
     id, and a query with fewer than ``k`` other rows gets all.  Repeated query
     rows count once; repeated ids among ``vectors`` are rows like others.
@@ -156,8 +164,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         found = []
         if own.num_rows and asking.num_rows:
             dims = own["dims"][0].as_py()
-            block = Block(own["id"].to_numpy(), _matrix(own["vector"], dims))
-            for q, vector in zip(asking["id"].to_pylist(), _matrix(asking["vector"], dims)):
+            vectors, wanted = _matrix(own["vector"], dims), _matrix(asking["vector"], dims)
+            if np.abs(vectors).max(0).astype(float) @ np.abs(wanted).max(0).astype(float) >= 2.0 ** 63:
+                raise OverflowError("inner products of these vectors may not fit 64 bits")
+            block = Block(own["id"].to_numpy(), vectors)
+            for q, vector in zip(asking["id"].to_pylist(), wanted):
                 ids, scores = block.best(q, vector, k)
                 found.append((np.full(len(ids), q), ids, scores))
         columns = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3

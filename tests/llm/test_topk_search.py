@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from ravelin.llm import topk_search
 from ravelin.llm.topk_search import Block, quantised, top_k
@@ -46,3 +48,13 @@ def test_quantised_rounds_down_and_rejects_what_is_not_finite(spark):
     rows = [([0.5, -0.01],), ([float("nan"), 1.0],), ([None, 1.0],), (None,), ([float("inf")],)]
     df = spark.createDataFrame(rows, "v array<float>")
     assert [r[0] for r in df.select(quantised(df.v)).collect()] == [[32, -1], None, None, None, None]
+
+
+def test_large_components_take_part_unless_scores_overflow(spark):
+    df = spark.createDataFrame([(1, [2.0 ** 25, 1.0]), (2, [1.0, 0.0]), (3, [2.0, 0.0])],
+                               "id long, v array<double>").select("id", quantised(F.col("v")).alias("vector"))
+    found = top_k(df, df.filter("id < 3"), k=1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 2 ** 31 * 128), (2, 1, 1, 2 ** 31 * 64)]
+    huge = spark.createDataFrame([(1, [2 ** 40]), (2, [2 ** 40])], "id long, vector array<long>")
+    with pytest.raises(Exception, match="may not fit 64 bits"):
+        top_k(huge, huge).collect()
