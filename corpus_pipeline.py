@@ -37,10 +37,17 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    groups = near_duplicates(docs)
-    copies = groups.filter("doc != component").select(F.col("doc").alias("doc_id")).distinct()
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Of rows with the same id and text one is kept.  Documents without an id are told
+    apart by their text, and come after all others.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.select(*COLUMNS, F.coalesce(F.col("doc_id").cast("long"), by_text).alias("_key"))
+    groups = near_duplicates(keyed, "_key")
+    copies = groups.filter("doc != component").select(F.col("doc").alias("_key")).distinct()
+    return (keyed.join(copies, "_key", "left_anti").dropDuplicates(["_key", "text"])
+            .select(*COLUMNS))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

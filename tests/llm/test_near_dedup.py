@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import near_dedup
 from ravelin.llm.components import connected_components
 from ravelin.llm.hashing import shingle_sets, words
 from ravelin.llm.near_dedup import near_duplicates
@@ -55,6 +56,15 @@ def test_null_repeated_and_no_ids(spark):
     assert near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_and_of_copies_without_an_id_is_kept(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (2, "d e f"), (None, "d e f"), (None, "g h i"),
+            (None, "g h i"), (3, "x y z"), (3, "other words here")]
+    df = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                               "doc_id long, text string, lang string, source string, n_chars long")
+    found = sorted((r.doc_id or 0, r.text) for r in near_dedup(spark, df, "").collect())
+    assert found == [(0, "g h i"), (1, "a b c"), (2, "d e f"), (3, "other words here"), (3, "x y z")]
+
+
 def test_components_of_random_graphs_and_a_long_chain(spark):
     rng = random.Random(8)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
