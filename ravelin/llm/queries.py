@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import bpe
+from .exact_dedup import exact_groups
 from .interleave import stratified_shards
 from .language import identify_language, language_samples
 from .line_quality import clean_lines, measure
@@ -138,6 +139,13 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce(F.col("doc") == F.col("component"), F.lit(True)).alias("kept"))
 
 
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are equal but for white space, and which one stays."""
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]+", " ")
+    docs = read(spark, data_dir, "documents", "doc_id", "text").select("doc_id", spaced.alias("text"))
+    return exact_groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of noise and repetition in every document, and which are kept."""
     docs = clean_lines(measure(read(spark, data_dir, "documents", "doc_id", "text")))
