@@ -44,28 +44,40 @@ def stop_word_set(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 # ------------------------------------------------------------- occurrences
+def proper_nouns(messages: DataFrame, stop_words: DataFrame, time_col: str = "arrival_time",
+                 pattern: str = PROPER_NOUN_PATTERN, suffix_pattern: str = STEM_SUFFIX_PATTERN,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per kept proper noun: ``record_offset, place, <time_col>, word`` (plus any
+    ``carry`` columns of the message, such as ``channel``).
+
+    A match is dropped when its lower-case form is a stop word; the rest are stemmed,
+    possibly to the empty string.  ``place`` grows in text order.  ``messages`` may be a
+    stream.
+    """
+    tokens = (messages
+              .select("record_offset", time_col, *carry,
+                      F.posexplode(extract_proper_nouns("message", pattern)).alias("place", "_token"))
+              .withColumn("_lower", F.lower("_token")))
+    stops = stop_words.select(F.col("word").alias("_lower"))
+    return tokens.join(stops, "_lower", "left_anti").select(
+        "record_offset", "place", time_col, *carry, stem(F.col("_token"), suffix_pattern).alias("word"))
+
+
 def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
                             time_col: str = "arrival_time",
                             pattern: str = PROPER_NOUN_PATTERN,
                             suffix_pattern: str = STEM_SUFFIX_PATTERN,
                             carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per kept proper noun: ``record_offset, position, <time_col>, word``
-    (plus any ``carry`` columns of the message, such as ``channel``).
+    """The rows of :func:`proper_nouns` with ``position`` instead of ``place``: 1, 2, ...
+    among the kept words of a message.
 
-    A match is dropped when its lower-case form is a stop word; the rest are
-    stemmed (possibly to the empty string) and numbered 1.. in text order.
     The numbers need the words of a message together; Spark leaves that step
     out of queries that do not use ``position``.
     """
-    tokens = (messages
-              .select("record_offset", time_col, *carry,
-                      F.posexplode(extract_proper_nouns("message", pattern)).alias("_pos", "_token"))
-              .withColumn("_lower", F.lower("_token")))
-    stops = stop_words.select(F.col("word").alias("_lower"))
-    order = Window.partitionBy("record_offset").orderBy("_pos")
-    return (tokens.join(stops, "_lower", "left_anti")
-            .select("record_offset", F.row_number().over(order).alias("position"),
-                    time_col, *carry, stem(F.col("_token"), suffix_pattern).alias("word")))
+    kept = proper_nouns(messages, stop_words, time_col, pattern, suffix_pattern, carry)
+    order = Window.partitionBy("record_offset").orderBy("place")
+    return kept.select("record_offset", F.row_number().over(order).alias("position"),
+                       time_col, *carry, "word")
 
 
 def stem_counts(occurrences: DataFrame) -> DataFrame:

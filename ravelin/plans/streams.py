@@ -15,33 +15,18 @@ from ..operators import mentions as ops
 from ..session import scratch_folder
 from ..sources.tables import read_table
 from ..streaming import mentions as mstream
-from ..streaming.ingest import start_feed_ingest
+from ..streaming.ingest import read_messages, start_feed_ingest
 from ..streaming.publish import start_publish
 from ..streaming.sources import require, table_feed
 
-MESSAGE_SCHEMA = ("record_offset bigint, arrival_time timestamp, channel string, "
-                  "sender_id bigint, message string, date timestamp")
-REJECT_SCHEMA = "record_offset bigint, arrival_time timestamp, value string"
-
-
-def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The landed message table written by the ingest stream."""
-    return mstream.read_batches(spark, landed_dir, MESSAGE_SCHEMA)
-
-
-def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    """Feed records the ingest stream set aside."""
-    return mstream.read_batches(spark, quarantine_dir, REJECT_SCHEMA)
-
 
 def feed_ingest_stream(spark: SparkSession, data_dir: str,
                        run_dir: str | None = None) -> DataFrame:
-    """Land the feed as typed messages (quarantine beside it); return them."""
+    """Land the feed as typed messages (quarantine beside them); return them."""
     run_dir = run_dir or scratch_folder(spark, "feed-ingest")
-    q = start_feed_ingest(table_feed(spark, data_dir), f"{run_dir}/landed",
-                          f"{run_dir}/quarantine", f"{run_dir}/checkpoint")
+    q = start_feed_ingest(table_feed(spark, data_dir), f"{run_dir}/landed", f"{run_dir}/checkpoint")
     q.awaitTermination()
-    return read_landed(spark, f"{run_dir}/landed")
+    return read_messages(spark, f"{run_dir}/landed")
 
 
 def feed_publish_stream(spark: SparkSession, data_dir: str,
@@ -64,7 +49,7 @@ def _run_mentions(spark: SparkSession, data_dir: str, purpose: str, time_col: st
                   run_dir: str | None) -> mstream.MentionStreamPaths:
     run_dir = run_dir or scratch_folder(spark, purpose)
     paths = mstream.MentionStreamPaths(
-        state=f"{run_dir}/minute_counts", checkpoint=f"{run_dir}/checkpoint",
+        minutes=f"{run_dir}/minute_counts", checkpoint=f"{run_dir}/checkpoint",
         sliding=f"{run_dir}/sliding" if sliding else None,
         snapshots=f"{run_dir}/snapshots" if snapshots else None)
     q = mstream.start_mention_stream(spark, table_feed(spark, data_dir),
@@ -114,12 +99,12 @@ def mention_leaderboard(spark: SparkSession, feed: DataFrame, stop_words: DataFr
     Refuses to start without a topic, an output folder and a stop-word
     source.  Runs until the input is drained, or for ``run_seconds`` with a
     one-minute trigger, then finishes its batch, stops and returns the top ten
-    of the latest window.  State lives under ``output_dir`` (or ``checkpoint_dir``), so a
-    restart resumes where the last run committed.
+    of the latest window.  State lives in the checkpoint, so a restart resumes where the
+    last run committed.
     """
     require(topic=topic, output_dir=output_dir, stop_words=stop_words_source)
     paths = mstream.MentionStreamPaths(
-        state=f"{output_dir}/minute_counts",
+        minutes=f"{output_dir}/minute_counts",
         checkpoint=checkpoint_dir or f"{output_dir}/checkpoint",
         snapshots=f"{output_dir}/snapshots")
     q = mstream.start_mention_stream(spark, feed, stop_words, paths, "arrival_time",
@@ -128,7 +113,7 @@ def mention_leaderboard(spark: SparkSession, feed: DataFrame, stop_words: DataFr
         q.awaitTermination()
     else:
         stop_after(q, run_seconds)
-    return mstream.latest_top(spark, paths.state, 10)
+    return mstream.latest_top(spark, paths.minutes, 10)
 
 
 def mention_leaderboard_stream(spark: SparkSession, data_dir: str,

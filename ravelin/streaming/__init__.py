@@ -1,8 +1,7 @@
 """Structured Streaming jobs over the message topic.
 
-All jobs share one pattern: a checkpointed source (Kafka, or a watched
-folder of table files) and a ``foreachBatch`` sink whose writes are keyed by
-the micro-batch id or by the output partition they replace.  A batch that
-is re-run after a failure or restart rewrites exactly what it wrote before,
-which together with the source checkpoint gives exactly-once results.
+All jobs read a checkpointed source (Kafka, or a watched folder of table files) and
+keep what they know in Spark's own checkpoint: offsets, state store and the log of the
+file sink.  Where a job writes files itself, a batch that is run again after a failure
+writes the same rows or replaces the same partitions.
 """

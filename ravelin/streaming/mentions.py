@@ -1,24 +1,19 @@
 """Sliding proper-noun counts over the message stream.
 
-Each micro-batch is reduced to per-minute stem counts and stored once under
-``state/batches/batch=<id>/attempt-<uuid>``; a re-run of the same batch finds
-the complete attempt (it has ``_SUCCESS``) and does not write again.  Every
-``compact_every`` batches the counts so far are summed into
-``state/compacted/upto=<id>/attempt-<uuid>``, and readers take the newest
-complete compaction plus the batches after it, so the files read per batch
-stay bounded however long the stream runs.  Nothing in the state is deleted;
-superseded folders are left for a retention policy.
-
-There is no watermark and no in-memory window state: a record that arrives
-late (even days after its time) adds to its own minute, and the windows of
-the hours a batch touched are recomputed from the minute counts and
-rewritten whole in the outputs.  Windows are therefore final-so-far, nothing
-is dropped as late, and a re-run batch never counts twice.
+Spark counts every word by minute in its state store, which is part of the stream's
+checkpoint: after a stop or a failure the counts go on where they were.  Each
+micro-batch hands over the new totals of the minutes that it changed.  They are
+appended to a table of minute counts; totals only grow, so of several rows of a
+minute and word the largest is the current one, and a batch that is run again adds
+nothing new.  The windows of the hours that a batch touched are then written anew.
+
+By default no record is too late: it adds to its own minute, even days after it.
+``forget_after`` bounds the state by dropping minutes, and later records of them,
+that are so far behind the newest record.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -28,181 +23,79 @@ from ..operators import mentions as ops
 
 WINDOW_MINUTES = 30
 SLIDE_MINUTES = 1
-COMPACT_EVERY = 50
-MINUTE_COUNT_SCHEMA = "minute bigint, word string, count bigint"
+MINUTES_PER_DAY = 1_440
 
 
 @dataclass(frozen=True)
 class MentionStreamPaths:
-    """Folders of one mention-stream deployment (all on shared storage)."""
+    """Folders of one mention stream (all on shared storage); they belong together."""
 
-    state: str        # minute-count batches and compactions
-    checkpoint: str   # source offsets and commit log
+    minutes: str      # totals by minute and word, partitioned by day
+    checkpoint: str   # source offsets and the state store
     sliding: str | None = None    # sliding counts, partitioned by window hour
     snapshots: str | None = None  # ranked text snapshots, one folder per window
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """A fully written attempt inside ``folder`` (it holds ``_SUCCESS``)."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return None
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            return path.toString()
-    return None
-
-
-def _numbered(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """Child folders named ``<prefix><number>`` -> their full path."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return {}
-    out = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            out[int(name[len(prefix):])] = status.getPath().toString()
-    return out
-
-
-def write_once(df: DataFrame, folder: str) -> str:
-    """Write ``df`` into a new attempt inside ``folder`` unless a complete one
-    exists; return the complete attempt.  Never overwrites or deletes."""
-    spark = df.sparkSession
-    done = _complete_attempt(spark, folder)
-    if done:
-        return done
-    path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def current_state_paths(spark: SparkSession, state_dir: str) -> list[str]:
-    """Newest complete compaction plus every complete batch written after it."""
-    paths, upto = [], -1
-    for n, folder in sorted(_numbered(spark, f"{state_dir}/compacted", "upto=").items(),
-                            reverse=True):
-        done = _complete_attempt(spark, folder)
-        if done:
-            paths, upto = [done], n
-            break
-    for n, folder in sorted(_numbered(spark, f"{state_dir}/batches", "batch=").items()):
-        if n > upto:
-            done = _complete_attempt(spark, folder)
-            if done:
-                paths.append(done)
-    return paths
-
-
-def batch_paths(spark: SparkSession, folder: str) -> list[str]:
-    """One complete attempt per ``batch=<id>`` folder, in batch order."""
-    paths = []
-    for _, batch_folder in sorted(_numbered(spark, folder, "batch=").items()):
-        done = _complete_attempt(spark, batch_folder)
-        if done:
-            paths.append(done)
-    return paths
-
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of every complete batch written by a write-once stream sink."""
-    paths = batch_paths(spark, folder)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def minute_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Stored ``minute, word, count`` rows (not yet summed across files)."""
-    paths = current_state_paths(spark, state_dir)
-    if not paths:
-        return spark.createDataFrame([], MINUTE_COUNT_SCHEMA)
-    return spark.read.schema(MINUTE_COUNT_SCHEMA).parquet(*paths)
-
-
-def minute_count_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per-minute stem counts summed over everything stored so far."""
-    return (minute_rows(spark, state_dir)
-            .groupBy("minute", "word").agg(F.sum("count").alias("count")))
-
-
-def compact(spark: SparkSession, state_dir: str, batch_id: int) -> str:
-    """Sum the current state into ``compacted/upto=<batch_id>``, sorted by
-    minute so that readers' minute-range filters skip row groups."""
-    table = minute_count_table(spark, state_dir)
-    return write_once(table.repartitionByRange("minute").sortWithinPartitions("minute"),
-                      f"{state_dir}/compacted/upto={batch_id}")
-
-
-def _windows_for_hours(minutes: DataFrame, hours: list[int]) -> DataFrame:
+def count_by_minute(feed: DataFrame, stop_words: DataFrame, time_col: str = "arrival_time",
+                    forget_after: str | None = None) -> DataFrame:
+    """``minute, word, count`` of a feed, which may be a stream (minutes since 1970)."""
+    words = ops.proper_nouns(ops.valid_messages(ops.decode_feed(feed)), stop_words, time_col)
+    words = words.where(F.col(time_col).isNotNull())
+    if forget_after:
+        words = words.withWatermark(time_col, forget_after)
+    return (words.groupBy(F.window(time_col, "1 minute").alias("minute"), "word")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(ops.minute_of(F.col("minute.start")).alias("minute"), "word", "count"))
+
+
+def minute_totals(spark: SparkSession, minutes_dir: str) -> DataFrame:
+    """Current ``minute, word, count`` rows of a table of minute counts."""
+    table = spark.read.schema("minute bigint, word string, count bigint, day bigint").parquet(minutes_dir)
+    return table.groupBy("day", "minute", "word").agg(F.max("count").alias("count"))
+
+
+def _windows_for_hours(totals: DataFrame, hours: list[int]) -> DataFrame:
     """Final sliding counts of every window ending inside ``hours``."""
     # Minutes feeding those windows lie in [hour start - window, hour end).
     back = WINDOW_MINUTES // 60 + 1
-    lookback = sorted({h - k for h in hours for k in range(0, back + 1)})
-    lo, hi = lookback[0] * 60, (max(hours) + 1) * 60
-    relevant = minutes.where(F.col("minute").between(lo, hi)
-                             & F.floor(F.col("minute") / 60).isin(lookback))
-    counts = ops.expand_to_windows(
-        relevant.groupBy("minute", "word").agg(F.sum("count").alias("count")),
-        WINDOW_MINUTES, SLIDE_MINUTES)
+    sources = sorted({h - k for h in hours for k in range(back + 1)})
+    relevant = totals.where(F.col("day").isin(sorted({h // 24 for h in sources}))
+                            & F.floor(F.col("minute") / 60).isin(sources))
+    counts = ops.expand_to_windows(relevant, WINDOW_MINUTES, SLIDE_MINUTES)
     return counts.where(F.floor(F.unix_seconds("window_end") / 3600).isin(hours))
 
 
 def start_mention_stream(spark: SparkSession, feed: DataFrame, stop_words: DataFrame,
                          paths: MentionStreamPaths, time_col: str = "arrival_time",
                          available_now: bool = True, interval: str = "1 minute",
-                         compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Start the incremental job; ``time_col`` is ``arrival_time`` or ``date``.
-
-    Per batch: decode, extract stems, count per minute and append; then
-    rewrite the sliding counts and/or snapshots of the affected hours.
-    """
-    stops = stop_words.persist()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        messages = ops.valid_messages(ops.decode_feed(batch))
-        occ = ops.proper_noun_occurrences(messages, stops, time_col)
-        per_minute = ops.minute_counts(occ, time_col).persist()
+                         forget_after: str | None = None) -> StreamingQuery:
+    """Start the incremental job; ``time_col`` is ``arrival_time`` or ``date``."""
+
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("day", F.floor(F.col("minute") / MINUTES_PER_DAY)).persist()
         try:
-            write_once(per_minute.sortWithinPartitions("minute"),
-                       f"{paths.state}/batches/batch={batch_id}")
-            # Hours whose windows changed: a minute m feeds windows ending
-            # at m+1 .. m+30, i.e. its own hour and possibly the next.
-            touched = per_minute.select(F.explode(F.array(
-                F.floor(F.col("minute") / 60).cast("bigint"),
-                F.floor((F.col("minute") + WINDOW_MINUTES) / 60).cast("bigint")))
-                .alias("h")).distinct()
-            hours = sorted(r.h for r in touched.collect())  # bounded: hours spanned
+            changed.write.mode("append").partitionBy("day").parquet(paths.minutes)
+            # A minute m feeds windows ending at m+1 .. m+30: its own hour and perhaps the next.
+            touched = changed.select(F.explode(F.array(*[
+                F.floor((F.col("minute") + m) / 60) for m in (0, WINDOW_MINUTES)])).alias("hour")).distinct()
+            hours = sorted(r.hour for r in touched.collect())  # bounded: hours spanned
         finally:
-            per_minute.unpersist()
-        if (batch_id + 1) % compact_every == 0:
-            compact(spark, paths.state, batch_id)
-        if not hours:
+            changed.unpersist()
+        if not hours or not (paths.sliding or paths.snapshots):
             return
-        windows = _windows_for_hours(minute_rows(spark, paths.state), hours).persist()
+        windows = _windows_for_hours(minute_totals(spark, paths.minutes), hours).persist()
         try:
             if paths.sliding:
-                (windows.withColumn("window_hour",
-                                    F.floor(F.unix_seconds("window_end") / 3600)
-                                    .cast("bigint"))
+                (windows.withColumn("window_hour", F.floor(F.unix_seconds("window_end") / 3600))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("window_hour").parquet(paths.sliding))
             if paths.snapshots:
-                ops.write_snapshots(ops.snapshot_lines(ops.rank_in_window(windows)),
-                                    paths.snapshots)
+                ops.write_snapshots(ops.snapshot_lines(ops.rank_in_window(windows)), paths.snapshots)
         finally:
             windows.unpersist()
 
-    writer = (feed.writeStream.foreachBatch(process)
+    counts = count_by_minute(feed, stop_words, time_col, forget_after)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
@@ -216,8 +109,7 @@ def read_sliding(spark: SparkSession, sliding_dir: str) -> DataFrame:
     ).parquet(sliding_dir).drop("window_hour")
 
 
-def latest_top(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
+def latest_top(spark: SparkSession, minutes_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` of the window closing at the first minute after the newest
     counted minute: ``rank, word, count, window_end``."""
-    return ops.latest_top_from_minutes(minute_count_table(spark, state_dir), k,
-                                       WINDOW_MINUTES)
+    return ops.latest_top_from_minutes(minute_totals(spark, minutes_dir), k, WINDOW_MINUTES)

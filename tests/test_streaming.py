@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +15,7 @@ from ravelin.plans import mentions as batch
 from ravelin.plans import messages as batch_messages
 from ravelin.plans import streams
 from ravelin.streaming import mentions as mstream
-from ravelin.streaming.ingest import start_feed_ingest
+from ravelin.streaming.ingest import read_messages, read_quarantine, start_feed_ingest
 from ravelin.streaming.publish import start_publish
 from ravelin.streaming.sources import table_feed
 
@@ -47,11 +50,11 @@ def _stage(tmp_path, src, name, order, parts=3):
 
 def test_ingest_resumes_exactly_once(spark, sf0001, tmp_path):
     release, feed_dir = _stage(tmp_path, sf0001, "feed_records", "record_offset")
-    out = tmp_path / "out"
+    landed = str(tmp_path / "landed")
 
     def run():
-        q = start_feed_ingest(table_feed(spark, feed_dir, max_files_per_trigger=1),
-                              str(out / "landed"), str(out / "quarantine"), str(out / "ckpt"))
+        q = start_feed_ingest(table_feed(spark, feed_dir, max_files_per_trigger=1), landed,
+                              str(tmp_path / "ckpt"))
         q.awaitTermination()
 
     release[0]()
@@ -59,64 +62,81 @@ def test_ingest_resumes_exactly_once(spark, sf0001, tmp_path):
     run()
     release[2]()
     run()  # restart: only the new file is read
-    landed = streams.read_landed(spark, str(out / "landed"))
-    assert rows_of(landed) == rows_of(batch.messages_decode(spark, sf0001))
-    quarantine = streams.read_quarantine(spark, str(out / "quarantine"))
-    assert rows_of(quarantine) == rows_of(batch.feed_rejects(spark, sf0001))
+    _forget_last_commit(tmp_path / "ckpt")
+    run()  # the last batch runs again
+    assert rows_of(read_messages(spark, landed)) == rows_of(batch.messages_decode(spark, sf0001))
+    assert rows_of(read_quarantine(spark, landed)) == rows_of(batch.feed_rejects(spark, sf0001))
+
+
+def _forget_last_commit(checkpoint) -> None:
+    """As after a failure between a batch's output and its commit: a restart runs it again."""
+    commits = checkpoint / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if (commits / name).exists():
+            os.remove(commits / name)
 
 
 @pytest.mark.parametrize("time_col", ["arrival_time", "date"])
 def test_sliding_stream_equals_batch(spark, sf0001, tmp_path, time_col):
+    """Three batches, a stop and restart before the last, which then runs once more."""
     release, feed_dir = _stage(tmp_path, sf0001, "feed_records", "record_offset")
-    paths = mstream.MentionStreamPaths(state=str(tmp_path / "state"),
+    paths = mstream.MentionStreamPaths(minutes=str(tmp_path / "minutes"),
                                        checkpoint=str(tmp_path / "ckpt"),
                                        sliding=str(tmp_path / "sliding"),
                                        snapshots=(str(tmp_path / "snap")
                                                   if time_col == "arrival_time" else None))
     stops = batch.stop_word_set(spark, sf0001)
-    for r in release[:2]:
-        r()
-    release = [release[2]]
-    for r in [lambda: None] + release:
-        r()
+
+    def run():
         q = mstream.start_mention_stream(
-            spark, table_feed(spark, feed_dir, max_files_per_trigger=1), stops, paths, time_col,
-            compact_every=2)
+            spark, table_feed(spark, feed_dir, max_files_per_trigger=1), stops, paths, time_col)
         q.awaitTermination()
-    # Batches 0 and 1 were compacted; batch 2 is read beside the compaction.
-    state = mstream.current_state_paths(spark, paths.state)
-    assert len(state) == 2 and "/compacted/upto=1/" in state[0] and "/batch=2/" in state[1]
+
+    release[0]()
+    release[1]()
+    run()
+    release[2]()
+    run()
+    _forget_last_commit(tmp_path / "ckpt")
+    run()
+    assert any((tmp_path / "ckpt" / "state").iterdir())  # counts are in Spark's state store
     occ = ops.proper_noun_occurrences(batch.messages_decode(spark, sf0001), stops, time_col)
+    assert rows_of(mstream.minute_totals(spark, paths.minutes).drop("day")) == rows_of(
+        ops.minute_counts(occ, time_col))
     expected = ops.sliding_counts(occ, time_col)
     assert rows_of(mstream.read_sliding(spark, paths.sliding)) == rows_of(expected)
     if time_col == "arrival_time":
         lines = ops.snapshot_lines(ops.rank_in_window(expected))
         assert rows_of(ops.read_snapshots(spark, paths.snapshots)) == rows_of(lines)
-        top = mstream.latest_top(spark, paths.state)
+        top = mstream.latest_top(spark, paths.minutes)
         assert rows_of(top) == rows_of(batch.mentions_latest_top10(spark, sf0001))
 
 
-def test_replayed_batch_is_not_counted_twice(spark, sf0001, tmp_path):
-    release, feed_dir = _stage(tmp_path, sf0001, "feed_records", "record_offset", parts=2)
-    for r in release:
-        r()
-    paths = mstream.MentionStreamPaths(state=str(tmp_path / "state"),
-                                       checkpoint=str(tmp_path / "ckpt"),
-                                       sliding=str(tmp_path / "sliding"))
-    stops = batch.stop_word_set(spark, sf0001)
-    q = mstream.start_mention_stream(spark, table_feed(spark, feed_dir), stops, paths)
-    q.awaitTermination()
-    # Forget the commit of the last batch: the restart re-runs it.
-    commits = tmp_path / "ckpt" / "commits"
-    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
-    os.remove(commits / str(last))
-    crc = commits / f".{last}.crc"
-    if crc.exists():
-        os.remove(crc)
-    q = mstream.start_mention_stream(spark, table_feed(spark, feed_dir), stops, paths)
-    q.awaitTermination()
-    assert rows_of(mstream.read_sliding(spark, paths.sliding)) == rows_of(
-        batch.mentions_sliding(spark, sf0001))
+def _post(offset, arrival, text):
+    """A made-up feed record."""
+    return {"record_offset": offset, "kafka_partition": 0, "arrival_time": dt.datetime.fromisoformat(arrival),
+            "value": json.dumps({"channel": "c", "sender_id": 1, "message": text, "date": None})}
+
+
+@pytest.mark.parametrize("forget_after, late", [(None, 2), ("1 hour", 1)])
+def test_late_record_joins_its_windows(spark, tmp_path, forget_after, late):
+    """A word a day late raises the count of its old minute, unless the stream may forget it."""
+    files = [[_post(0, "2026-02-03T10:00:10", "Москва")], [_post(1, "2026-02-04T12:00:00", "Казань")],
+             [_post(2, "2026-02-03T10:00:50", "Москва")]]
+    paths = mstream.MentionStreamPaths(str(tmp_path / "minutes"), str(tmp_path / "ckpt"), str(tmp_path / "sliding"))
+    stops = spark.createDataFrame([("это",)], "word string")
+    (tmp_path / "feed").mkdir()
+    for i, rows in enumerate(files):
+        table = pa.Table.from_pylist(rows).cast(pa.schema([
+            ("record_offset", pa.int64()), ("kafka_partition", pa.int32()),
+            ("arrival_time", pa.timestamp("us", "UTC")), ("value", pa.string())]))
+        pq.write_table(table, str(tmp_path / "feed" / f"feed_records-{i}.parquet"))
+        q = mstream.start_mention_stream(spark, table_feed(spark, str(tmp_path / "feed")), stops, paths,
+                                         forget_after=forget_after)
+        q.awaitTermination()
+    found = mstream.read_sliding(spark, paths.sliding).where("word = 'Москв'")
+    assert [r["count"] for r in found.collect()] == [late] * 30
 
 
 def test_publish_resumes_without_duplicates(spark, sf0001, tmp_path):
