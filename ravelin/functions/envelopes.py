@@ -33,8 +33,9 @@ def with_decoded_envelope(df: DataFrame, value_col: str = "value") -> DataFrame:
     null, empty, an array or an object are not valid.  ``channel`` is kept
     only when it is a string, ``sender_id`` only when it is an integer and
     ``date`` is the parsed instant or null.  Of a repeated key the last value
-    counts, if the session allows repeated keys as ``build_session`` does.
+    counts, as for most JSON readers; the session is set to allow that.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Inside an array with a known second element, text after the object shows up:
     # the array then does not parse, or the second element is another one.
     mark = f"md5(`{value_col}`)"

@@ -83,7 +83,7 @@ def mentions_tumbling_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mentions_snapshots(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
-    """Write one ranked text snapshot per non-empty window; return its lines.
+    """Write one ranked text snapshot per non-empty window; return the lines as written.
 
     Lines are ``word, count`` in rank order, one folder per window end
     (``window_epoch=<epoch seconds>``), inside a new run folder of
@@ -92,5 +92,6 @@ def mentions_snapshots(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or scratch_folder(spark, "snapshots")
     lines = ops.snapshot_lines(mentions_window_ranked(spark, data_dir))
-    ops.write_snapshots(lines, new_run_path(out_dir))
-    return lines
+    run = new_run_path(out_dir)
+    ops.write_snapshots(lines, run)
+    return ops.read_snapshots(spark, run)

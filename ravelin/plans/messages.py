@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import messages as ops
-from ..session import scratch_folder
+from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path
 from ..sources.tables import read_table
 
+POSTS_AT_ONCE = 1_000_000  # of one channel
+
 
 def messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """``post_id, value`` envelope of every archived post."""
@@ -16,24 +18,23 @@ def messages_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_batch(records: DataFrame, fmt: str, options: dict[str, str],
-                  path: str | None = None) -> None:
-    """Write records to a sink: ``kafka`` (value only, no key) or a new file
-    folder ``path`` (never an existing one).
-
-    Rows are written sorted by channel and sequence, so each task publishes a
-    contiguous run of one channel's posts in order.
+                  path: str | None = None, posts_at_once: int = POSTS_AT_ONCE) -> None:
+    """Publish every channel's posts in order: to ``kafka`` (value only, no key) or a new
+    file folder ``path`` (never an existing one).
+
+    A channel's posts go out in portions of ``posts_at_once``, one after the other, and
+    one task writes a channel's portion.  So no later post can overtake an earlier one,
+    and no task has to write a whole channel.  ``records`` is read once for each portion:
+    pass stored rows.
     """
-    ordered = records.sortWithinPartitions("channel", "seq")
-    if fmt == "kafka":
-        writer = ordered.select("value").write.format("kafka")
-        for k, v in options.items():
-            writer = writer.option(k, v)
-        writer.save()
-        return
-    writer = ordered.write.mode("errorifexists").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(path)
+    last = records.agg(F.max("seq")).first()[0] or 1
+    for start in range(1, last + 1, posts_at_once):
+        portion = (records.where(F.col("seq").between(start, start + posts_at_once - 1))
+                   .repartition("channel").sortWithinPartitions("channel", "seq"))
+        if fmt == "kafka":
+            portion = portion.select("value")
+        writer = portion.write.format(fmt).options(**options)
+        writer.mode("append" if fmt == "kafka" or start > 1 else "errorifexists").save(path)
 
 
 def messages_backfill(spark: SparkSession, data_dir: str, sink_format: str = "parquet",
@@ -47,7 +48,7 @@ def messages_backfill(spark: SparkSession, data_dir: str, sink_format: str = "pa
     channels.  With a file sink each replay is a new
     run folder inside ``sink_path`` and the rows are read back from it.
     """
-    records = ops.replay_order(read_table(spark, data_dir, "channel_posts"), channels)
+    records = stored(ops.replay_order(read_table(spark, data_dir, "channel_posts"), channels), "replay")
     if sink_format == "kafka":
         publish_batch(records, "kafka", sink_options or {})
         return records

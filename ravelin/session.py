@@ -26,7 +26,6 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.variant.allowDuplicateKeys": "true",  # as most JSON readers do
     "spark.ui.enabled": "false",
 }
 

@@ -100,3 +100,9 @@ def test_times_are_written_in_utc_across_a_clock_change(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == ["2026-03-08 02:30:00+00:00", "2026-03-08 03:30:00+00:00",
                      "1970-01-01 00:00:00+00:00", "1969-12-31 23:59:59+00:00"]
+
+
+def test_repeated_keys_decode_in_any_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    df = spark.createDataFrame([('{"message": "one", "message": "two"}',)], "value string")
+    assert [r.message for r in with_decoded_envelope(df).where("valid").collect()] == ["two"]

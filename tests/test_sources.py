@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ravelin.operators import recommend as rec
 from ravelin.plans import reviews as plans
-from ravelin.sources.outputs import latest_run, write_run
+from ravelin.sources.outputs import latest_run, read_latest, write_run
 from ravelin.sources.product_literals import read_literal_records
 from ravelin.sources.ratings import read_ratings
 
@@ -54,6 +56,19 @@ def test_runs_never_replace_each_other(spark, tmp_path):
     assert latest_run(spark, str(tmp_path / "missing")) is None
 
 
+def test_unfinished_run_is_not_the_current_one(spark, tmp_path):
+    out = tmp_path / "t"
+    write_run(spark.createDataFrame([(1,)], "x int"), str(out))
+    assert [r.x for r in read_latest(spark, str(out)).collect()] == [1]
+    cut_off = write_run(spark.createDataFrame([(2,)], "x int"), str(out))
+    (out / cut_off.rsplit("/", 1)[1] / "_SUCCESS").unlink()  # as if its job had died
+    assert [r.x for r in read_latest(spark, str(out)).collect()] == [1]
+    write_run(spark.createDataFrame([(3,)], "x int"), str(out))
+    assert [r.x for r in read_latest(spark, str(out)).collect()] == [3]
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, str(tmp_path / "missing"))
+
+
 def test_review_json_lines(spark, tmp_path):
     # Made-up review dump lines with extra keys, a missing rating and a null asin.
     (tmp_path / "reviews.json").write_text(
