@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import recommend as rec
+from ..operators import model_updates as updates, recommend as rec
 from ..operators.factors import predict_from_factors
 from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path, write_run
@@ -247,6 +247,18 @@ def item_cf_stored_model_scoring(spark: SparkSession, data_dir: str,
                  F.sqrt(F.avg(F.pow(F.col("rating") - mean, 2))).alias("baseline_rmse")))
 
 
+def item_cf_model_update(spark: SparkSession, data_dir: str,
+                         model_dir: str | None = None) -> DataFrame:
+    """Fit a model on the older four fifths of the ratings, bring it up to date with the
+    newer ones, and show how each edge changed."""
+    raw = _raw(spark, data_dir).where(F.col("rating").isNotNull())
+    is_old = F.col("rated_at") <= F.lit(rec.split_time(raw)).cast("long")
+    model_dir = model_dir or scratch_folder(spark, "updated-model")
+    first, second = new_run_path(model_dir), new_run_path(model_dir)
+    old = updates.build_updatable_model(raw.where(is_old), first, NEIGHBOURS)
+    return updates.compare_edges(old, updates.update_model(spark, first, raw.where(~is_old), second))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best products that each reviewer has not reviewed, with their titles.
 

@@ -169,3 +169,37 @@ _FULL_MODEL = (RECOMMENDER_CTES
 
 ITEM_CF_MODEL_BUILD_SQL = _FULL_MODEL + "SELECT * FROM edges"
 ITEM_CF_RECOMMENDATIONS_SQL = _FULL_MODEL + "SELECT * FROM recommend WHERE rank <= 20"
+
+#: Edges of a model of the ratings up to the time that four fifths of them do not pass,
+#: next to those of a model of all ratings.
+ITEM_CF_MODEL_UPDATE_SQL = """
+WITH rated AS (
+    SELECT *, row_number() OVER (ORDER BY rated_at) <= ceil(0.8 * count(*) OVER ()) AS head
+    FROM movie_ratings WHERE rating IS NOT NULL),
+events AS (
+    SELECT 'new' AS model, user_id, movie_id, rating, rated_at FROM rated
+    UNION ALL
+    SELECT 'old', user_id, movie_id, rating, rated_at FROM rated
+    WHERE rated_at <= (SELECT max(rated_at) FROM rated WHERE head)),
+latest AS (
+    SELECT * FROM events QUALIFY row_number() OVER (
+        PARTITION BY model, user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1),
+norms AS (
+    SELECT model, movie_id, sqrt(sum(rating * rating)) AS norm FROM latest GROUP BY ALL),
+dots AS (
+    SELECT a.model, a.movie_id AS p1, b.movie_id AS p2, sum(a.rating * b.rating) AS dot
+    FROM latest a JOIN latest b
+      ON a.model = b.model AND a.user_id = b.user_id AND a.movie_id < b.movie_id
+    GROUP BY ALL),
+sims AS (
+    SELECT d.model, p1, p2, (dot / m.norm) / n.norm AS sim
+    FROM dots d JOIN norms m ON m.model = d.model AND m.movie_id = p1
+                JOIN norms n ON n.model = d.model AND n.movie_id = p2
+    WHERE m.norm <> 0 AND n.norm <> 0),
+edges AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY model, p1 ORDER BY sim DESC) AS INTEGER) AS rank
+    FROM sims QUALIFY rank <= 20)
+SELECT p1, p2, o.sim AS old_sim, o.rank AS old_rank, n.sim, n.rank
+FROM (SELECT * FROM edges WHERE model = 'old') o
+FULL JOIN (SELECT * FROM edges WHERE model = 'new') n USING (p1, p2)
+"""
