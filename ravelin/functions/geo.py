@@ -37,3 +37,15 @@ def haversine_m(lat1: Column | str, lon1: Column | str,
     h = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
     ok = _valid_lat(lat1) & _valid_lat(lat2) & _valid_lon(lon1) & _valid_lon(lon2)
     return F.when(ok, 2.0 * radius_m * F.asin(F.sqrt(h)))
+
+
+def grid_cube(latitude: Column | str, longitude: Column | str, edge_m: float,
+              radius_m: float = EARTH_RADIUS_M) -> Column:
+    """``x, y, z`` of the cube with edges of ``edge_m`` metres that a point on the globe is in.
+
+    A straight line is never longer than the way over the surface, so points within
+    ``edge_m`` of each other are in the same or in touching cubes.
+    """
+    phi, lam = F.radians(latitude), F.radians(longitude)
+    axes = {"x": F.cos(phi) * F.cos(lam), "y": F.cos(phi) * F.sin(lam), "z": F.sin(phi)}
+    return F.struct(*[F.floor(value * (radius_m / edge_m)).alias(name) for name, value in axes.items()])

@@ -80,6 +80,22 @@ def proper_noun_occurrences(messages: DataFrame, stop_words: DataFrame,
                        time_col, *carry, "word")
 
 
+def full_names(messages: DataFrame, stop_words: DataFrame, pattern: str = PROPER_NOUN_PATTERN,
+               suffix_pattern: str = STEM_SUFFIX_PATTERN) -> DataFrame:
+    """``name``: two kept proper nouns in a row with only spaces between them, as their stems.
+
+    Three words in a row are two names.
+    """
+    runs = F.explode(F.regexp_extract_all("message", F.lit(f"{pattern}(?: +{pattern})+"), 0))
+    words = messages.select(runs.alias("_run")).select(F.split("_run", " +").alias("_words"))
+    pairs = words.select(F.inline(F.arrays_zip(
+        F.slice("_words", 1, F.size("_words") - 1).alias("first"), F.slice("_words", 2, F.size("_words") - 1).alias("second"))))
+    for name in ("first", "second"):
+        stops = stop_words.select(F.col("word").alias("_lower"))
+        pairs = pairs.join(stops, F.lower(name) == F.col("_lower"), "left_anti")
+    return pairs.select(F.concat_ws(" ", *[stem(F.col(c), suffix_pattern) for c in ("first", "second")]).alias("name"))
+
+
 def stem_counts(occurrences: DataFrame) -> DataFrame:
     """Total occurrences per stem: ``word, count``."""
     return occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("count"))

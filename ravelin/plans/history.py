@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions.envelopes import with_decoded_envelope
 from ..operators import mentions as ops
+from ..operators.heavy_hitters import frequent_values, summarise
 from ..operators.messages import encode_posts
 from ..operators.recommend import pair_dots
 from ..session import stored
@@ -55,3 +56,13 @@ def name_comentions(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(held.toDF("word1", "n1"), "word1").join(held.toDF("word2", "n2"), "word2")
             .select("word1", "word2", "n_messages",
                     (F.col("n_messages") / F.sqrt(F.col("n1").cast("double") * F.col("n2"))).alias("sim")))
+
+
+def frequent_full_names(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+    """``name, count_low, count_high`` of two-word names that make up over ``share`` of all.
+
+    The true count lies inside the bounds, which are at most ``share`` of all names apart.
+    """
+    names = ops.full_names(message_history(spark, data_dir), stop_word_set(spark, data_dir))
+    found = frequent_values(summarise(names, "name", size=round(2 / share)), share)
+    return found.withColumnRenamed("value", "name")

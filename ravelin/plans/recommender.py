@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import model_updates as updates, recommend as rec
+from ..operators.audience import daily_summaries, trailing_audience
 from ..operators.factors import predict_from_factors
 from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path, write_run
@@ -259,6 +260,12 @@ def item_cf_model_update(spark: SparkSession, data_dir: str,
     return updates.compare_edges(old, updates.update_model(spark, first, raw.where(~is_old), second))
 
 
+def rating_audience(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Ratings, users and movies of the last ``days`` days, day by day, from stored daily
+    summaries."""
+    return trailing_audience(stored(daily_summaries(_raw(spark, data_dir)), "audience"), days)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best products that each reviewer has not reviewed, with their titles.
 

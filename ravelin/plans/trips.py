@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import stations, trips as ops
+from ..operators import catchment, stations, trips as ops
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 #: Columns of a CSV trip export (header names with spaces) and their types.
@@ -91,3 +91,8 @@ def trip_distance_report(spark: SparkSession, data_dir: str,
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each station is in the network of one-way trips."""
     return stations.station_importance(_trips(spark, data_dir))
+
+
+def station_catchment(spark: SparkSession, data_dir: str, metres: float = 500) -> DataFrame:
+    """Trips that start and end, and other stations, within walking distance of each station."""
+    return catchment.station_catchment(_trips(spark, data_dir), metres)

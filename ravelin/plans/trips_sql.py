@@ -50,3 +50,31 @@ SELECT (SELECT count(*) FROM bike_trips) AS total_trips,
        quantile_disc(DistanceMeters, 0.5) AS median_m
 FROM distances
 """
+
+#: Every station with every point, within 500 m.
+STATION_CATCHMENT_SQL = """
+WITH points AS (
+    SELECT * FROM (
+        SELECT start_station_id AS id, start_station_latitude AS lat, start_station_longitude AS lon,
+               1 AS s, 0 AS e FROM bike_trips
+        UNION ALL
+        SELECT end_station_id, end_station_latitude, end_station_longitude, 0, 1 FROM bike_trips) p
+    WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+stations AS (
+    SELECT id, lat, lon FROM points WHERE id IS NOT NULL GROUP BY id, lat, lon
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, lat, lon) = 1),
+places AS (SELECT lat, lon, sum(s) AS s, sum(e) AS e FROM points GROUP BY lat, lon),
+near_trips AS (
+    SELECT a.id, sum(p.s) AS s, sum(p.e) AS e FROM stations a JOIN places p
+    ON 2 * 6371008.8 * asin(sqrt(power(sin(radians(p.lat - a.lat) / 2), 2)
+       + cos(radians(a.lat)) * cos(radians(p.lat)) * power(sin(radians(p.lon - a.lon) / 2), 2))) <= 500
+    GROUP BY a.id),
+near_stations AS (
+    SELECT a.id, count(*) - 1 AS n FROM stations a JOIN stations p
+    ON 2 * 6371008.8 * asin(sqrt(power(sin(radians(p.lat - a.lat) / 2), 2)
+       + cos(radians(a.lat)) * cos(radians(p.lat)) * power(sin(radians(p.lon - a.lon) / 2), 2))) <= 500
+    GROUP BY a.id)
+SELECT id AS station_id, lat AS latitude, lon AS longitude, s::BIGINT AS starts_near,
+       e::BIGINT AS ends_near, n AS stations_near
+FROM stations JOIN near_trips USING (id) JOIN near_stations USING (id)
+"""
