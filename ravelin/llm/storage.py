@@ -28,8 +28,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read the stored rows, so they neither repeat the work nor
     depend on the executors that did it.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    spark, key = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = scratch_folder(spark, purpose), spark.conf.get(key)
+    spark.conf.set(key, "true")  # the shuffle files of this step are not needed after it
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(key, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -30,6 +30,7 @@ DEPTH = 3
 LEAST = 20  # occurrences of a context that is tried
 DIVERGENCE = 1.0  # least gain of a context, in nats for each next symbol it has seen
 BLOCK_BYTES = 8 << 20
+SPARE_BITS = 20
 _UNIT = 1 << 20  # fractions are added as whole numbers of 1 / _UNIT, exact in any order
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = "part int, block int, kind int, keys binary, own binary"
@@ -50,6 +51,26 @@ def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).reshape(n)
 
 
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Rising numbers, as their differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    """The numbers that :func:`pack_sorted` was given."""
+    return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
+
+
+def key_mask(tokens: int) -> np.uint64:
+    """The leading bits of a hash that tell the word sequences of ``tokens`` tokens apart.
+
+    A sequence shares them with any other one with a probability below 2 ** -SPARE_BITS,
+    whatever the size of the corpus.  All bits of words are kept.
+    """
+    bits = min(64, -(-(tokens.bit_length() + SPARE_BITS) // 8) * 8)
+    return np.uint64((1 << 64) - (1 << (64 - bits)))
+
+
 def gain_of(length: int) -> int:
     """The kind of question for the gains of contexts; counts have their length as kind."""
     return -2 * length
@@ -88,7 +109,8 @@ class Level(NamedTuple):
             np.zeros(len(self.which), np.int64)
 
 
-def read_levels(line: np.ndarray, keys: np.ndarray, answers: dict, length: int) -> Iterator[Level]:
+def read_levels(line: np.ndarray, keys: np.ndarray, answers: dict, length: int,
+                mask: np.uint64) -> Iterator[Level]:
     """The levels of sequences of 1 to ``length`` symbols; all but the last need answers.
 
     ``line`` holds places in ``keys``; 0 is the end of a text and the start of the next.
@@ -104,7 +126,7 @@ def read_levels(line: np.ndarray, keys: np.ndarray, answers: dict, length: int)
     for k in range(2, length + 1):
         frequent = np.flatnonzero((level.counts()[:-1] >= LEAST) & (inside[1:] >= k - 1)) + 1
         longer = mix(hashes[frequent - 1] * _FACTOR + symbols[frequent])
-        found, at, own = np.unique(longer, return_index=True, return_inverse=True)
+        found, at, own = np.unique(longer & mask, return_index=True, return_inverse=True)
         hashes = np.zeros(len(line), np.uint64)
         hashes[frequent] = longer
         which = np.full(len(line), -1, np.int32)
@@ -151,7 +173,7 @@ def _complete(answers: dict, length: int) -> dict:
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Sum the blocks' values of each key of one part and kind; answer every block."""
-    keys = [unpack(k, np.uint64) for k in asked["keys"].to_pylist()]
+    keys = [unpack_sorted(k) for k in asked["keys"].to_pylist()]
     own = np.concatenate([unpack(v) for v in asked["own"].to_pylist()])
     bounds = np.cumsum([0, *map(len, keys)])
     _, at, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -180,7 +202,7 @@ def _ask(blocks: DataFrame, answers: DataFrame, known: int, tokens: int, off: np
         line, keys, train = (unpack(block[c][0].as_py(), t) for c, t in (
             ("line", np.int64), ("keys", np.uint64), ("train", np.int64)))
         levels = list(read_levels(line, keys, _complete(_answers_of(found), known),
-                                  min(known, DEPTH) + 1))
+                                  min(known, DEPTH) + 1, key_mask(tokens)))
         asked = []
         if known <= DEPTH:
             new = levels[known]
@@ -197,7 +219,7 @@ def _ask(blocks: DataFrame, answers: DataFrame, known: int, tokens: int, off: np
         for kind, keys, own in asked:
             part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(part, np.arange(parts + 1))
-            rows += [(p, kind, pack(keys[a:b]), pack(own[a:b].astype(np.int64)))
+            rows += [(p, kind, pack_sorted(keys[a:b]), pack(own[a:b].astype(np.int64)))
                      for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
         release_memory()
         part, kind, keys, own = zip(*rows) if rows else [()] * 4
@@ -260,8 +282,6 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
     tokens = seen = 0
     off = [np.zeros(4)]  # by length of the context
     for known in range(DEPTH + 2):
-        # Spark deletes the shuffle files of finished steps once their plans are collected.
-        spark.sparkContext._jvm.System.gc()
         found = _ask(blocks, answers, known, tokens, off[-1], n_blocks)
         answers = answers.unionByName(found) if known else found
         if known <= DEPTH:
@@ -276,7 +296,7 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
         line, keys = unpack(block["line"][0].as_py()), unpack(block["keys"][0].as_py(), np.uint64)
         answers = _complete(_answers_of(found), DEPTH + 1)
         p = before = None
-        for k, level in enumerate(read_levels(line, keys, answers, DEPTH + 1)):
+        for k, level in enumerate(read_levels(line, keys, answers, DEPTH + 1, key_mask(tokens))):
             counts = level.counts()
             if not k:
                 single, known = (counts + 1) / (tokens + seen + 1), counts > 0
@@ -305,7 +325,6 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
 
     schema = with_fields(blocks.select(F.col("rows")[0].alias("row")),
                          "n_tokens long, n_known long, base_score double, score double")
-    spark.sparkContext._jvm.System.gc()
     scored = (blocks.select("block", "rows", "line", "keys").groupBy("block")
               .cogroup(answers.groupBy("block")).applyInArrow(run, schema))
     return scored.select(
