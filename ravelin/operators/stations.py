@@ -1,8 +1,8 @@
-"""Importance of stations in the network of trips (PageRank)."""
+"""Stations in the network of trips: their importance (PageRank), and bikes moved between them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..session import stored
 from .trips import is_one_way
@@ -41,3 +41,20 @@ def station_importance(trips: DataFrame, damping: float = 0.85,
         if change <= tolerance:
             break
     return ranks.select("station_id", "importance", "trips_out", "trips_in")
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """``from_station_id, to_station_id, n_moves, n_bikes``: bikes moved between trips.
+
+    A bike was moved if a trip starts at another station than the one before it ended;
+    trips without a station id keep their place in the order.  Repeated rows are one trip.
+    """
+    key = ["bikeid", "starttime", "stoptime", "start_station_id", "end_station_id"]
+    order = Window.partitionBy("bikeid").orderBy(*key[1:])
+    moved = (trips.select(*key).distinct()
+             .select("bikeid", F.lag("end_station_id").over(order).alias("from_station_id"),
+                     F.col("start_station_id").alias("to_station_id"))
+             .where(F.col("from_station_id") != F.col("to_station_id")))
+    return (moved.groupBy("from_station_id", "to_station_id", "bikeid").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_station_id", "to_station_id")
+            .agg(F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_bikes")))

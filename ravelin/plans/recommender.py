@@ -7,12 +7,11 @@ neighbours unless a job says otherwise.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import model_updates as updates, recommend as rec
 from ..operators.audience import daily_summaries, trailing_audience
+from ..operators.list_evaluation import judge_lists, popular_lists
 from ..operators.factors import predict_from_factors
 from ..session import scratch_folder, stored
 from ..sources.outputs import new_run_path, write_run
@@ -260,6 +259,16 @@ def item_cf_model_update(spark: SparkSession, data_dir: str,
     return updates.compare_edges(old, updates.update_model(spark, first, raw.where(~is_old), second))
 
 
+def item_cf_list_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-20 lists of the item model, and of merely popular movies, judged by what users
+    went on to like."""
+    model, test = _model(spark, data_dir)
+    lists = {"item_model": model.recommend(n=TOP_N), "popular": popular_lists(model.ratings, TOP_N)}
+    judged = [judge_lists(stored(found, name), model.ratings, test, TOP_N).select(
+        F.lit(name).alias("recommender"), "*") for name, found in lists.items()]
+    return judged[0].unionByName(judged[1])
+
+
 def rating_audience(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Ratings, users and movies of the last ``days`` days, day by day, from stored daily
     summaries."""
@@ -284,11 +293,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test rating with the prediction of a factor model learned on the train side.
 
-    Its error and that of the mean baseline are logged.
+    Its error is printed next to that of the mean baseline.
     """
     train, test = _train_test(spark, data_dir)
     scored = stored(predict_from_factors(train, test), "factor-predictions")
-    error = scored.agg(rec.rmse("rating", "rating_pred")).first()[0]
-    logging.getLogger(__name__).info("hold-out RMSE: factor model %s, mean baseline %s", error,
-                                     rec.baseline_error(train, test).first()["rmse"])
+    errors = scored.agg(rec.rmse("rating", "rating_pred").alias("factor_model_rmse"),
+                        F.lit(rec.baseline_error(train, test).first()["rmse"]).alias("baseline_rmse"))
+    errors.show()
     return scored

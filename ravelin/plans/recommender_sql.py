@@ -203,3 +203,30 @@ SELECT p1, p2, o.sim AS old_sim, o.rank AS old_rank, n.sim, n.rank
 FROM (SELECT * FROM edges WHERE model = 'old') o
 FULL JOIN (SELECT * FROM edges WHERE model = 'new') n USING (p1, p2)
 """
+
+#: Item-model lists and lists of the most rated unseen movies, judged by liked test rows.
+ITEM_CF_LIST_EVALUATION_SQL = RECOMMENDER_CTES + """,
+raters AS (SELECT item, count(*) AS n FROM train GROUP BY item),
+popular AS (
+    SELECT u."user", r.item, row_number() OVER (PARTITION BY u."user" ORDER BY r.n DESC, r.item) AS rank
+    FROM (SELECT DISTINCT "user" FROM train) u CROSS JOIN raters r
+    WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t."user" = u."user" AND t.item = r.item)
+    QUALIFY rank <= 20),
+lists AS (
+    SELECT 'item_model' AS recommender, "user", item, rank FROM recommend WHERE rank <= 20
+    UNION ALL SELECT 'popular', "user", item, rank FROM popular),
+liked AS (
+    SELECT "user", item, count(*) OVER (PARTITION BY "user") AS n FROM test
+    WHERE rating >= 4 AND "user" IN (SELECT "user" FROM train)),
+judged AS (
+    SELECT recommender, l."user", l.n, count(s.item) AS hits, coalesce(sum(1 / log2(s.rank + 1)), 0) AS gain,
+           list_sum(list_transform(range(1, least(20, l.n) + 1), lambda r: 1 / log2(r + 1))) AS best
+    FROM (SELECT 'item_model' AS recommender UNION ALL SELECT 'popular') m
+    CROSS JOIN liked l LEFT JOIN lists s USING (recommender, "user", item)
+    GROUP BY recommender, l."user", l.n)
+SELECT recommender, count(*) AS n_users, avg(hits / 20) AS precision, avg(hits / n) AS recall,
+       avg(gain / best) AS ndcg,
+       (SELECT count(DISTINCT item) FROM lists s
+        WHERE s.recommender = j.recommender AND s."user" IN (SELECT "user" FROM liked)) AS n_movies
+FROM judged j GROUP BY recommender
+"""

@@ -96,3 +96,8 @@ def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_catchment(spark: SparkSession, data_dir: str, metres: float = 500) -> DataFrame:
     """Trips that start and end, and other stations, within walking distance of each station."""
     return catchment.station_catchment(_trips(spark, data_dir), metres)
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stations between which bikes were moved other than by a trip."""
+    return stations.bike_relocations(_trips(spark, data_dir))

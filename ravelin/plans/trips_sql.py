@@ -78,3 +78,14 @@ SELECT id AS station_id, lat AS latitude, lon AS longitude, s::BIGINT AS starts_
        e::BIGINT AS ends_near, n AS stations_near
 FROM stations JOIN near_trips USING (id) JOIN near_stations USING (id)
 """
+
+BIKE_RELOCATIONS_SQL = """
+WITH moved AS (
+    SELECT bikeid, start_station_id AS to_station_id,
+           lag(end_station_id) OVER (
+               PARTITION BY bikeid ORDER BY starttime NULLS FIRST, stoptime NULLS FIRST,
+               start_station_id NULLS FIRST, end_station_id NULLS FIRST) AS from_station_id
+    FROM (SELECT DISTINCT bikeid, starttime, stoptime, start_station_id, end_station_id FROM bike_trips))
+SELECT from_station_id, to_station_id, count(*) AS n_moves, count(DISTINCT bikeid) AS n_bikes
+FROM moved WHERE from_station_id <> to_station_id GROUP BY ALL
+"""
