@@ -16,12 +16,21 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Separators between the entries of a menu or a breadcrumb.
 SEPARATORS = "[|»›·•>]"
-#: Lines that sites repeat on every page.
-BOILERPLATE = (r"(?i)^\s*(all rights reserved|copyright\b|©|cookie (policy|settings)|"
-               r"accept (all )?cookies|privacy policy|terms of (use|service)|"
-               r"(please )?enable javascript|skip to (main )?content|"
-               r"share (this|on)\b|read more\b|subscribe\b|sign (in|up)\b|log ?in\b|"
-               r"back to top)[^.!?]{0,40}[.!?]?\s*$")
+#: How lines begin that sites repeat on every page, in the languages of the corpus.
+BOILERPLATE_STARTS = (
+    r"all rights reserved", r"copyright\b", r"©", r"cookie (policy|settings)", r"accept (all )?cookies",
+    r"privacy policy", r"terms of (use|service)", r"(please )?enable javascript", r"skip to (main )?content",
+    r"share (this|on)\b", r"read more\b", r"subscribe\b", r"sign (in|up)\b", r"log ?in\b", r"back to top",
+    r"alle rechte vorbehalten", r"(alle )?cookies (akzeptieren|zulassen)", r"cookie-einstellungen",
+    r"datenschutz(erklärung|hinweise)?\b", r"impressum\b", r"nutzungsbedingungen", r"(bitte )?javascript aktivieren",
+    r"zum (haupt)?inhalt springen", r"(jetzt )?(anmelden|abonnieren)\b", r"weiterlesen\b", r"nach oben\b",
+    r"tous droits réservés", r"(tout )?accepter (tous )?les cookies", r"gérer les cookies",
+    r"politique de confidentialité", r"mentions légales", r"conditions (générales )?d.utilisation",
+    r"aller au contenu", r"(se connecter|s.inscrire|s.abonner)\b", r"lire la suite", r"haut de page",
+    r"todos los derechos reservados", r"(aceptar|configurar) (todas )?(las )?cookies", r"política de (privacidad|cookies)",
+    r"aviso legal", r"(condiciones|términos) de uso", r"(ir|saltar) al contenido",
+    r"(iniciar sesión|regístrate|suscríbete|suscribirse)", r"(leer más|seguir leyendo)\b", r"volver arriba")
+BOILERPLATE = r"(?iu)^\s*(" + "|".join(BOILERPLATE_STARTS) + r")[^.!?]{0,40}[.!?]?\s*$"
 WINDOW = 8  # words
 
 
@@ -52,9 +61,7 @@ def stuttering(line: Column, words: Column) -> Column:
 
 
 def good_lines(lines: Column) -> Column:
-    """The lines that pass every rule, each at its first place only.
-
-    Lines without words are kept as they are."""
+    """The lines that pass every rule.  Lines without words are kept as they are."""
     def good(line: Column) -> Column:
         return let(F.regexp_count(line, F.lit(WORD)), lambda n: (n == 0) | ~(
             noisy_symbols(line, n) | navigation(line, n) | stuttering(line, n)
@@ -112,7 +119,7 @@ def clean_lines(df: DataFrame, text_col: str = "text", max_lost: float = 0.5) ->
     text's characters that went with the others, counting only the first of
     equal lines as kept text.  Documents that lose more than ``max_lost`` are
     rejected, and so are those without words (null texts: ``clean_text`` is
-    null).  Existing columns of the new names are replaced.
+    null).  Texts of any length are judged whole, and repeated rows alike.  Existing columns of the new names are replaced.
     """
     text = F.col(f"`{text_col}`")
     judged = let(good_lines(F.split(text, "\n")), lambda kept: F.struct(

@@ -46,6 +46,22 @@ def test_bad_lines_go_and_good_documents_stay(spark):
     assert [r.clean_text for r in rows[-3:]] == [None, "", " "]
 
 
+def test_boilerplate_in_four_languages(spark):
+    good = "Le premier texte est de la prose.\nUnd der zweite Satz ist auch einer."
+    lines = ["Alle Rechte vorbehalten.", "Tous droits réservés.", "Aceptar cookies", "Datenschutzerklärung",
+             "S’abonner", "© 2026 Beispiel GmbH", "TODOS LOS DERECHOS RESERVADOS"]
+    rows = sorted(clean_lines(documents(spark, [f"{line}\n{good}" for line in lines] + ["\n".join(lines)])).collect())
+    assert [r.clean_text for r in rows[:-1]] == [good] * len(lines)
+    assert not rows[-1].quality_kept
+
+
+def test_empty_table_and_clashing_names(spark):
+    df = documents(spark, ["Some plain words."], lost=["old"], QUALITY_KEPT=["old"], n_words=["old"])
+    found = measure(clean_lines(df)).collect()
+    assert [(r.lost, r.quality_kept, r.n_words) for r in found] == [(0.0, True, 3)]
+    assert clean_lines(df.limit(0)).count() == 0
+
+
 def test_labelled_documents(spark, sf001):
     docs = clean_lines(spark.read.parquet(f"{sf001}/documents.parquet"))
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
