@@ -46,9 +46,12 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(
         "lang is not null and text is not null").withColumn("_draw", F.xxhash64(F.lit(seed), "text"))
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("_draw").alias("_n"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("_draw")).collect()  # one row a language
+    if not sizes:
+        return {}
+    size = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col("lang")]
     share = F.shiftrightunsigned("_draw", 11) / F.lit(float(1 << 53))
-    drawn = rows.join(sizes, "lang").filter(share * F.col("_n") <= texts)
+    drawn = rows.filter(share * size <= texts)
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}]+", " ")), " ")
     cut = F.transform(F.sequence(F.lit(1), F.size("_words"), F.lit(PIECE)),
                       lambda i: F.array_join(F.slice("_words", i, PIECE), " "))
