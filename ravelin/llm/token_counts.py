@@ -6,10 +6,12 @@ holds what can still matter: every way in which the word's end may begin a
 longer token, with the token before that place and the number of tokens up to
 it.  States and transitions are made when a text first needs them.
 
-Where white space follows another character a word surely ends.  A chunk of
-text is therefore summed up by the tokens between its first and last such
-place and by the text outside them; these summaries compose associatively, so
-the chunks of one long text are counted in parallel and combined by a scan.
+A chunk of a longer text becomes a map from the state before it to the state
+after it and the tokens added between.  Such maps compose associatively, so
+the chunks of a text are counted in parallel and joined by a tree of
+compositions.  Where words begin is settled by the few characters around a
+place, so a chunk that is read with some text on both sides knows the words
+that reach into it, and with them the states in which it can be entered.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
+from hashlib import blake2b
 
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .bpe import Merges, byte_letters
 from .storage import map_batches, pieces, with_fields
@@ -34,17 +37,15 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     .replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
     .replace(r"\S", r"\P{White_Space}"))
-_SURE_END = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
-_LAST_SURE_END = regex.compile(_SURE_END.pattern, regex.REVERSE)
+BEFORE, AFTER = 1024, 32  # characters read on either side of a chunk
+UNSURE = 64  # of those before it, so many may be cut into words wrongly
+STARTS = 256  # places where a word longer than BEFORE is taken to begin
+START = ((0, -1, 0),)  # the state before a word
+RUN_BYTES = 1 << 16  # bytes between checks of the number of states
+MAPS_A_GROUP = 64  # neighbouring chunks whose maps are composed in one step
 
-
-class Chunk(NamedTuple):
-    """A chunk's text before its first sure word end, the tokens from there to the
-    last one, and the text after it.  ``tail`` is None if there is none."""
-
-    head: str
-    tokens: int
-    tail: str | None
+State = tuple[tuple[int, int, int], ...]  # (tree node, token before it, tokens up to it - all)
+MAP = "array<struct<entry string, state string, tokens long>>"
 
 
 class Transducer:
@@ -80,13 +81,14 @@ class Transducer:
         if any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"]
                for t in spec["added_tokens"]):
             raise ValueError(f"{path}: special tokens with white space are not supported")
+        if any(len(t["content"]) >= AFTER for t in spec["added_tokens"]):
+            raise ValueError(f"{path}: special tokens of {AFTER} characters are not supported")
         self.words: dict[str, int] = {}
         self._restart()
 
     def _restart(self) -> None:
-        start = ((0, -1, 0),)  # (tree node, token before it, tokens up to it - all)
-        self.states = {start: 0}
-        self.content = [start]
+        self.states: dict[State, int] = {START: 0}
+        self.content = [START]
         self.steps: dict[int, tuple[int, int]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
@@ -111,22 +113,33 @@ class Transducer:
                 last, added = token, count + 1
             if node in self.inner:
                 open_.append((node, before, count))
-        content = (*((n, b, c - added) for n, b, c in open_), (0, last, 0))
-        target = self.states.setdefault(content, len(self.content))
-        if target == len(self.content):
-            self.content.append(content)
+        target = self._number((*((n, b, c - added) for n, b, c in open_), (0, last, 0)))
         self.steps[state << 8 | byte] = step = (target, added)
         return step
 
+    def _number(self, content: State) -> int:
+        number = self.states.setdefault(content, len(self.content))
+        if number == len(self.content):
+            self.content.append(content)
+        return number
+
+    def run(self, content: State, text: str) -> tuple[State, int]:
+        """The state after ``text``, part of one word, and the tokens added."""
+        data, total = text.encode(), 0
+        for at in range(0, len(data), RUN_BYTES):
+            if len(self.content) > MAX_STATES:
+                self._restart()
+            state = self._number(content)
+            for byte in data[at:at + RUN_BYTES]:
+                step = self.steps.get(state << 8 | byte) or self._compile(state, byte)
+                state = step[0]
+                total += step[1]
+            content = self.content[state]
+        return content, total
+
     def count_word(self, word: str) -> int:
         """Run the transducer over one word."""
-        if len(self.content) > MAX_STATES:
-            self._restart()
-        state = total = 0
-        for byte in word.encode():
-            step = self.steps.get(state << 8 | byte) or self._compile(state, byte)
-            state = step[0]
-            total += step[1]
+        total = self.run(START, word)[1]
         if len(word) < 64:
             if len(self.words) >= CACHE_WORDS:
                 self.words.clear()
@@ -140,28 +153,59 @@ class Transducer:
         return len(found) - 1 + sum(
             get(w) or run(w) for part in found for w in WORD.findall(part))
 
-    def chunk(self, text: str) -> Chunk:
-        """Sum up one chunk of a longer text."""
-        first = _SURE_END.search(text)
-        if first is None:
-            return Chunk(text, 0, None)
-        last = _LAST_SURE_END.search(text).start()
-        return Chunk(text[:first.start()], self.count(text[first.start():last]), text[last:])
-
-    def join(self, a: Chunk, b: Chunk) -> Chunk:
-        """The summary of two neighbouring chunks; associative."""
-        if a.tail is None:
-            return Chunk(a.head + b.head, b.tokens, b.tail)
-        if b.tail is None:
-            return Chunk(a.head, a.tokens, a.tail + b.head)
-        return Chunk(a.head, a.tokens + self.count(a.tail + b.head) + b.tokens, b.tail)
-
-    def total(self, chunks: list[Chunk]) -> int:
-        """Tokens of the text that ``chunks`` make up in order, joined pairwise."""
-        while len(chunks) > 1:
-            chunks = [self.join(*chunks[i:i + 2]) if i + 1 < len(chunks) else chunks[i]
-                      for i in range(0, len(chunks), 2)]
-        return sum(c.tokens + self.count(c.head) + self.count(c.tail or "") for c in chunks)
+    def spans(self, text: str) -> Iterator[tuple[int, int, bool]]:
+        """Start and end of every word, and whether it is a special string."""
+        at = 0
+        for found in self.special.finditer(text):
+            yield from ((*w.span(), False) for w in WORD.finditer(text, at, found.start()))
+            yield *found.span(), True
+            at = found.end()
+        yield from ((*w.span(), False) for w in WORD.finditer(text, at))
+
+    def entries(self, begun: str, starts: int) -> set[State]:
+        """States after ``begun`` for a word that starts at one of its first ``starts`` places."""
+        states: set[State] = set()
+        for i, char in enumerate(begun):
+            if i < starts:
+                states.add(START)
+            states = {self.run(state, char)[0] for state in states}
+        return states
+
+    def chunk_map(self, text: str, start: int, end: int) -> list[tuple[str, str, int]]:
+        """``text[start:end]`` as (state before, state after, tokens added).
+
+        The rest of ``text`` is what surrounds the chunk, :data:`BEFORE` and
+        :data:`AFTER` characters of it where there are so many.  The map has
+        every state in which the chunk can be entered, unless one word fills all
+        of the text before it: then, those of a word begun at different places.
+        """
+        entered, leaves, inner = {START: (START, 0)}, None, 0
+        for a, b, special in self.spans(text):
+            if b <= start:
+                continue
+            if a >= end:
+                break
+            if special:  # counted where it starts
+                inner += a >= start
+            elif a < start:
+                known = a >= UNSURE or start < BEFORE
+                before = self.entries(text[a:start], 1 if known else STARTS)
+                entered = {s: self.run(s, text[start:min(b, end)]) for s in before}
+                if b <= end:
+                    entered = {s: (START, n) for s, (_, n) in entered.items()}
+            elif b > end:
+                leaves, tokens = self.run(START, text[a:end])
+                inner += tokens
+            else:
+                word = text[a:b]
+                inner += self.words.get(word) or self.count_word(word)
+        return [(digest(s), digest(leaves or after), n + inner)
+                for s, (after, n) in entered.items()]
+
+
+def digest(state: State) -> str:
+    """A short name of a state, the same in every worker."""
+    return blake2b(repr(state).encode(), digest_size=16).hexdigest()
 
 
 @lru_cache(maxsize=1)
@@ -170,13 +214,70 @@ def load(path: str) -> Transducer:
     return Transducer(path)
 
 
+def composed(maps: Column) -> Column:
+    """The map that leads through all ``maps`` of an array in order.  Where one lacks
+    the state that the maps before it lead to, state and tokens are null."""
+    def through(x: Column, y: Column) -> Column:
+        return F.struct(x["entry"].alias("entry"), y["state"].alias("state"),
+                        (x["tokens"] + y["tokens"]).alias("tokens"))
+
+    def then(first: Column, second: Column) -> Column:
+        return F.transform(first, lambda x: through(x, F.get(
+            F.filter(second, lambda y: y["entry"] == x["state"]), F.lit(0))))
+
+    return F.reduce(F.slice(maps, 2, F.size(maps)), maps[0], then)
+
+
+def compose_neighbours(chunks: DataFrame, size: int) -> DataFrame:
+    """One map for every ``size`` neighbouring places of a text."""
+    ordered = F.sort_array(F.collect_list(F.struct("place", "map")))
+    return (chunks.groupBy("_text_key", F.floor(F.col("place") / size).cast("int").alias("_group"))
+            .agg(composed(F.transform(ordered, lambda c: c["map"])).alias("map"))
+            .withColumnRenamed("_group", "place"))
+
+
+def chunk_counts(texts: DataFrame, tokenizer: str, chunk_chars: int) -> DataFrame:
+    """``_text_key, _tokens`` for every ``_text_key, _text``, counted in chunks.
+
+    ``_tokens`` is null for a text in which a chunk was entered in a state that
+    its map lacks (see :meth:`Transducer.chunk_map`).
+    """
+    def maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load(tokenizer)
+        for batch in pieces(batches, "part"):
+            found = []
+            for text, start in zip(batch.column("part").to_pylist(),
+                                   batch.column("start").to_pylist()):
+                chunk = model.chunk_map(text, start, min(len(text), start + chunk_chars))
+                found.append([{"entry": e, "state": s, "tokens": n} for e, s, n in chunk])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_text_key"), batch.column("place"),
+                 pa.array(found, pa.list_(pa.struct([("entry", pa.string()), ("state", pa.string()),
+                                                     ("tokens", pa.int64())])))],
+                ["_text_key", "place", "map"])
+
+    places = F.sequence(F.lit(0), F.floor((F.length("_text") - 1) / chunk_chars).cast("int"))
+    first = F.col("place") * chunk_chars
+    parts = (texts.select("_text_key", "_text", F.explode(places).alias("place"))
+             .withColumn("start", F.least(first, F.lit(BEFORE)))
+             .select("_text_key", "place", "start", F.substring(
+                 "_text", first - F.col("start") + 1,
+                 F.col("start") + chunk_chars + AFTER).alias("part")))
+    chunks = (map_batches(parts, maps, f"_text_key string, place int, map {MAP}")
+              .groupBy("_text_key", "place").agg(F.any_value("map").alias("map")))
+    groups = compose_neighbours(chunks, MAPS_A_GROUP)
+    whole = compose_neighbours(groups, 1 << 30)
+    return whole.select("_text_key", F.col("map")[0]["tokens"].alias("_tokens"))
+
+
 def count_tokens(df: DataFrame, tokenizer: str, text_col: str = "text",
                  count_col: str = "n_tokens", chunk_chars: int = 1 << 20) -> DataFrame:
     """Add the number of tokens of every whole text (null or empty: 0).
 
     ``tokenizer`` is a byte-level tokenizer file that every executor can open.
     Texts of more than ``chunk_chars`` characters are counted in chunks, spread
-    over tasks.  An existing column ``count_col`` is replaced.
+    over tasks; one whose chunks do not fit together is counted again as a whole.
+    Repeated rows all stay.  An existing column ``count_col`` is replaced.
     """
     base = df.drop(count_col)
     text = F.col(f"`{text_col}`")
@@ -189,34 +290,13 @@ def count_tokens(df: DataFrame, tokenizer: str, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())],
                                              [*batch.schema.names, count_col])
 
-    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load(tokenizer)
-        for batch in pieces(batches, "part"):
-            found = [model.chunk(t) for t in batch.column("part").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_text_key"), batch.column("place"),
-                 pa.array([c._asdict() for c in found], pa.struct(
-                     [("head", pa.string()), ("tokens", pa.int64()), ("tail", pa.string())]))],
-                ["_text_key", "place", "chunk"])
-
-    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load(tokenizer)
-        for batch in batches:
-            totals = [model.total([Chunk(**c["chunk"]) for c in row])
-                      for row in batch.column("chunks").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_text_key"), pa.array(totals, pa.int64())], ["_text_key", count_col])
+    @F.pandas_udf("long")
+    def left_over(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else load(tokenizer).count(t)).astype("Int64")
 
     short_counts = map_batches(base.filter(~long), whole, with_fields(base, f"`{count_col}` long"))
     keyed = base.filter(long).withColumn("_text_key", F.sha2(text, 256))
-    places = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / chunk_chars).cast("int"))
-    parts = (keyed.select("_text_key", text.alias("_text"), F.explode(places).alias("place"))
-             .select("_text_key", "place", F.substring(
-                 "_text", F.col("place") * chunk_chars + 1, F.lit(chunk_chars)).alias("part")))
-    chunks = map_batches(
-        parts, summaries, "_text_key string, place int, chunk struct<head string, tokens long, tail string>")
-    counts = (chunks.groupBy("_text_key", "place").agg(F.any_value("chunk").alias("chunk"))
-              .groupBy("_text_key")
-              .agg(F.sort_array(F.collect_list(F.struct("place", "chunk"))).alias("chunks"))
-              .mapInArrow(combined, f"_text_key string, `{count_col}` long"))
-    return short_counts.unionByName(keyed.join(counts, "_text_key").drop("_text_key"))
+    counts = chunk_counts(keyed.select("_text_key", text.alias("_text")), tokenizer, chunk_chars)
+    tokens = F.coalesce("_tokens", left_over(F.when(F.col("_tokens").isNull(), text)))
+    return short_counts.unionByName(keyed.join(counts, "_text_key").withColumn(count_col, tokens)
+                                    .drop("_text_key", "_tokens"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ravelin.llm import bpe, token_counts
@@ -35,13 +37,53 @@ def test_counts_of_a_table(spark, odd):
         assert [r.n_tokens for r in sorted(found)] == expected
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(SOME_TEXT, max_size=6))
-def test_chunks_add_up_to_the_whole(parts):
+def through_maps(model, text: str, size: int) -> int | None:
+    """Tokens of ``text`` by the maps of its chunks; None if one lacks a state."""
+    state, total = token_counts.digest(token_counts.START), 0
+    for at in range(0, len(text), size):
+        start = min(at, token_counts.BEFORE)
+        part = text[at - start:at + size + token_counts.AFTER]
+        found = {e: (s, n) for e, s, n in model.chunk_map(part, start, min(len(part), start + size))}
+        if state not in found:
+            return None
+        state, tokens = found[state]
+        total += tokens
+    return total
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.one_of(SOME_TEXT, st.sampled_from(["<|endoftext|>", "'s", "'re", "  ", "''"])),
+                max_size=12), st.integers(1, 40))
+def test_chunk_maps_lead_through_the_whole(parts, size):
+    model, text = token_counts.load(os.path.join(FOLDER, "byte_bpe_50k.json")), "".join(parts)
+    assert through_maps(model, text, size) == model.count(text)
+
+
+def test_chunks_of_one_long_word():
     model = token_counts.load(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    whole = "".join(parts).replace("<", "")
-    cuts = [whole[i:i + 7] for i in range(0, len(whole), 7)]
-    assert model.total([model.chunk(c) for c in cuts]) == model.count(whole)
+    rng = random.Random(3)
+    words = ["a" * 9001, "=" * 9001, "-=" * 4001, " " * 9001 + "x", "abc" * 3001, "é" * 5001, "7" * 9001,
+             "".join(rng.choices("etaoinshrdlu", k=9001)), "".join(rng.choices("的一是不", k=5001)),
+             "'s" * 4001, "!" * 5000 + "'s" + "s" * 5000]
+    for word in words:
+        for size in (997, 2048):
+            assert through_maps(model, word, size) == model.count(word), word[:20]
+
+
+def test_a_chunk_entered_in_an_unknown_state_is_counted_again(spark, monkeypatch):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    rows = spark.createDataFrame([("k", 0, [("s", "t", 2)]), ("k", 1, [("u", "v", 3)]),
+                                  ("m", 0, [("s", "t", 2)]), ("m", 1, [("r", "s", 9), ("t", "v", 3)])],
+                                 f"_text_key string, place int, map {token_counts.MAP}")
+    found = token_counts.compose_neighbours(rows, 64).collect()
+    assert {r._text_key: tuple(r.map[0]) for r in found} == {"k": ("s", None, None), "m": ("s", "v", 5)}
+    lost = token_counts.chunk_counts
+    monkeypatch.setattr(token_counts, "chunk_counts", lambda *args: lost(*args).withColumn(
+        "_tokens", F.lit(None).cast("long")))
+    texts = ["word " * 100, "ab" * 300]
+    counted = token_counts.count_tokens(documents(spark, texts), path, chunk_chars=100)
+    assert [r.n_tokens for r in sorted(counted.collect())] == [
+        len(library("byte_bpe_50k.json").encode(t).ids) for t in texts]
 
 
 def test_ids_and_decoded_texts_of_a_table(spark, odd):
