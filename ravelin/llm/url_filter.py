@@ -4,6 +4,8 @@ Every url has a few candidate keys: each suffix of its host by whole labels,
 with each path prefix of a listed length.  A blocked Bloom filter of the
 listed keys (one 64-bit word a key, several bits in it) passes the few urls
 that may be listed to an exact hash join, which removes false positives.
+Up to :data:`SENT_WORDS` the filter is sent to every task, so that only
+possible hits are shuffled; a larger one is joined by its words.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 BITS_PER_RULE = 32  # of filter; rounds up to whole 64-bit words
 PROBES = 5  # bits set for each key
+SENT_WORDS = 1 << 20  # words of a filter that every task holds: 8 MB, two million rules
 SPACE = " "  # joins host and path in a key; part of neither in a listed rule
 
 
@@ -29,7 +32,9 @@ def url_path(url: Column) -> Column:
 
 def rules_frame(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Rules (host, path, verdict) as the table that :func:`judge_urls` takes."""
-    return spark.createDataFrame(rules, "host string, path string, verdict string")
+    rows = [F.struct(*(F.lit(v).cast("string").alias(n) for n, v in zip(("host", "path", "verdict"), r)))
+            for r in rules or [(None, None, None)]]  # a rule without a host fits nothing
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def _word(key: Column, words: Column) -> Column:
@@ -45,6 +50,21 @@ def _mask(key: Column) -> Column:
     return mask
 
 
+def _possible(probes: DataFrame, listed: DataFrame, words: int) -> DataFrame:
+    """The rows of ``probes`` whose ``_key`` passes a filter of ``words`` words."""
+    spark, key = probes.sparkSession, F.col("_key")
+    bloom = (listed.groupBy(_word(key, F.lit(words)).alias("_word"))
+             .agg(F.bit_or(_mask(key)).alias("_bits")))
+    if words > SENT_WORDS:
+        found = probes.withColumn("_word", _word(key, F.lit(words))).join(bloom, "_word")
+        return found.filter(F.col("_bits").bitwiseAND(_mask(key)) == _mask(key))
+    every = spark.range(words).withColumnRenamed("id", "_word").join(bloom, "_word", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("_word", F.coalesce("_bits", F.lit(0)).alias("bits"))))
+    sent = every.agg(F.transform(in_order, lambda w: w["bits"]).alias("bits")).scalar()
+    bits = F.get(sent, _word(key, F.lit(words)).cast("int"))
+    return probes.filter(bits.bitwiseAND(_mask(key)) == _mask(key))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
                default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages``.
@@ -65,9 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
                    F.first("path").alias("_path")))
     size = listed.agg(F.count(F.lit(1)).alias("rules"),  # a count and a few lengths
                       F.collect_set(F.length("_path")).alias("lengths")).first()
-    words = F.lit(max(1, size["rules"] * BITS_PER_RULE // 64))
-    bloom = (listed.groupBy(_word(F.col("_key"), words).alias("_word"))
-             .agg(F.bit_or(_mask(F.col("_key"))).alias("_bits")))
+    words = max(1, size["rules"] * BITS_PER_RULE // 64)
 
     # Each different url with a host is looked up once.
     seen = pages.select(url.alias("_url")).filter(F.instr("_url", "://") > 0).distinct()
@@ -79,13 +97,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
     keys = F.flatten(F.transform(hosts, lambda h: F.transform(
         lengths, lambda n: F.concat(h, F.lit(SPACE), F.substring("_p", F.lit(1), n)))))
     probes = (seen.withColumn("_p", url_path(F.col("_url")))
-              .select("_url", F.explode(keys).alias("_key"))
-              .withColumn("_word", _word(F.col("_key"), words)))
-    possible = (probes.join(bloom, "_word")
-                .filter(F.col("_bits").bitwiseAND(_mask(F.col("_key"))) == _mask(F.col("_key"))))
+              .select("_url", F.explode(keys).alias("_key")))
     best = F.max_by(F.struct(F.concat("_host", "_path").alias("rule"), "verdict"),
                     F.struct(F.length("_key"), F.length("_host")))
-    hits = possible.join(listed, "_key").groupBy("_url").agg(best.alias("_hit"))
+    hits = _possible(probes, listed, words).join(listed, "_key").groupBy("_url").agg(best.alias("_hit"))
     return (pages.join(hits, url == F.col("_url"), "left")
             .select(*kept, url_host(url).alias("host"), url_path(url).alias("path"),
                     F.col("_hit.rule").alias("rule"),

@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from ravelin.llm import url_filter
 from ravelin.llm.url_filter import judge_urls, rules_frame
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -32,7 +35,9 @@ def test_verdicts_equal_a_search_of_all_rules(spark):
         (i, *brute(u)) for i, u in enumerate(urls)]
 
 
-def test_many_rules_and_none(spark):
+@pytest.mark.parametrize("sent_words", [1 << 20, 0])
+def test_many_rules_and_none(spark, monkeypatch, sent_words):
+    monkeypatch.setattr(url_filter, "SENT_WORDS", sent_words)
     pages = spark.range(3000).selectExpr("id", "concat('http://h', id, '.com/p') url")
     rules = spark.range(0, 3000, 3).selectExpr("concat('h', id, '.com') host", "'/' path",
                                                "'block' verdict")
@@ -40,3 +45,12 @@ def test_many_rules_and_none(spark):
     assert found.filter("(verdict = 'block') != (id % 3 = 0)").count() == 0
     assert judge_urls(pages, rules.limit(0)).filter("verdict = 'allow'").count() == 3000
     assert judge_urls(pages.limit(0), rules).count() == 0
+    assert judge_urls(pages, rules_frame(spark, [])).filter("verdict = 'allow'").count() == 3000
+
+
+def test_only_possible_hits_are_passed_on(spark):
+    keys = spark.range(20000).selectExpr("concat('h', id, '.com /') _key")
+    listed = keys.limit(1000)
+    passed = url_filter._possible(keys, listed, 1000 * url_filter.BITS_PER_RULE // 64)
+    assert passed.join(listed, "_key", "left_semi").count() == 1000
+    assert passed.count() < 1000 + 19000 // 20
