@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType
 
+from ..session import written
 from .skew import split_join
 
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
@@ -394,15 +395,25 @@ def build_model(ratings: DataFrame, folder: str, neighbours: int = 20, user_col:
     The ratings are written first and fitted from there, so they are resolved
     once.
     """
-    spark = ratings.sparkSession
-    _named(ratings, user=user_col, item=item_col, rating=rating_col).write.parquet(
-        f"{folder}/ratings")
-    model = fit(spark.read.parquet(f"{folder}/ratings"), neighbours)
-    model.norms.write.parquet(f"{folder}/norms")
-    model.edges.write.parquet(f"{folder}/edges")
-    spark.range(1).select(F.lit(neighbours).alias("neighbours")).write.parquet(
+    own = written(_named(ratings, user=user_col, item=item_col, rating=rating_col),
+                  f"{folder}/ratings")
+    model = fit_stored(own, folder, neighbours)
+    ratings.sparkSession.range(1).select(F.lit(neighbours).alias("neighbours")).write.parquet(
         f"{folder}/settings")
-    return load_model(spark, folder)
+    return model
+
+
+def fit_stored(ratings: DataFrame, folder: str, neighbours: int = 20) -> ItemModel:
+    """Fit the model on ``user, item, rating`` that are stored already, and keep the norms
+    and edges, but no second copy of the ratings, in ``folder``, which must be new.
+
+    The norms are written before the pairs are made: Spark then knows their size, and
+    joins them to the pairs without a shuffle where they are small.
+    """
+    norms = written(item_norms(ratings), f"{folder}/norms")
+    similarity = cosine_similarity(pair_dots(ratings), norms)
+    edges = written(truncate_neighbours(similarity, neighbours), f"{folder}/edges")
+    return ItemModel(ratings, norms, edges, neighbours)
 
 
 def load_model(spark: SparkSession, folder: str) -> ItemModel:

@@ -21,12 +21,13 @@ ROWS_PER_SLICE = 4_000_000
 def key_slices(left: DataFrame, right: DataFrame, key: str,
                rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """``key, _slices`` for the keys that make over ``rows_per_slice`` rows."""
-    sides = [side.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-             for side, name in ((left, "_left"), (right, "_right"))]
+    both = left.select(key, F.lit(True).alias("_is_left")).unionAll(
+        right.select(key, F.lit(False).alias("_is_left")))
+    counts = both.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     made = F.col("_left").cast("double") * F.col("_right")
     slices = F.least(F.ceil(made / rows_per_slice), F.col("_left")).cast("int")
-    return (sides[0].join(sides[1], key).select(key, slices.alias("_slices"))
-            .where(F.col("_slices") > 1))
+    return counts.select(key, slices.alias("_slices")).where(F.col("_slices") > 1)
 
 
 def split_join(left: DataFrame, right: DataFrame, key: str,

@@ -56,10 +56,15 @@ def _build(spark: SparkSession, ratings: DataFrame) -> rec.ItemModel:
     return rec.build_model(ratings, scratch_folder(spark, "item-model"), NEIGHBOURS)
 
 
+def _fit(spark: SparkSession, ratings: DataFrame) -> rec.ItemModel:
+    """The model of ratings that are stored already."""
+    return rec.fit_stored(ratings, scratch_folder(spark, "item-model"), NEIGHBOURS)
+
+
 def _model(spark: SparkSession, data_dir: str) -> tuple[rec.ItemModel, DataFrame]:
     """The model of the train side, built once and read back, and the test side."""
     train, test = _train_test(spark, data_dir)
-    return _build(spark, train), test
+    return _fit(spark, train), test
 
 
 def ratings_split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +184,7 @@ def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     split = stored(ratings_split(spark, data_dir), "ratings-split")
     train, test = _side(split, "train"), _side(split, "test")
     mean = rec.train_mean(train)
-    preds = _build(spark, train).predict_pairs(test)
+    preds = _fit(spark, train).predict_pairs(test)
     rows = split.join(preds, ["user", "item"], "left")
     is_test = F.col("split") == "test"
 

@@ -72,6 +72,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Later steps read the stored rows instead of repeating the work, and Spark
     plans them by their real size.
     """
-    path = scratch_folder(df.sparkSession, purpose)
+    return written(df, scratch_folder(df.sparkSession, purpose))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, which must be new, and read back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
