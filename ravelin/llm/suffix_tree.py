@@ -5,7 +5,7 @@ it occurs at least ``LEAST`` times, so that the tree grows with the corpus, and
 retained if the symbols after it diverge enough from those after its own suffix.
 Next-symbol distributions are smoothed with the suffix's by modified Kneser-Ney
 discounts, which are estimated from how many sequences occur once, twice and so on.
-A text is scored with the longest retained suffix, of up to ``DEPTH`` symbols, at
+A text is scored with the longest retained suffix, of up to ``depth`` symbols, at
 every place.
 
 No machine holds the tree.  Texts are packed into blocks of bounded size.  For each
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from .hashing import mix, words
 from .storage import pieces, release_memory, ship_package, stored, with_fields
 
-DEPTH = 3
+DEPTH = 3  # symbols of the longest context, unless the caller asks for more
 LEAST = 20  # occurrences of a context that is tried
 DIVERGENCE = 1.0  # least gain of a context, in nats for each next symbol it has seen
 BLOCK_BYTES = 8 << 20
@@ -195,16 +195,16 @@ def _add_up(asked: pa.Table) -> pa.Table:
 
 
 def _ask(blocks: DataFrame, answers: DataFrame, known: int, tokens: int, off: np.ndarray,
-         parts: int) -> DataFrame:
+         parts: int, depth: int) -> DataFrame:
     """Answers on sequences one symbol longer than the ``known`` ones, and on the gains and
     discounts of the longest contexts whose next symbols are known."""
     def run(block: pa.Table, found: pa.Table) -> pa.Table:
         line, keys, train = (unpack(block[c][0].as_py(), t) for c, t in (
             ("line", np.int64), ("keys", np.uint64), ("train", np.int64)))
         levels = list(read_levels(line, keys, _complete(_answers_of(found), known),
-                                  min(known, DEPTH) + 1, key_mask(tokens)))
+                                  min(known, depth) + 1, key_mask(tokens)))
         asked = []
-        if known <= DEPTH:
+        if known <= depth:
             new = levels[known]
             counted = (new.which >= 0) & (train > 0)
             asked.append((known + 1, new.keys, np.bincount(new.which[counted], minlength=len(new.keys))))
@@ -257,7 +257,8 @@ def _packed(placed: DataFrame) -> DataFrame:
         placed.select("block", F.array("row").alias("rows")), "line binary, keys binary, train binary"))
 
 
-def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFrame:
+def score_texts(df: DataFrame, train: Column, text_col: str = "text",
+                depth: int = DEPTH) -> DataFrame:
     """Score every whole text, learning from the rows where ``train`` is true.
 
     Returns the rows' other columns and the scores, without the texts.  A text's
@@ -266,7 +267,12 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
     tokens of the training texts; ``base_score``, the log10 probability from
     single token counts with one added to each; ``score``, the tree's log10
     probability.  Null and empty texts are an end only.  A null ``train`` counts as
-    false.  Existing columns of the new names are replaced.
+    false.  Existing columns of the new names are replaced.  Repeated rows are texts
+    like others, and a text of any length is scored as a whole, in one task.
+
+    Contexts have up to ``depth`` symbols.  Each further one takes another pass over
+    the blocks; without a limit, a text that is repeated ``LEAST`` times would have
+    contexts as long as itself.
     """
     new = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new and c != text_col]
@@ -281,10 +287,10 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
     answers = spark.createDataFrame([], _ANSWERS)
     tokens = seen = 0
     off = [np.zeros(4)]  # by length of the context
-    for known in range(DEPTH + 2):
-        found = _ask(blocks, answers, known, tokens, off[-1], n_blocks)
+    for known in range(depth + 2):
+        found = _ask(blocks, answers, known, tokens, off[-1], n_blocks, depth)
         answers = answers.unionByName(found) if known else found
-        if known <= DEPTH:
+        if known <= depth:
             total, different, *often = (x or 0 for x in found.filter("kind > 0").agg(
                 *map(F.sum, ("total", "seen", "n1", "n2", "n3", "n4"))).first())
             if known:
@@ -294,9 +300,9 @@ def score_texts(df: DataFrame, train: Column, text_col: str = "text") -> DataFra
 
     def run(block: pa.Table, found: pa.Table) -> pa.Table:
         line, keys = unpack(block["line"][0].as_py()), unpack(block["keys"][0].as_py(), np.uint64)
-        answers = _complete(_answers_of(found), DEPTH + 1)
+        answers = _complete(_answers_of(found), depth + 1)
         p = before = None
-        for k, level in enumerate(read_levels(line, keys, answers, DEPTH + 1, key_mask(tokens))):
+        for k, level in enumerate(read_levels(line, keys, answers, depth + 1, key_mask(tokens))):
             counts = level.counts()
             if not k:
                 single, known = (counts + 1) / (tokens + seen + 1), counts > 0
