@@ -206,3 +206,11 @@ def test_products_are_recommended_with_their_first_title(spark, tmp_path):
         str(tmp_path / "product_meta_lines.parquet"))
     (row,) = plans.product_recommendations(spark, str(tmp_path)).collect()
     assert tuple(row) == ("u3", 1, "p3", "", pytest.approx(2.0))
+
+
+@pytest.mark.parametrize("use", [lambda m: m.predict_all(), lambda m: m.recommend(n=2), lambda m: m.recommend_grouped()])
+def test_scores_are_summed_where_they_are_made(spark, use):
+    """What each rated neighbour adds to a score crosses no shuffle, nor do the scores."""
+    plan = use(rec.fit(_df(spark, MATRIX), 20))._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("shufflepartitionidpassthrough")]
+    assert "HashAggregate" in above and above.count("Exchange") == 1

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ravelin.operators.skew import key_slices, split_join
+from pyspark.sql import functions as F
+
+from ravelin.operators.skew import join_in_blocks, key_slices, split_join
 
 from .conftest import rows_of
 
@@ -35,3 +37,13 @@ def test_thousands_of_keys_are_split(spark):
     right = left.withColumnRenamed("a", "b")
     assert key_slices(left, right, "k", 8).count() == 3_000
     assert split_join(left, right, "k", 8).count() == 48_000
+
+
+def test_join_in_blocks_equals_plain_join_and_keeps_owners_together(spark):
+    left = spark.createDataFrame([(i % 7, i % 50, float(i)) for i in range(400)], "k int, owner int, a double")
+    right = spark.createDataFrame([(i % 9, i) for i in range(60)], "k int, b int")
+    made = join_in_blocks(left, right, "k", "owner", 100)
+    assert rows_of(made.drop("block")) == rows_of(left.join(right, "k").drop("k"))
+    parts = made.select("owner", "block", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 50 and parts.select("block").distinct().count() > 8
+    assert join_in_blocks(left, right.where("k > 99"), "k", "owner").isEmpty()
