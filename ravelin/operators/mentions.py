@@ -2,8 +2,8 @@
 
 All steps are built-in expressions.  Stop words are taken out by an anti-join,
 which Spark broadcasts if the list is small enough.  Sliding windows are
-counted per minute first; the counts are then dealt by word and only after that
-fanned out to the 30 windows of each minute, so the fan-out crosses no shuffle.
+counted per minute first; the counts are then dealt by word, and each window is made
+once from the minutes in it, so windows are neither shuffled nor kept in memory.
 """
 
 from __future__ import annotations
@@ -123,19 +123,24 @@ def expand_to_windows(per_minute: DataFrame, length_minutes: int = 30,
 
     A window ending at minute E covers [E - length, E).  A minute m belongs
     to the windows ending at m+1 .. m+length (stepping by ``slide``, aligned
-    to epoch multiples of the slide).
+    to epoch multiples of the slide).  Each window is made once, by the newest
+    minute of the word in it, from the minutes before: only minutes are sorted.
     """
     if length_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
+    by_time = Window.partitionBy(*by, "word").orderBy("minute")
+    recent = F.collect_list(F.struct("minute", "count")).over(by_time.rangeBetween(1 - length_minutes, 0))
     first_end = (F.floor(F.col("minute") / slide_minutes) + 1) * slide_minutes
-    ends = F.sequence(first_end.cast("bigint"),
-                      (F.col("minute") + length_minutes).cast("bigint"),
-                      F.lit(slide_minutes).cast("bigint"))
-    return (per_minute.repartition(*by, "word")
-            .select(F.explode(ends).alias("_end"), *by, "word", "count")
-            .groupBy("_end", *by, "word").agg(F.sum("count").alias("count"))
+    last_end = F.least(F.col("minute") + length_minutes, F.lead("minute").over(by_time))
+    newest = per_minute.select(*by, "word", recent.alias("_recent"), first_end.cast("bigint").alias("_first"),
+                               last_end.cast("bigint").alias("_last"))
+    ends = F.sequence("_first", "_last", F.lit(slide_minutes).cast("bigint"))
+    inside = F.filter("_recent", lambda m: m["minute"] >= F.col("_end") - length_minutes)
+    total = F.aggregate(inside, F.lit(0).cast("bigint"), lambda n, m: n + m["count"])
+    return (newest.where(F.col("_first") <= F.col("_last"))
+            .select(F.explode(ends).alias("_end"), *by, "word", "_recent")
             .select(F.timestamp_seconds(F.col("_end") * 60).alias("window_end"),
-                    *by, "word", F.col("count").cast("bigint")))
+                    *by, "word", total.alias("count")))
 
 
 def sliding_counts(occurrences: DataFrame, time_col: str = "arrival_time",

@@ -175,3 +175,21 @@ def test_trending_compares_with_an_hour_earlier(spark):
     got = [(r.rank, r.word, r["count"], r.previous_count, r.rise)
            for r in ops.trending(occ, 10).orderBy("rank").collect()]
     assert got == [(1, "Ан", 3, 1, 2), (2, "Бор", 2, 0, 2), (3, "Вит", 1, 4, -3)]
+
+
+def test_windows_are_made_once_and_not_grouped(spark):
+    """Sparse, dense and repeated minutes; each window is made by its newest minute."""
+    minutes = [*range(100, 140), 150, 181, 182, 182, 300]
+    df = spark.createDataFrame([(m, None if m % 2 else "c", "w", m % 5 + 1) for m in minutes],
+                               "minute bigint, channel string, word string, count bigint")
+    for slide in (1, 10):
+        made = ops.expand_to_windows(df, 30, slide, by=("channel",))
+        want = {}
+        for m in minutes:
+            for end in range(m + 1, m + 31):
+                if end % slide == 0:
+                    key = (end * 60, None if m % 2 else "c")
+                    want[key] = want.get(key, 0) + m % 5 + 1
+        rows = made.selectExpr("unix_seconds(window_end) e", "channel", "count").collect()
+        assert len(rows) == len(want) and {(r.e, r.channel): r["count"] for r in rows} == want
+        assert "Aggregate(" not in made._jdf.queryExecution().executedPlan().toString()
