@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..session import written
+from .item_pairs import nearest_dots
 from .skew import join_in_blocks, split_join
 
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
@@ -405,7 +406,7 @@ def fit_stored(ratings: DataFrame, folder: str, neighbours: int = 20) -> ItemMod
     joins them to the pairs without a shuffle where they are small.
     """
     norms = written(item_norms(ratings), f"{folder}/norms")
-    similarity = cosine_similarity(pair_dots(ratings), norms)
+    similarity = cosine_similarity(nearest_dots(ratings, norms, neighbours), norms)
     edges = written(truncate_neighbours(similarity, neighbours), f"{folder}/edges")
     return ItemModel(ratings, norms, edges, neighbours)
 
