@@ -31,3 +31,13 @@ def test_co_rated_pairs_are_not_shuffled(spark, tmp_path):
     plan = item_pairs.nearest_dots(df, norms, 4)._jdf.queryExecution().executedPlan().toString()
     assert "shufflepartitionidpassthrough" in plan and "HashAggregate(keys=[p1" not in plan
     assert item_pairs.nearest_dots(df.limit(0), norms.limit(0), 4).isEmpty()
+
+
+def test_the_best_of_all_ranges_are_cut_to_the_best(spark, tmp_path):
+    # Ratings without equal similarities; every range of items finds an item's best there.
+    dice = random.Random(9)
+    df = spark.createDataFrame([(u, i, 1 + dice.random()) for u in range(12) for i in range(80)],
+                               "user int, item int, rating double").localCheckpoint()
+    norms = rec.written(rec.item_norms(df), str(tmp_path / "norms"))
+    found = item_pairs.nearest_dots(df, norms, 4).groupBy("p1").count().collect()
+    assert {r.p1: r["count"] for r in found} == {i: min(4, 79 - i) for i in range(79)}
