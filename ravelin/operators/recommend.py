@@ -9,7 +9,7 @@ back, so that it is fitted once however often it is used.
 Two joins make far more rows than they read: a user with d ratings yields
 d(d-1)/2 co-rated pairs, and an item yields its ratings times its neighbours.
 The first is split by the rows that a key makes
-(:func:`ravelin.operators.skew.split_join`), the second is made and summed up user by
+(:func:`ravelin.operators.skew.split_join`), the second is made and used up user by
 user (:func:`ravelin.operators.skew.join_in_blocks`).
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..session import written
 from .item_pairs import nearest_dots
-from .skew import join_in_blocks, split_join
+from .skew import count_blocks, deal_in_blocks, join_in_blocks, split_join
 
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
 SPLIT_SEED = 12
@@ -252,10 +252,15 @@ class ItemModel:
         """``user, item, nb, rating, sim`` for the ``wanted`` (user, item) only.
 
         Goes from the wanted pairs over the edges of the item to the user's
-        rating of each neighbour, so no other scores are built.
+        rating of each neighbour, so no other scores are built.  An item's edges meet the
+        ratings in blocks of users: most neighbours are unrated, and cross no shuffle.
         """
-        rated = self.ratings.select("user", F.col("item").alias("nb"), "rating")
-        return split_join(wanted, two_way_edges(self.edges), "item").join(rated, ["user", "nb"])
+        wanted = wanted.select("user", "item", F.col("item").alias("_item"))
+        edges = two_way_edges(self.edges).withColumnRenamed("item", "_item")
+        blocks = count_blocks(wanted, edges, "_item")
+        near = join_in_blocks(wanted, edges, "_item", "user", blocks=blocks)
+        rated = deal_in_blocks(self.ratings.select("user", F.col("item").alias("nb"), "rating"), "user", blocks)
+        return near.join(rated, ["block", "user", "nb"]).select("user", "item", "nb", "rating", "sim")
 
     def score_sums(self, users_ratings: DataFrame | None = None) -> DataFrame:
         """``block, user, item, num, den, den_abs, seen`` over all rated neighbours.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import stored
 
@@ -57,22 +57,37 @@ def split_join(left: DataFrame, right: DataFrame, key: str,
     return dealt.join(repeated, [key, "_slice"]).drop("_slice")
 
 
+def count_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+    """In how many blocks the two sides make about ``rows_per_block`` joined rows each."""
+    sizes = [side.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
+             for side, name in ((left, "_left"), (right, "_right"))]
+    made = sizes[0].join(sizes[1], key).agg(F.sum(F.col("_left") * F.col("_right"))).first()[0] or 0
+    return max(math.ceil(made / rows_per_block), left.sparkSession.sparkContext.defaultParallelism)
+
+
+def _block(owner: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(owner), F.lit(blocks)).cast("int").alias("block")
+
+
+def deal_in_blocks(df: DataFrame, owner: str, blocks: int) -> DataFrame:
+    """``df`` with the ``block`` of each owner, a partition each: joined by ``block`` to rows of
+    :func:`join_in_blocks` with as many blocks, it leaves those where they are."""
+    return df.select("*", _block(owner, blocks)).repartitionById(blocks, "block")
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str, owner: str,
-                   rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                   rows_per_block: int = ROWS_PER_BLOCK, blocks: int | None = None) -> DataFrame:
     """Inner equi-join on ``key`` without the key, dealt by the left column ``owner``.
 
     The new column ``block`` follows from ``owner``, and a block is one partition: an
     aggregate or window by ``block, owner, ...`` needs no further shuffle.  Lists of left
     rows and of right rows are shuffled instead of their products.  A block makes about
-    ``rows_per_block`` rows, or those of one owner if they are more.
+    ``rows_per_block`` rows, or those of one owner if they are more; ``blocks`` gives
+    their number if it is known.
     """
-    sizes = [side.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
-             for side, name in ((left, "_left"), (right, "_right"))]
-    made = sizes[0].join(sizes[1], key).agg(F.sum(F.col("_left") * F.col("_right"))).first()[0] or 0
-    blocks = max(math.ceil(made / rows_per_block), left.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks or count_blocks(left, right, key, rows_per_block)
     ours, theirs = ([c for c in side.columns if c != key] for side in (left, right))
-    block = F.pmod(F.xxhash64(owner), F.lit(blocks)).cast("int")
-    lefts = left.groupBy(key, block.alias("block")).agg(F.collect_list(F.struct(*ours)).alias("_left"))
+    lefts = left.groupBy(key, _block(owner, blocks)).agg(F.collect_list(F.struct(*ours)).alias("_left"))
     rights = right.groupBy(key).agg(F.collect_list(F.struct(*theirs)).alias("_right"))
     return (lefts.join(rights, key).select("block", "_left", "_right").repartitionById(blocks, "block")
             .select("block", "_right", F.inline("_left")).select("block", *ours, F.inline("_right")))

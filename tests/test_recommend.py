@@ -214,3 +214,12 @@ def test_scores_are_summed_where_they_are_made(spark, use):
     plan = use(rec.fit(_df(spark, MATRIX), 20))._jdf.queryExecution().executedPlan().toString()
     above = plan[:plan.index("shufflepartitionidpassthrough")]
     assert "HashAggregate" in above and above.count("Exchange") == 1
+
+
+def test_wanted_pairs_meet_ratings_where_their_neighbours_are_listed(spark, tmp_path):
+    """Most neighbours of a wanted item are unrated by the user, and cross no shuffle."""
+    model = rec.build_model(_df(spark, MATRIX), str(tmp_path / "model"), 20)
+    found = model.rated_neighbours(_df(spark, [(1, 2, 4.0), (9, 9, 1.0)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("shufflepartitionidpassthrough") == 2 and "hashpartitioning(user" not in plan
+    assert {(r.user, r.item, r.nb) for r in found.collect()} == {(1, 2, 1), (1, 2, 3)}
