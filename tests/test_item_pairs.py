@@ -41,3 +41,15 @@ def test_the_best_of_all_ranges_are_cut_to_the_best(spark, tmp_path):
     norms = rec.written(rec.item_norms(df), str(tmp_path / "norms"))
     found = item_pairs.nearest_dots(df, norms, 4).groupBy("p1").count().collect()
     assert {r.p1: r["count"] for r in found} == {i: min(4, 79 - i) for i in range(79)}
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_all_pairs_are_summed_before_any_shuffle(spark, kind):
+    dice = random.Random(3)
+    rows = [(u, i, dice.choice([0.5, 3.0, 4.0])) for u in range(40) for i in dice.sample(range(60), 9)]
+    df = spark.createDataFrame(rows, "user int, item int, rating double").selectExpr(
+        "user", f"cast(item as {kind}) item", "rating").localCheckpoint()
+    model = rec.fit(df, 4)
+    assert rows_of(model.dots) == rows_of(rec.pair_dots(df)) and model.dots.count() > 500
+    assert rows_of(model.similarity) == rows_of(rec.cosine_similarity(rec.pair_dots(df), model.norms))
+    assert "HashAggregate(keys=[p1" not in model.similarity._jdf.queryExecution().executedPlan().toString()
