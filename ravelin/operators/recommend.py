@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..session import written
 from .item_pairs import all_dots, nearest_dots
-from .skew import count_blocks, deal_in_blocks, join_in_blocks, split_join
+from .skew import count_blocks, deal_in_blocks, join_in_blocks, key_sizes, split_join
 
 #: Seed text of the hash split; part of the bucket key ("12:user:item").
 SPLIT_SEED = 12
@@ -257,9 +257,10 @@ class ItemModel:
         """
         wanted = wanted.select("user", "item", F.col("item").alias("_item"))
         edges = two_way_edges(self.edges).withColumnRenamed("item", "_item")
-        blocks = count_blocks(wanted, edges, "_item")
-        near = join_in_blocks(wanted, edges, "_item", "user", blocks=blocks)
-        rated = deal_in_blocks(self.ratings.select("user", F.col("item").alias("nb"), "rating"), "user", blocks)
+        sizes = key_sizes(wanted, edges, "_item")
+        near = join_in_blocks(wanted, edges, "_item", "user", sizes=sizes)
+        rated = deal_in_blocks(self.ratings.select("user", F.col("item").alias("nb"), "rating"), "user",
+                               count_blocks(sizes))
         return near.join(rated, ["block", "user", "nb"]).select("user", "item", "nb", "rating", "sim")
 
     def score_sums(self, users_ratings: DataFrame | None = None) -> DataFrame:

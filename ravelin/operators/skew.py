@@ -23,6 +23,9 @@ from ..session import stored
 ROWS_PER_SLICE = 4_000_000
 #: Joined rows that a task makes and sums up at once, so that its sums fit into memory.
 ROWS_PER_BLOCK = 2_000_000
+#: Right rows that every executor gets, instead of a copy in nearly every block, and the left rows
+#: from which a key is worth that.
+ROWS_FOR_ALL, LEAST_FOR_ALL = 2_000_000, 8
 
 
 def key_slices(left: DataFrame, right: DataFrame, key: str,
@@ -57,12 +60,29 @@ def split_join(left: DataFrame, right: DataFrame, key: str,
     return dealt.join(repeated, [key, "_slice"]).drop("_slice")
 
 
-def count_blocks(left: DataFrame, right: DataFrame, key: str, rows_per_block: int = ROWS_PER_BLOCK) -> int:
+def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``key, _left, _right``: how many rows each side has, for the keys of both; stored."""
+    sizes = [side.groupBy(key).agg(F.count(F.lit(1)).alias(name)) for side, name in ((left, "_left"), (right, "_right"))]
+    return stored(sizes[0].join(sizes[1], key), "key-sizes")
+
+
+def count_blocks(sizes: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> int:
     """In how many blocks the two sides make about ``rows_per_block`` joined rows each."""
-    sizes = [side.groupBy(key).agg(F.count(F.lit(1)).cast("double").alias(name))
-             for side, name in ((left, "_left"), (right, "_right"))]
-    made = sizes[0].join(sizes[1], key).agg(F.sum(F.col("_left") * F.col("_right"))).first()[0] or 0
-    return max(math.ceil(made / rows_per_block), left.sparkSession.sparkContext.defaultParallelism)
+    made = sizes.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0
+    return max(math.ceil(made / rows_per_block), sizes.sparkSession.sparkContext.defaultParallelism)
+
+
+def frequent_keys(sizes: DataFrame, key: str, rows_for_all: int = ROWS_FOR_ALL) -> DataFrame | None:
+    """The keys with the most left rows that have ``rows_for_all`` right rows at most together."""
+    grade = F.floor(4 * F.log2("_left"))
+    grades = sizes.where(F.col("_left") >= LEAST_FOR_ALL).groupBy(grade.alias("grade")).agg(F.sum("_right").alias("rows"))
+    least, total = None, 0
+    for row in sorted(grades.collect(), reverse=True):
+        total += row["rows"]
+        if total > rows_for_all:
+            break
+        least = row["grade"]
+    return None if least is None else sizes.where((F.col("_left") >= LEAST_FOR_ALL) & (grade >= least)).select(key)
 
 
 def _block(owner: str, blocks: int) -> Column:
@@ -75,19 +95,33 @@ def deal_in_blocks(df: DataFrame, owner: str, blocks: int) -> DataFrame:
     return df.select("*", _block(owner, blocks)).repartitionById(blocks, "block")
 
 
-def join_in_blocks(left: DataFrame, right: DataFrame, key: str, owner: str,
-                   rows_per_block: int = ROWS_PER_BLOCK, blocks: int | None = None) -> DataFrame:
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, owner: str, rows_per_block: int = ROWS_PER_BLOCK,
+                   sizes: DataFrame | None = None, rows_for_all: int = ROWS_FOR_ALL) -> DataFrame:
     """Inner equi-join on ``key`` without the key, dealt by the left column ``owner``.
 
     The new column ``block`` follows from ``owner``, and a block is one partition: an
     aggregate or window by ``block, owner, ...`` needs no further shuffle.  Lists of left
     rows and of right rows are shuffled instead of their products.  A block makes about
-    ``rows_per_block`` rows, or those of one owner if they are more; ``blocks`` gives
-    their number if it is known.
+    ``rows_per_block`` rows, or those of one owner if they are more.
+
+    The right rows of frequent keys are wanted in nearly every block.  Up to ``rows_for_all``
+    of them are broadcast, so that they are not shuffled once a block.  ``sizes`` gives the
+    :func:`key_sizes` if they are known.
     """
-    blocks = blocks or count_blocks(left, right, key, rows_per_block)
+    sizes = key_sizes(left, right, key) if sizes is None else sizes
+    blocks, frequent = count_blocks(sizes, rows_per_block), frequent_keys(sizes, key, rows_for_all)
     ours, theirs = ([c for c in side.columns if c != key] for side in (left, right))
     lefts = left.groupBy(key, _block(owner, blocks)).agg(F.collect_list(F.struct(*ours)).alias("_left"))
     rights = right.groupBy(key).agg(F.collect_list(F.struct(*theirs)).alias("_right"))
-    return (lefts.join(rights, key).select("block", "_left", "_right").repartitionById(blocks, "block")
-            .select("block", "_right", F.inline("_left")).select("block", *ours, F.inline("_right")))
+    if frequent is None:
+        dealt = lefts.join(rights, key).select("block", "_left", "_right").repartitionById(blocks, "block")
+    else:
+        wanted = right.join(F.broadcast(frequent), key, "left_semi").groupBy(key).agg(
+            F.collect_list(F.struct(*theirs)).alias("_all"))
+        for_all = stored(wanted, "lists-for-all").withColumnRenamed(key, "_key")
+        marked = rights.join(frequent.withColumn("_key", F.col(key)), key, "left").select(
+            key, "_key", F.when(F.col("_key").isNull(), F.col("_right")).alias("_right"))
+        dealt = (lefts.join(marked, key).select("block", "_left", "_key", "_right").repartitionById(blocks, "block")
+                 .join(F.broadcast(for_all), "_key", "left")
+                 .select("block", "_left", F.coalesce("_right", "_all").alias("_right")))
+    return dealt.select("block", "_right", F.inline("_left")).select("block", *ours, F.inline("_right"))

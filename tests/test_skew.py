@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ravelin.operators.skew import join_in_blocks, key_slices, split_join
+from ravelin.operators.skew import frequent_keys, join_in_blocks, key_sizes, key_slices, split_join
 
 from .conftest import rows_of
 
@@ -47,3 +47,18 @@ def test_join_in_blocks_equals_plain_join_and_keeps_owners_together(spark):
     parts = made.select("owner", "block", F.spark_partition_id().alias("part")).distinct()
     assert parts.count() == 50 and parts.select("block").distinct().count() > 8
     assert join_in_blocks(left, right.where("k > 99"), "k", "owner").isEmpty()
+
+
+def test_right_rows_of_frequent_keys_are_not_sent_to_each_block(spark):
+    # Key 0 has most left rows, keys from 20 on have one each; a null key besides.
+    left = spark.createDataFrame([(0, i) for i in range(300)] + [(k, k) for k in range(20, 60)] + [(None, 1)],
+                                 "k bigint, owner int")
+    right = spark.createDataFrame([(k, i) for k in (0, *range(20, 60)) for i in range(5)] + [(None, 2)], "k bigint, b int")
+    assert [r.k for r in frequent_keys(key_sizes(left, right, "k"), "k").collect()] == [0]
+    assert frequent_keys(key_sizes(left, right, "k"), "k", 4) is None
+    want = rows_of(left.join(right, "k").drop("k"))
+    for rows_for_all in (4, 5):
+        made = join_in_blocks(left, right, "k", "owner", 20, rows_for_all=rows_for_all)
+        assert rows_of(made.drop("block")) == want
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan[:plan.index("shufflepartitionidpassthrough")]) == (rows_for_all == 5)
