@@ -15,6 +15,7 @@ user (:func:`ravelin.operators.skew.join_in_blocks`).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -27,6 +28,8 @@ from .skew import count_blocks, deal_in_blocks, join_in_blocks, key_sizes, split
 SPLIT_SEED = 12
 #: Copies of one repeated rating row that are written out at a time.
 COPY_CHUNK = 10_000
+#: Ratings that one task sorts to split them at random.
+ROWS_PER_SORT = 1_000_000
 
 
 # ------------------------------------------------------------ rating input
@@ -130,8 +133,15 @@ def hash_split(ratings: DataFrame, train_percent: int = 80,
 
 
 def random_split(ratings: DataFrame, train_fraction: float = 0.8,
-                 seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Seeded ``randomSplit``; its rows depend on the input partitioning."""
+                 seed: int = SPLIT_SEED, rows_per_sort: int = ROWS_PER_SORT) -> tuple[DataFrame, DataFrame]:
+    """Seeded ``randomSplit``; its rows depend on the input partitioning.
+
+    It sorts every partition, so ratings (stored ones: they are counted) in partitions of
+    more than ``rows_per_sort`` on average are dealt to more of them first.
+    """
+    parts = math.ceil(ratings.count() / rows_per_sort)
+    if parts > ratings.rdd.getNumPartitions():
+        ratings = ratings.repartition(parts, "user", "item")
     train, test = ratings.randomSplit([train_fraction, 1 - train_fraction], seed)
     return train, test
 

@@ -176,7 +176,7 @@ def cf_rmse_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = rec.random_split(stored(ratings_latest(spark, data_dir), "ratings"),
                                    0.8, rec.SPLIT_SEED)
-    return rec.holdout_error(_build(spark, train), test)
+    return rec.holdout_error(_build(spark, train), stored(test, "test-ratings"))
 
 
 def item_cf_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,14 @@ def test_random_split_rmse_runs(spark, sf001):
     assert row.n_test > 0 and 0 < row.n_scored <= row.n_test and row.rmse >= 0
 
 
+def test_random_split_sorts_small_partitions_and_keeps_every_row(spark):
+    ratings = spark.range(100).selectExpr("id % 9 AS user", "id AS item", "1.5D AS rating").coalesce(1)
+    sides = rec.random_split(ratings, rows_per_sort=10)
+    assert all(side.rdd.getNumPartitions() == 10 for side in sides)
+    assert sorted(r.item for side in sides for r in side.collect()) == list(range(100))
+    assert rec.random_split(ratings)[0].rdd.getNumPartitions() == 1
+
+
 def test_show_recommendations_prints_a_preview(spark, capsys):
     train = _df(spark, [r for r in MATRIX if (r[0], r[1]) != (3, 3)])
     rec.fit(train, 20).show_recommendations(5)
