@@ -269,7 +269,7 @@ class ItemModel:
         edges = two_way_edges(self.edges).withColumnRenamed("item", "_item")
         sizes = key_sizes(wanted, edges, "_item")
         near = join_in_blocks(wanted, edges, "_item", "user", sizes=sizes)
-        rated = deal_in_blocks(self.ratings.select("user", F.col("item").alias("nb"), "rating"), "user",
+        rated = deal_in_blocks(self.ratings.select("user", "rating", F.col("item").alias("nb")), "user",
                                count_blocks(sizes))
         return near.join(rated, ["block", "user", "nb"]).select("user", "item", "nb", "rating", "sim")
 
@@ -281,7 +281,7 @@ class ItemModel:
         partition, named by ``block``.
         """
         rated = (users_ratings if users_ratings is not None else self.ratings).select(
-            "user", F.col("item").alias("nb"), "rating")
+            "user", "rating", F.col("item").alias("nb"))
         itself = self.norms.select("item", F.col("item").alias("nb"), F.lit(None).cast("double").alias("sim"))
         c = join_in_blocks(rated, two_way_edges(self.edges).unionByName(itself), "nb", "user")
         return c.groupBy("block", "user", "item").agg(

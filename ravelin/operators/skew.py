@@ -95,6 +95,16 @@ def deal_in_blocks(df: DataFrame, owner: str, blocks: int) -> DataFrame:
     return df.select("*", _block(owner, blocks)).repartitionById(blocks, "block")
 
 
+def _columns(rows: str, names: list[str]) -> Column:
+    """A list of rows as one list a column, which takes less room in a shuffle."""
+    return F.struct(*[F.col(rows)[name].alias(name) for name in names])
+
+
+def _rows(columns: str, names: list[str]) -> Column:
+    """The rows that :func:`_columns` took apart."""
+    return F.arrays_zip(*[F.col(columns)[name].alias(name) for name in names])
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str, owner: str, rows_per_block: int = ROWS_PER_BLOCK,
                    sizes: DataFrame | None = None, rows_for_all: int = ROWS_FOR_ALL) -> DataFrame:
     """Inner equi-join on ``key`` without the key, dealt by the left column ``owner``.
@@ -111,17 +121,19 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, owner: str, rows
     sizes = key_sizes(left, right, key) if sizes is None else sizes
     blocks, frequent = count_blocks(sizes, rows_per_block), frequent_keys(sizes, key, rows_for_all)
     ours, theirs = ([c for c in side.columns if c != key] for side in (left, right))
-    lefts = left.groupBy(key, _block(owner, blocks)).agg(F.collect_list(F.struct(*ours)).alias("_left"))
-    rights = right.groupBy(key).agg(F.collect_list(F.struct(*theirs)).alias("_right"))
+    # Dealt by key alone, the rows are shuffled once for both the lists and the join.
+    lefts = left.repartition(key).groupBy(key, _block(owner, blocks)).agg(F.collect_list(F.struct(*ours)).alias("_left"))
+    rights = right.groupBy(key).agg(F.collect_list(F.struct(*theirs)).alias("_right")).select(
+        key, _columns("_right", theirs).alias("_right"))
     if frequent is None:
         dealt = lefts.join(rights, key).select("block", "_left", "_right").repartitionById(blocks, "block")
     else:
         wanted = right.join(F.broadcast(frequent), key, "left_semi").groupBy(key).agg(
-            F.collect_list(F.struct(*theirs)).alias("_all"))
+            F.collect_list(F.struct(*theirs)).alias("_all")).select(key, _columns("_all", theirs).alias("_all"))
         for_all = stored(wanted, "lists-for-all").withColumnRenamed(key, "_key")
         marked = rights.join(frequent.withColumn("_key", F.col(key)), key, "left").select(
             key, "_key", F.when(F.col("_key").isNull(), F.col("_right")).alias("_right"))
         dealt = (lefts.join(marked, key).select("block", "_left", "_key", "_right").repartitionById(blocks, "block")
                  .join(F.broadcast(for_all), "_key", "left")
                  .select("block", "_left", F.coalesce("_right", "_all").alias("_right")))
-    return dealt.select("block", "_right", F.inline("_left")).select("block", *ours, F.inline("_right"))
+    return dealt.select("block", "_right", F.inline("_left")).select("block", *ours, F.inline(_rows("_right", theirs)))

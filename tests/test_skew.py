@@ -62,3 +62,13 @@ def test_right_rows_of_frequent_keys_are_not_sent_to_each_block(spark):
         assert rows_of(made.drop("block")) == want
         plan = made._jdf.queryExecution().executedPlan().toString()
         assert ("BroadcastHashJoin" in plan[:plan.index("shufflepartitionidpassthrough")]) == (rows_for_all == 5)
+
+
+def test_left_rows_are_shuffled_once_before_the_join(spark):
+    left = spark.createDataFrame([(i % 7, i % 50, float(i)) for i in range(400)], "k int, owner int, a double")
+    right = spark.createDataFrame([(i % 9, i, None if i % 2 else "x") for i in range(60)], "k int, b int, c string")
+    made = join_in_blocks(left, right, "k", "owner", 100)
+    assert rows_of(made.drop("block")) == rows_of(left.join(right, "k").drop("k"))
+    shuffles = [line for line in made._jdf.queryExecution().executedPlan().toString().splitlines()
+                if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("block" in line or "_groupingexpression" in line for line in shuffles)
